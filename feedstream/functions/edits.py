@@ -16,6 +16,13 @@ EDIT_PATTERN = r"\[\[(.*)\]\]\s(.*)\s(.*)\s\*\s(.*)\s\*\s\(\+?(.\d*)\)\s(.*)"
 
 EDIT_GROUPS = ["title", "flags", "diffUrl", "user", "size_token", "summary"]
 
+# The same search as one anchored match: a lazy prefix finds the leftmost start,
+# the rest of the text is consumed after the match. No group can hold a line
+# feed (Java's '.' excludes it), so the six groups are emitted joined by '\n'
+# and split apart again: one regular-expression pass instead of six.
+EDIT_ANCHORED = "^(?s:.*?)" + EDIT_PATTERN + "(?s:.*)$"
+EDIT_JOINED = "\n".join(f"${i}" for i in range(1, len(EDIT_GROUPS) + 1))
+
 # Flag values of the six edit booleans, from lowest to highest bit.
 FLAG_BITS = [("isMinor", 1), ("isNew", 2), ("isUnpatrolled", 4), ("isBotEdit", 8),
              ("isSpecial", 16), ("isTalk", 32)]
@@ -42,6 +49,11 @@ def edit_group(text: Column, name: str) -> Column:
     return F.regexp_extract(text, EDIT_PATTERN, EDIT_GROUPS.index(name) + 1)
 
 
+def edit_groups(text: Column) -> Column:
+    """All six groups of a matching notice as an array, from a single regex evaluation."""
+    return F.split(F.regexp_replace(text, EDIT_ANCHORED, EDIT_JOINED), "\n", len(EDIT_GROUPS))
+
+
 def byte_diff(token: Column) -> Column:
     """Signed 32-bit value of a size token, null unless it is sign-and-digits in range."""
     return F.when(token.rlike(SIGNED_INT_PATTERN), token.try_cast("int"))

@@ -52,10 +52,22 @@ def with_plain_message(messages: DataFrame) -> DataFrame:
 def parse_edits(messages: DataFrame) -> DataFrame:
     """Add the six grammar groups and a ``matched`` flag to messages with ``message_plain``."""
     plain = F.col("message_plain")
-    out = messages.withColumn("matched", E.is_edit_notice(plain))
-    for name in E.EDIT_GROUPS:
-        out = out.withColumn(name, F.when(F.col("matched"), E.edit_group(plain, name)))
-    return out
+    out = (messages.withColumn("matched", E.is_edit_notice(plain))
+           .withColumn("_groups", F.when(F.col("matched"), E.edit_groups(plain))))
+    for i, name in enumerate(E.EDIT_GROUPS):
+        out = out.withColumn(name, F.col("_groups").getItem(i))
+    return out.drop("_groups")
+
+
+def evaluated_once(df: DataFrame) -> DataFrame:
+    """Emit every row through a one-row generator so its columns are computed exactly once.
+
+    Filters on the result (``reason IS NULL``, ``kind = 'status'``) would
+    otherwise be pushed below the projection with each regular expression
+    inlined into the predicate, evaluating the decode twice or more per row.
+    Catalyst never pushes a predicate on generator output below the generator.
+    """
+    return df.select(F.inline(F.array(F.struct(*[F.col(c) for c in df.columns]))))
 
 
 def decode_messages(messages: DataFrame) -> DataFrame:
@@ -65,9 +77,10 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     reason = (F.when(F.col("channel").isNull() | F.col("message").isNull(), F.lit("null_field"))
               .when(~F.col("matched"), F.lit("no_match"))
               .when(diff.isNull(), F.lit("bad_byte_diff")))
-    return (parsed.withColumn("byteDiff", diff)
-            .withColumn("timestamp", E.arrival_time(F.col("received_ms")))
-            .withColumn("reason", reason))
+    decoded = (parsed.withColumn("byteDiff", diff)
+               .withColumn("timestamp", E.arrival_time(F.col("received_ms")))
+               .withColumn("reason", reason))
+    return evaluated_once(decoded)
 
 
 def with_flags(edits: DataFrame) -> DataFrame:
@@ -116,9 +129,9 @@ def edit_rows(edits: DataFrame, extended: bool = False) -> DataFrame:
 def control_events(log: DataFrame) -> DataFrame:
     """Non-PRIVMSG IRC traffic as typed events: seq, kind, nick, target, detail (+received_ms)."""
     fields = I.control_fields(F.col("line"))
-    return (log.where(fields["matched"] & (F.upper(fields["command"]) != "PRIVMSG"))
-            .select("seq", "received_ms",
-                    I.control_kind(fields["command"]).alias("kind"),
-                    fields["nick"].alias("nick"),
-                    fields["target"].alias("target"),
-                    fields["detail"].alias("detail")))
+    framed = evaluated_once(log.select("seq", "received_ms", fields["matched"].alias("matched"),
+                                       fields["command"].alias("command"), fields["nick"].alias("nick"),
+                                       fields["target"].alias("target"), fields["detail"].alias("detail")))
+    return (framed.where(F.col("matched") & (F.upper("command") != "PRIVMSG"))
+            .select("seq", "received_ms", I.control_kind(F.col("command")).alias("kind"),
+                    "nick", "target", "detail"))

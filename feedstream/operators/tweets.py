@@ -11,14 +11,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedstream.functions import tweets as T
+from feedstream.operators.edits import evaluated_once
 from feedstream.schemas import TWEET_COLUMNS
 
 
 def classify_lines(log: DataFrame) -> DataFrame:
     """Every landed line with its kind and the parsed JSON document: seq, received_ms, kind, doc."""
     doc = T.parse(F.col("line"))
-    return (log.select("seq", "received_ms", doc.alias("doc"))
-            .withColumn("kind", T.line_kind(F.col("doc"))))
+    classified = (log.select("seq", "received_ms", doc.alias("doc"))
+                  .withColumn("kind", T.line_kind(F.col("doc"))))
+    return evaluated_once(classified)
 
 
 def statuses(log: DataFrame, detail: bool = False) -> DataFrame:

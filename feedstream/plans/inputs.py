@@ -14,12 +14,22 @@ TWEET_LOG = "tweet_log"
 COMMITS = "commits"
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Give CPU-heavy decoding every core when the input arrives in fewer splits than cores.
+
+    A large log has far more splits than cores and is left alone; a log landed
+    as one big row group would otherwise be decoded by a single task.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
 def edit_log(spark: SparkSession, tables: str) -> DataFrame:
-    return read_log(spark, table_path(tables, EDIT_LOG))
+    return spread(read_log(spark, table_path(tables, EDIT_LOG)))
 
 
 def tweet_log(spark: SparkSession, tables: str) -> DataFrame:
-    return read_log(spark, table_path(tables, TWEET_LOG))
+    return spread(read_log(spark, table_path(tables, TWEET_LOG)))
 
 
 def commits(spark: SparkSession, tables: str) -> DataFrame:
@@ -29,7 +39,7 @@ def commits(spark: SparkSession, tables: str) -> DataFrame:
 def log_by_name(spark: SparkSession, tables: str, name: str) -> DataFrame:
     if name not in (EDIT_LOG, TWEET_LOG):
         raise ValueError(f"unknown feed log {name!r}")
-    return read_log(spark, table_path(tables, name))
+    return spread(read_log(spark, table_path(tables, name)))
 
 
 def unique_edits(spark: SparkSession, tables: str, extended: bool = False,
