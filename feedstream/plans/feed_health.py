@@ -13,7 +13,7 @@ from feedstream.operators.offsets import (
     feed_gaps,
     late_arrivals,
 )
-from feedstream.operators.ordered import checked_broadcast
+from feedstream.operators.ordered import checked_broadcast, prior_max
 from feedstream.plans.inputs import commits, edit_log, log_by_name, unique_edits
 
 
@@ -70,3 +70,22 @@ def irc_control_summary(spark: SparkSession, tables: str) -> DataFrame:
     hour = F.date_trunc("hour", F.timestamp_millis("received_ms"))
     return (events.groupBy(hour.alias("hour"), "kind")
             .agg(F.count(F.lit(1)).alias("events"), F.countDistinct("nick").alias("nicks")))
+
+
+def late_edit_watermark_drops(spark: SparkSession, tables: str, delay_minutes: float = 10) -> DataFrame:
+    """Per lower-case channel and hour: valid edits, and how many a watermark of ``delay`` would drop.
+
+    An edit counts as dropped when its receive time lies more than ``delay``
+    below the latest receive time of any row (of any kind) landed before it,
+    which is where an event-time watermark trailing by ``delay`` would stand.
+    Use it to choose the delay of the windowed streaming counts.
+    """
+    delay_ms = int(delay_minutes * 60 * 1000)
+    rows = distinct_seq(edit_log(spark, tables).select("seq", "received_ms"))
+    marked = prior_max(rows, "received_ms", ["seq"], "prior_max_ms")
+    edits = unique_edits(spark, tables).select("seq", "channel", "timestamp")
+    joined = edits.join(marked, "seq")
+    dropped = F.col("received_ms") < F.col("prior_max_ms") - F.lit(delay_ms)
+    return (joined.groupBy(F.lower("channel").alias("channel"), F.date_trunc("hour", "timestamp").alias("hour"))
+            .agg(F.count(F.lit(1)).alias("edits"), F.count(F.when(dropped, 1)).alias("dropped"))
+            .withColumn("dropped_share", F.col("dropped") / F.col("edits")))

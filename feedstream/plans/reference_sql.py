@@ -269,6 +269,15 @@ SELECT "user", min(ts) AS first_seen, max(ts) AS last_seen, count(*) AS edits,
   count(*) FILTER (WHERE isBotEdit) AS bot_edits, sum(byteDiff)::BIGINT AS net_bytes, count(DISTINCT lc) AS channels
 FROM ce GROUP BY 1""")
 
+LATE_EDIT_WATERMARK_DROPS_SQL = _with("""
+, d AS (SELECT DISTINCT seq, received_ms FROM irc_log),
+p AS (SELECT seq, max(received_ms) OVER (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+  AS prior_max_ms FROM d)
+SELECT lc AS channel, hour, count(*) AS edits,
+  count(*) FILTER (WHERE ce.received_ms < p.prior_max_ms - 600000) AS dropped,
+  count(*) FILTER (WHERE ce.received_ms < p.prior_max_ms - 600000) / count(*) AS dropped_share
+FROM ce JOIN p USING (seq) GROUP BY 1, 2""")
+
 # Reference SQL by report name.
 REFERENCE_SQL = {
     "irc_message_filter": IRC_MESSAGE_FILTER_SQL,
@@ -318,4 +327,5 @@ REFERENCE_SQL = {
     "edit_rate_anomalies": EDIT_RATE_ANOMALIES_SQL,
     "page_latest_state_upsert": PAGE_LATEST_STATE_UPSERT_SQL,
     "editor_activity_upsert": EDITOR_ACTIVITY_UPSERT_SQL,
+    "late_edit_watermark_drops": LATE_EDIT_WATERMARK_DROPS_SQL,
 }

@@ -44,6 +44,7 @@ BATCH_REPORTS = {
     "editor_sessions": edit_activity.editor_sessions,
     "new_page_followup_edits": edit_activity.new_page_followup_edits,
     "edit_rate_anomalies": edit_activity.edit_rate_anomalies,
+    "late_edit_watermark_drops": feed_health.late_edit_watermark_drops,
 }
 
 
@@ -61,6 +62,7 @@ def test_report_matches_reference(spark, sf001, name):
 
 @pytest.mark.parametrize("name", ["edit_parse", "edit_validate", "irc_message_filter", "late_arrivals_report",
                                   "feed_gap_report", "trim_committed", "editor_sessions", "assign_offsets",
-                                  "top_titles_per_channel_day", "new_page_followup_edits"])
+                                  "top_titles_per_channel_day", "new_page_followup_edits",
+                                  "late_edit_watermark_drops"])
 def test_report_matches_reference_on_odd_rows(spark, odd, name):
     _check(spark, odd, name)
