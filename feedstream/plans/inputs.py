@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedstream.operators.edits import distinct_seq, valid_edits
+from feedstream.operators.edits import distinct_seq, evaluated_once, valid_edits
 from feedstream.operators.tweets import fold_redeliveries, statuses
 from feedstream.sources.logs import read_commits, read_log, table_path
 
@@ -18,10 +18,14 @@ def spread(df: DataFrame) -> DataFrame:
     """Give CPU-heavy decoding every core when the input arrives in fewer splits than cores.
 
     A large log has far more splits than cores and is left alone; a log landed
-    as one big row group would otherwise be decoded by a single task.
+    as one big row group would otherwise be decoded by a single task. The rows
+    pass a generator after the repartition so that filters on decoded columns
+    stay above it instead of being pushed back into the single scan task.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return evaluated_once(df.repartition(cores))
 
 
 def edit_log(spark: SparkSession, tables: str) -> DataFrame:

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedstream.plans.inputs import channel_edits, folded_statuses
+from feedstream.session import work_root
 
 BOT_FEATURES = ["log_edits", "channels", "page_ratio", "minor_share", "bot_summary_share",
                 "empty_summary_share", "name_has_bot", "mean_abs_diff", "log_edits_per_hour", "ends_with_bot"]
@@ -50,8 +51,9 @@ def editor_features(edits: DataFrame) -> DataFrame:
             .withColumn("label", F.col("label").cast("double")))
 
 
-def holdout_cutoff(edits: DataFrame, fraction: float = HOLDOUT_FRACTION):
-    span = edits.agg(F.min("timestamp").alias("lo"), F.max("timestamp").alias("hi")).first()
+def holdout_cutoff(features: DataFrame, fraction: float = HOLDOUT_FRACTION):
+    """Time after which an editor's first edit makes them a held-out editor."""
+    span = features.agg(F.min("first_edit").alias("lo"), F.max("last_edit").alias("hi")).first()
     lo, hi = span["lo"], span["hi"]
     return lo + (hi - lo) * (1.0 - fraction)
 
@@ -62,8 +64,9 @@ def bot_scores(edits: DataFrame) -> DataFrame:
     Editors whose first edit falls in the last fifth of the time span are held
     out: the model never sees their labels. ``held_out`` marks them.
     """
-    features = editor_features(edits)
-    cutoff = holdout_cutoff(edits)
+    work_root(edits.sparkSession)
+    features = editor_features(edits).checkpoint()
+    cutoff = holdout_cutoff(features)
     features = features.withColumn("held_out", F.col("first_edit") >= F.lit(cutoff))
     pipeline = Pipeline(stages=[
         VectorAssembler(inputCols=BOT_FEATURES, outputCol="raw"),
@@ -85,7 +88,7 @@ UNKNOWN_LANGS = ["und"]
 LINK_OR_HANDLE = r"https?://\S+|[@#][\p{L}\p{Nd}_]+|RT\s"
 
 
-def _lang_pipeline(num_features: int = 1 << 18) -> Pipeline:
+def _lang_pipeline(num_features: int = 1 << 16) -> Pipeline:
     return Pipeline(stages=[
         NGram(n=2, inputCol="chars", outputCol="bigrams"),
         NGram(n=3, inputCol="chars", outputCol="trigrams"),
@@ -126,7 +129,8 @@ def tweet_lang_classifier(spark: SparkSession, tables: str) -> DataFrame:
     Trains on every status that carries a language code; returns seq, text,
     the given lang, the predicted language and the model's confidence.
     """
-    tweets = folded_statuses(spark, tables).select("seq", "text", "lang")
+    work_root(spark)
+    tweets = folded_statuses(spark, tables).select("seq", "text", "lang").checkpoint()
     model = train_language_model(tweets.where(is_labelled()))
     unknown = tweets.where(~is_labelled())
     return predict_languages(model, unknown).select("seq", "text", "lang", "predicted_lang", "confidence")
