@@ -278,6 +278,115 @@ SELECT lc AS channel, hour, count(*) AS edits,
   count(*) FILTER (WHERE ce.received_ms < p.prior_max_ms - 600000) / count(*) AS dropped_share
 FROM ce JOIN p USING (seq) GROUP BY 1, 2""")
 
+TWEET_CTES = r"""
+tl AS (SELECT DISTINCT seq, received_ms, line FROM tweet_log),
+tj AS (SELECT seq, received_ms, CASE WHEN json_valid(line) THEN line END AS j FROM tl),
+tk AS (
+  SELECT seq, received_ms, j,
+    CASE WHEN json_type(j) IS DISTINCT FROM 'OBJECT' THEN 'malformed'
+      WHEN json_type(j, '$.text') = 'VARCHAR' THEN 'status'
+      WHEN json_exists(j, '$.delete') THEN 'delete' WHEN json_exists(j, '$.limit') THEN 'limit'
+      WHEN json_exists(j, '$.scrub_geo') THEN 'scrub_geo' WHEN json_exists(j, '$.warning') THEN 'warning'
+      ELSE 'malformed' END AS kind
+  FROM tj),
+st AS (
+  SELECT seq, received_ms,
+    CASE WHEN json_type(j, '$.id') IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(j ->> '$.id' AS BIGINT) END AS status_id,
+    j ->> '$.text' AS text, j ->> '$.user.screen_name' AS "user", j ->> '$.lang' AS lang,
+    CASE WHEN regexp_full_match(j ->> '$.created_at',
+        '[A-Za-z]{3} [A-Za-z]{3} [0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2} [+-][0-9]{4} [0-9]{4}')
+      THEN timezone('UTC', try_strptime(substr(j ->> '$.created_at', 5), '%b %d %H:%M:%S %z %Y')) END
+      AS createdDate,
+    coalesce(json_type(j, '$.retweeted_status') <> 'NULL', false) AS isRetweeted,
+    CASE WHEN json_type(j, '$.retweeted_status.id') IN ('BIGINT', 'UBIGINT')
+      THEN TRY_CAST(j ->> '$.retweeted_status.id' AS BIGINT) END AS original_id,
+    j ->> '$.retweeted_status.user.screen_name' AS original_user
+  FROM tk WHERE kind = 'status'),
+folded AS (
+  SELECT * FROM st QUALIFY row_number() OVER (
+    PARTITION BY status_id, CASE WHEN status_id IS NULL THEN seq END ORDER BY seq) = 1)
+"""
+
+
+def _tweets(body: str) -> str:
+    return "WITH " + TWEET_CTES.strip() + "\n" + body.strip()
+
+
+TWEET_STATUS_FILTER_SQL = _tweets("SELECT seq, kind FROM tk")
+
+TWEET_PROJECTION_SQL = _tweets('SELECT seq, text, "user", lang, createdDate, isRetweeted FROM st')
+
+TWEET_LANG_FILTER_SQL = _tweets(
+    'SELECT seq, text, "user", lang, createdDate, isRetweeted FROM st WHERE lang = \'en\'')
+
+TWEET_INGEST_SQL = _tweets('SELECT seq, status_id, text, "user", lang, createdDate, isRetweeted FROM st')
+
+TWEET_CONSOLE_STREAM_SQL = _tweets('SELECT text, "user", lang, createdDate, isRetweeted FROM st')
+
+NUMBERED_TWEET_STREAM_SQL = _tweets("""
+SELECT seq, row_number() OVER (ORDER BY seq) - 1 AS event_offset, text, "user", lang, createdDate, isRetweeted
+FROM st""")
+
+TWEETS_PER_LANG_MINUTE_SQL = _tweets("""
+SELECT lang, date_trunc('minute', createdDate) AS minute, count(*) AS tweets,
+  count(*) FILTER (WHERE isRetweeted) AS retweets
+FROM folded WHERE createdDate IS NOT NULL GROUP BY 1, 2""")
+
+RETWEET_SHARE_PER_LANG_HOUR_SQL = _tweets("""
+SELECT lang, date_trunc('hour', createdDate) AS hour, count(*) AS tweets,
+  count(*) FILTER (WHERE isRetweeted) AS retweets, count(*) FILTER (WHERE isRetweeted) / count(*) AS retweet_share
+FROM folded WHERE createdDate IS NOT NULL GROUP BY 1, 2""")
+
+TOP_TWEETERS_PER_DAY_SQL = _tweets("""
+, c AS (SELECT CAST(createdDate AS DATE) AS day, lower("user") AS "user", count(*) AS tweets,
+  count(*) FILTER (WHERE isRetweeted) AS retweets
+  FROM folded WHERE createdDate IS NOT NULL AND "user" IS NOT NULL GROUP BY 1, 2),
+r AS (SELECT *, row_number() OVER (PARTITION BY day ORDER BY tweets DESC, "user" ASC) AS rank FROM c)
+SELECT day, CAST(rank AS INTEGER) AS rank, "user", tweets, retweets FROM r WHERE rank <= 10""")
+
+STATUS_REDELIVERY_REPORT_SQL = _tweets("""
+SELECT status_id, min(seq) AS first_seq, max(seq) AS last_seq, count(*) AS deliveries, arg_min("user", seq) AS "user"
+FROM st WHERE status_id IS NOT NULL GROUP BY 1 HAVING count(*) >= 2""")
+
+TWEETS_AFTER_DELETIONS_SQL = _tweets("""
+, deleted AS (SELECT DISTINCT TRY_CAST(j ->> '$.delete.status.id' AS BIGINT) AS id FROM tk
+  WHERE kind = 'delete' AND json_type(j, '$.delete.status.id') IN ('BIGINT', 'UBIGINT'))
+SELECT status_id, seq, text, "user", lang, createdDate, isRetweeted FROM folded
+WHERE status_id IS NULL OR status_id NOT IN (SELECT id FROM deleted WHERE id IS NOT NULL)""")
+
+STREAM_NOTICE_SUMMARY_SQL = _tweets("""
+SELECT date_trunc('hour', make_timestamp(received_ms * 1000)) AS hour,
+  count(*) FILTER (WHERE kind = 'status') AS statuses, count(*) FILTER (WHERE kind = 'delete') AS deletes,
+  count(*) FILTER (WHERE kind = 'limit') AS limits, count(*) FILTER (WHERE kind = 'scrub_geo') AS scrub_geos,
+  count(*) FILTER (WHERE kind = 'warning') AS warnings, count(*) FILTER (WHERE kind = 'malformed') AS malformed,
+  max(CASE WHEN kind = 'limit' AND json_type(j, '$.limit.track') IN ('BIGINT', 'UBIGINT')
+    THEN TRY_CAST(j ->> '$.limit.track' AS BIGINT) END) AS max_track
+FROM tk GROUP BY 1""")
+
+TWEET_DELIVERY_LAG_PER_HOUR_SQL = _tweets("""
+, l AS (SELECT *, received_ms - epoch_ms(createdDate) AS lag_ms,
+  date_trunc('hour', make_timestamp(received_ms * 1000)) AS hour FROM st WHERE createdDate IS NOT NULL)
+SELECT hour, count(*) AS statuses, avg(lag_ms) AS mean_lag_ms, max(lag_ms) AS max_lag_ms,
+  count(*) FILTER (WHERE lag_ms > 300000) AS late_statuses
+FROM l GROUP BY 1""")
+
+TOP_RETWEETED_ORIGINALS_PER_DAY_SQL = _tweets("""
+, c AS (SELECT CAST(createdDate AS DATE) AS day, original_id, lower(first(original_user) FILTER
+    (WHERE original_user IS NOT NULL)) AS original_user,
+  count(*) AS retweets, count(DISTINCT lower("user")) AS retweeters
+  FROM folded WHERE isRetweeted AND createdDate IS NOT NULL GROUP BY 1, 2),
+r AS (SELECT *, row_number() OVER (PARTITION BY day ORDER BY retweets DESC, original_id ASC NULLS LAST) AS rank
+  FROM c)
+SELECT day, CAST(rank AS INTEGER) AS rank, original_id, original_user, retweets, retweeters FROM r
+WHERE rank <= 10""")
+
+CROSS_FEED_MINUTE_ACTIVITY_SQL = "WITH " + EDIT_CTES.strip() + ",\n" + TWEET_CTES.strip() + """
+, e AS (SELECT date_trunc('minute', make_timestamp(received_ms * 1000)) AS minute, count(*) AS edits
+  FROM coded GROUP BY 1),
+t AS (SELECT date_trunc('minute', make_timestamp(received_ms * 1000)) AS minute, count(*) AS tweets
+  FROM st GROUP BY 1)
+SELECT minute, coalesce(edits, 0) AS edits, coalesce(tweets, 0) AS tweets FROM e FULL JOIN t USING (minute)"""
+
 # Reference SQL by report name.
 REFERENCE_SQL = {
     "irc_message_filter": IRC_MESSAGE_FILTER_SQL,
@@ -328,4 +437,19 @@ REFERENCE_SQL = {
     "page_latest_state_upsert": PAGE_LATEST_STATE_UPSERT_SQL,
     "editor_activity_upsert": EDITOR_ACTIVITY_UPSERT_SQL,
     "late_edit_watermark_drops": LATE_EDIT_WATERMARK_DROPS_SQL,
+    "tweet_status_filter": TWEET_STATUS_FILTER_SQL,
+    "tweet_projection": TWEET_PROJECTION_SQL,
+    "tweet_lang_filter": TWEET_LANG_FILTER_SQL,
+    "tweet_ingest": TWEET_INGEST_SQL,
+    "tweet_console_stream": TWEET_CONSOLE_STREAM_SQL,
+    "numbered_tweet_stream": NUMBERED_TWEET_STREAM_SQL,
+    "tweets_per_lang_minute": TWEETS_PER_LANG_MINUTE_SQL,
+    "retweet_share_per_lang_hour": RETWEET_SHARE_PER_LANG_HOUR_SQL,
+    "top_tweeters_per_day": TOP_TWEETERS_PER_DAY_SQL,
+    "status_redelivery_report": STATUS_REDELIVERY_REPORT_SQL,
+    "tweets_after_deletions": TWEETS_AFTER_DELETIONS_SQL,
+    "stream_notice_summary": STREAM_NOTICE_SUMMARY_SQL,
+    "tweet_delivery_lag_per_hour": TWEET_DELIVERY_LAG_PER_HOUR_SQL,
+    "top_retweeted_originals_per_day": TOP_RETWEETED_ORIGINALS_PER_DAY_SQL,
+    "cross_feed_minute_activity": CROSS_FEED_MINUTE_ACTIVITY_SQL,
 }

@@ -22,7 +22,7 @@ def duck(tables: str) -> duckdb.DuckDBPyConnection:
 
 
 def _cell(value):
-    if value is None:
+    if value is None or value is pd.NaT:
         return None
     if isinstance(value, float):
         if math.isnan(value):

@@ -3,7 +3,7 @@
 import pytest
 
 from compare import duck, duck_rows, first_difference, spark_rows
-from feedstream.plans import edit_activity, feed_decoding, feed_health
+from feedstream.plans import edit_activity, feed_decoding, feed_health, tweet_activity
 from feedstream.plans.reference_sql import REFERENCE_SQL
 
 BATCH_REPORTS = {
@@ -45,6 +45,18 @@ BATCH_REPORTS = {
     "new_page_followup_edits": edit_activity.new_page_followup_edits,
     "edit_rate_anomalies": edit_activity.edit_rate_anomalies,
     "late_edit_watermark_drops": feed_health.late_edit_watermark_drops,
+    "tweet_status_filter": tweet_activity.tweet_status_filter,
+    "tweet_projection": tweet_activity.tweet_projection,
+    "tweet_lang_filter": tweet_activity.tweet_lang_filter,
+    "tweets_per_lang_minute": tweet_activity.tweets_per_lang_minute,
+    "retweet_share_per_lang_hour": tweet_activity.retweet_share_per_lang_hour,
+    "top_tweeters_per_day": tweet_activity.top_tweeters_per_day,
+    "status_redelivery_report": tweet_activity.status_redelivery_report,
+    "tweets_after_deletions": tweet_activity.tweets_after_deletions,
+    "stream_notice_summary": tweet_activity.stream_notice_summary,
+    "tweet_delivery_lag_per_hour": tweet_activity.tweet_delivery_lag_per_hour,
+    "top_retweeted_originals_per_day": tweet_activity.top_retweeted_originals_per_day,
+    "cross_feed_minute_activity": tweet_activity.cross_feed_minute_activity,
 }
 
 
@@ -63,6 +75,7 @@ def test_report_matches_reference(spark, sf001, name):
 @pytest.mark.parametrize("name", ["edit_parse", "edit_validate", "irc_message_filter", "late_arrivals_report",
                                   "feed_gap_report", "trim_committed", "editor_sessions", "assign_offsets",
                                   "top_titles_per_channel_day", "new_page_followup_edits",
-                                  "late_edit_watermark_drops"])
+                                  "late_edit_watermark_drops", "tweet_status_filter", "tweet_projection",
+                                  "tweets_after_deletions", "top_retweeted_originals_per_day"])
 def test_report_matches_reference_on_odd_rows(spark, odd, name):
     _check(spark, odd, name)
