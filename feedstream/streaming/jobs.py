@@ -214,18 +214,10 @@ def _numbered(spark: SparkSession, stream: DataFrame, project, out: str, checkpo
                     .agg(F.max(F.col("base") + F.col("rows")).alias("next")).first())
             base = int(prev["next"]) if prev is not None and prev["next"] is not None else 0
         base = stored if stored is not None else base
-        fresh = project(batch).dropDuplicates(["seq"])
-        existing = read_table(session, rows_path)
-        if existing is not None:
-            lo_hi = fresh.agg(F.min("seq").alias("lo"), F.max("seq").alias("hi")).first()
-            if lo_hi["lo"] is not None:
-                seen = (existing.where(F.col("batch") != batch_id)
-                        .where(F.col("seq").between(lo_hi["lo"], lo_hi["hi"])).select("seq"))
-                fresh = fresh.join(seen, "seq", "left_anti")
-        numbered = dense_numbering(fresh, ["seq"], "event_offset", start=base)
-        overwrite_batch(numbered, batch_id, rows_path)
-        written = session.read.parquet(f"{rows_path}/batch={batch_id}").count()
-        overwrite_batch(session.createDataFrame([(base, written)], "base long, rows long"), batch_id, bases_path)
+        written = append_new_keys(project(batch), batch_id, rows_path, "seq",
+                                  prepare=lambda fresh: dense_numbering(fresh, ["seq"], "event_offset", start=base))
+        count = written.count()
+        overwrite_batch(session.createDataFrame([(base, count)], "base long, rows long"), batch_id, bases_path)
 
     return _start(stream, handle, checkpoint, name, available_now, None)
 

@@ -4,13 +4,16 @@ Streaming queries here deliver through ``foreachBatch`` into Parquet tables
 laid out as ``<table>/batch=<id>/...``. Each micro-batch:
 
 1. drops copies of a key inside the batch,
-2. anti-joins against rows already written for the same key range (the
-   batch's min and max seq; Parquet min/max statistics skip the rest),
+2. anti-joins against rows already written for the same key range: a small
+   index (``_bounds``, one row per batch: its min and max key) names the
+   earlier batch folders whose range overlaps this batch, and only those
+   folders are listed and read,
 3. overwrites its own ``batch=<id>`` folder, so a retried batch replaces
-   its earlier attempt instead of adding to it.
+   its earlier attempt instead of adding to it, then records its bounds.
 
 State therefore lives in ordinary tables in the shared checkpoint area, not
-in executor memory, and never grows with the number of keys seen.
+in executor memory, and never grows with the number of keys seen. Because
+segments land in key order, a batch usually overlaps only its predecessor.
 """
 
 from __future__ import annotations
@@ -30,8 +33,9 @@ def _has_data(path: str) -> bool:
     local = path[len("file:"):] if path.startswith("file:") else path
     if not os.path.isdir(local):
         return False
-    for _root, _dirs, files in os.walk(local):
-        if any(f.endswith(".parquet") for f in files):
+    for _root, dirs, files in os.walk(local):
+        dirs[:] = [d for d in dirs if not d.startswith(("_", "."))]
+        if any(f.endswith(".parquet") and not f.startswith(("_", ".")) for f in files):
             return True
     return False
 
@@ -52,30 +56,50 @@ def read_table(spark: SparkSession, path: str, schema: StructType | None = None)
     return reader.option("basePath", path).parquet(path)
 
 
+BOUNDS_FOLDER = "_bounds"
+
+
+def _overlapping_batches(spark: SparkSession, path: str, batch_id: int, lo, hi) -> list[str]:
+    """Folders of earlier batches whose key range overlaps [lo, hi], from the bounds index."""
+    index = f"{path.rstrip('/')}/{BOUNDS_FOLDER}"
+    if not _has_data(index):
+        return []
+    hits = (spark.read.parquet(index)
+            .where((F.col(BATCH_COLUMN) != F.lit(batch_id)) & (F.col("lo") <= F.lit(hi)) & (F.col("hi") >= F.lit(lo)))
+            .select(BATCH_COLUMN).distinct().collect())
+    folders = [f"{path.rstrip('/')}/{BATCH_COLUMN}={r[BATCH_COLUMN]}" for r in hits]
+    return [f for f in folders if _has_data(f)]
+
+
 def append_new_keys(batch: DataFrame, batch_id: int, path: str, key: str = "seq",
-                    partition_by: list[str] | None = None) -> DataFrame:
+                    partition_by: list[str] | None = None, prepare=None) -> DataFrame:
     """Write the rows of ``batch`` whose key is not yet in the table; return what was written.
 
-    The returned frame reads the written folder back, so later steps of the
-    same micro-batch (counts, merges, printing) do not recompute the batch.
+    ``prepare`` may transform the new rows before they are written (for
+    example to number them). The returned frame reads the written folder
+    back, so later steps of the same micro-batch do not recompute the batch.
     """
     spark = batch.sparkSession
     rows = batch.dropDuplicates([key])
-    existing = read_table(spark, path)
-    if existing is not None:
-        bounds = rows.agg(F.min(key).alias("lo"), F.max(key).alias("hi")).first()
-        if bounds is None or bounds["lo"] is None:
-            rows = rows.limit(0)
-        else:
-            seen = (existing.where(F.col(BATCH_COLUMN) != F.lit(batch_id))
-                    .where(F.col(key).between(bounds["lo"], bounds["hi"]))
-                    .select(key))
+    bounds = rows.agg(F.min(key).alias("lo"), F.max(key).alias("hi")).first()
+    lo, hi = (None, None) if bounds is None else (bounds["lo"], bounds["hi"])
+    if lo is not None:
+        earlier = _overlapping_batches(spark, path, batch_id, lo, hi)
+        if earlier:
+            seen = (spark.read.option("basePath", path).parquet(*earlier)
+                    .where(F.col(key).between(lo, hi)).select(key))
             rows = rows.join(seen, key, "left_anti")
+    if prepare is not None:
+        rows = prepare(rows)
     target = f"{path.rstrip('/')}/{BATCH_COLUMN}={batch_id}"
     writer = rows.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(target)
+    if lo is not None:
+        record = spark.createDataFrame([(lo, hi)], f"lo {rows.schema[key].dataType.simpleString()}, "
+                                                   f"hi {rows.schema[key].dataType.simpleString()}")
+        record.write.mode("overwrite").parquet(f"{path.rstrip('/')}/{BOUNDS_FOLDER}/{BATCH_COLUMN}={batch_id}")
     written = spark.read.schema(rows.schema).option("basePath", target).parquet(target) \
         if _has_data(target) else rows.limit(0)
     return written.select(*rows.columns)

@@ -163,3 +163,24 @@ def test_arrival_time_keeps_milliseconds(spark):
     from feedstream.functions.edits import arrival_time
     value = log.select(arrival_time(F.col("received_ms")).alias("t")).first()["t"]
     assert value.isoformat() == "2026-03-02T00:00:00.123000"
+
+
+def test_hashtags_and_mentions(spark):
+    from feedstream.functions.tweets import hashtags, mentions
+    # Made-up status texts.
+    texts = [("#Rust and #rust, a#b, #日本語_1 #!x (#ok)",),
+             ("RT @Ana_B: hi @bob@carl x@dan @abcdefghijklmnopqrst",),
+             (None,)]
+    df = spark.createDataFrame(texts, "text string").select(
+        hashtags(F.col("text")).alias("h"), mentions(F.col("text")).alias("m"))
+    rows = df.collect()
+    assert sorted(rows[0]["h"]) == sorted(["rust", "日本語_1", "ok"])
+    assert rows[1]["m"] == ["ana_b", "bob", "abcdefghijklmno"]
+    assert rows[2]["h"] is None or rows[2]["h"] == []
+
+
+def test_redeliveries_fold_to_smallest_seq(spark):
+    from feedstream.operators.tweets import fold_redeliveries
+    rows = [(10, 1, "a"), (12, 1, "a"), (11, None, "b"), (13, None, "b"), (10, 1, "a")]
+    df = spark.createDataFrame(rows, "seq long, status_id long, text string")
+    assert sorted(r["seq"] for r in fold_redeliveries(df).collect()) == [10, 11, 13]
