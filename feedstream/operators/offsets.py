@@ -17,10 +17,14 @@ DEFAULT_PARTITIONS = 5
 
 
 def with_offsets(edits: DataFrame, order: str = "seq", after: int = -1,
-                 rows_per_bucket: int | None = None) -> DataFrame:
-    """Add ``event_offset`` = after + 1 + number of rows with a smaller ``order`` value."""
+                 rows_per_bucket: int | None = None, bounds_from: DataFrame | None = None) -> DataFrame:
+    """Add ``event_offset`` = after + 1 + number of rows with a smaller ``order`` value.
+
+    ``bounds_from`` (for example the raw log's seq column) lets the bucket
+    bounds come from a cheap scan instead of a second run of the decode.
+    """
     kwargs = {} if rows_per_bucket is None else {"rows_per_bucket": rows_per_bucket}
-    return dense_numbering(edits, [order], "event_offset", start=after + 1, **kwargs)
+    return dense_numbering(edits, [order], "event_offset", start=after + 1, bounds_from=bounds_from, **kwargs)
 
 
 def read_range(df: DataFrame, col: str = "event_offset", start: int = -1,

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 DEFAULT_ROWS_PER_BUCKET = 1 << 20
@@ -32,21 +32,25 @@ def checked_broadcast(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFr
 
 
 def add_buckets(df: DataFrame, order_col: str, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
-                bucket_col: str = "_bucket") -> tuple[DataFrame, int]:
+                bucket_col: str = "_bucket", bounds_from: DataFrame | None = None) -> tuple[DataFrame, int]:
     """Cut ``order_col`` (a long) into contiguous ranges of about ``rows_per_bucket`` rows.
 
     Returns the frame with a bucket number and the number of buckets, which is
-    also the proven bound on any per-bucket summary.
+    also the proven bound on any per-bucket summary. ``bounds_from`` may name a
+    cheaper frame whose ``order_col`` covers the same range and has at least as
+    many rows (the raw log behind decoded rows), so the bounds cost one column scan.
     """
-    stats = df.agg(F.min(order_col).alias("lo"), F.max(order_col).alias("hi"),
-                   F.count(F.lit(1)).alias("n")).first()
+    source = df if bounds_from is None else bounds_from
+    stats = source.agg(F.min(order_col).alias("lo"), F.max(order_col).alias("hi"),
+                       F.count(F.lit(1)).alias("n")).first()
     if stats is None or stats["n"] == 0 or stats["lo"] is None:
         return df.withColumn(bucket_col, F.lit(0).cast("long")), 1
     lo, hi, n = int(stats["lo"]), int(stats["hi"]), int(stats["n"])
     buckets = max(1, math.ceil(n / max(1, rows_per_bucket)))
     width = max(1, math.ceil((hi - lo + 1) / buckets))
     total = (hi - lo) // width + 1
-    bucketed = df.withColumn(bucket_col, F.floor((F.col(order_col) - F.lit(lo)) / F.lit(width)).cast("long"))
+    position = F.greatest(F.least(F.col(order_col), F.lit(hi)), F.lit(lo))
+    bucketed = df.withColumn(bucket_col, F.floor((position - F.lit(lo)) / F.lit(width)).cast("long"))
     return bucketed, int(total)
 
 
@@ -55,13 +59,14 @@ def _keys(keys) -> list[str]:
 
 
 def dense_numbering(df: DataFrame, order_cols: list[str], out_col: str = "event_offset",
-                    start: int = 0, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
+                    start: int = 0, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
+                    bounds_from: DataFrame | None = None) -> DataFrame:
     """Number rows ``start, start+1, ...`` in the order of ``order_cols`` (distinct values), without gaps.
 
     Rows are ranked inside buckets of the first order column in parallel; each
     bucket's base is the running sum of the row counts of earlier buckets.
     """
-    bucketed, total = add_buckets(df, order_cols[0], rows_per_bucket)
+    bucketed, total = add_buckets(df, order_cols[0], rows_per_bucket, bounds_from=bounds_from)
     counts = bucketed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_rows"))
     running = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     bases = counts.select("_bucket", F.coalesce(F.sum("_rows").over(running), F.lit(0)).alias("_base"))
@@ -73,14 +78,14 @@ def dense_numbering(df: DataFrame, order_cols: list[str], out_col: str = "event_
 
 
 def prior_max(df: DataFrame, value_col: str, order_cols: list[str], out_col: str, keys=(),
-              rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
+              rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET, bounds_from: DataFrame | None = None) -> DataFrame:
     """Largest ``value_col`` among rows of the same keys that come strictly earlier in order.
 
     Null for the first row of each key. Within a bucket this is a running
     window; across buckets the maxima of earlier buckets are carried forward.
     """
     keys = _keys(keys)
-    bucketed, total = add_buckets(df, order_cols[0], rows_per_bucket)
+    bucketed, total = add_buckets(df, order_cols[0], rows_per_bucket, bounds_from=bounds_from)
     within = (Window.partitionBy(*keys, "_bucket").orderBy(*order_cols)
               .rowsBetween(Window.unboundedPreceding, -1))
     part = bucketed.withColumn("_within", F.max(value_col).over(within))
@@ -92,7 +97,3 @@ def prior_max(df: DataFrame, value_col: str, order_cols: list[str], out_col: str
     return (part.join(carried, keys + ["_bucket"], "left")
             .withColumn(out_col, F.greatest(F.col("_within"), F.col("_carried")))
             .drop("_bucket", "_within", "_carried"))
-
-
-def millis(ts: Column) -> Column:
-    return F.unix_millis(ts)

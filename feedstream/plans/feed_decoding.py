@@ -20,11 +20,11 @@ from feedstream.operators.edits import (
     irc_messages,
     parse_edits,
     rejected_edits,
-    valid_edits,
     with_plain_message,
 )
 from feedstream.operators.offsets import DEFAULT_PARTITIONS, read_range, round_robin, with_offsets
 from feedstream.plans.inputs import edit_log, unique_edits
+from feedstream.sources.logs import read_log, table_path
 
 
 def message_rows(spark: SparkSession, tables: str) -> DataFrame:
@@ -85,18 +85,9 @@ def irc_control_events(spark: SparkSession, tables: str) -> DataFrame:
     return distinct_seq(control_events(edit_log(spark, tables))).select("seq", "kind", "nick", "target", "detail")
 
 
-def edit_batch(spark: SparkSession, tables: str, channel: str | None = DEFAULT_CHANNEL,
-               extended: bool = False) -> DataFrame:
-    """The typed edits of one channel (all with ``None``) as the edit source delivers them."""
-    edits = distinct_seq(valid_edits(edit_log(spark, tables), channel=channel, extended=extended))
-    columns = ["timestamp", "channel", "title", "diffUrl", "user", "byteDiff", "summary"]
-    if extended:
-        columns = ["seq"] + columns[:1] + columns[1:]
-    return edits.select(*columns) if not extended else edits
-
-
 def assign_offsets(spark: SparkSession, tables: str, after: int = -1) -> DataFrame:
-    return with_offsets(unique_edits(spark, tables).select("seq"), after=after)
+    raw = read_log(spark, table_path(tables, "irc_log")).select("seq")
+    return with_offsets(unique_edits(spark, tables).select("seq"), after=after, bounds_from=raw)
 
 
 def offset_range_read(spark: SparkSession, tables: str, start: int = -1, end: int | None = None) -> DataFrame:

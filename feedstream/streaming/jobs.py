@@ -158,7 +158,9 @@ def edit_stream_table(spark: SparkSession, log_path: str, name: str, out: str, c
     refresh()
 
     def handle(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
         append_new_keys(valid_edits_from_decoded(batch), batch_id, out, "seq")
+        batch.unpersist()
         refresh()
 
     return _start(decoded, handle, checkpoint, name, available_now, None)
@@ -204,6 +206,7 @@ def _numbered(spark: SparkSession, stream: DataFrame, project, out: str, checkpo
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
+        batch = batch.persist()
         bases = read_table(session, bases_path)
         stored = None
         base = 0
@@ -218,6 +221,7 @@ def _numbered(spark: SparkSession, stream: DataFrame, project, out: str, checkpo
                                   prepare=lambda fresh: dense_numbering(fresh, ["seq"], "event_offset", start=base))
         count = written.count()
         overwrite_batch(session.createDataFrame([(base, count)], "base long, rows long"), batch_id, bases_path)
+        batch.unpersist()
 
     return _start(stream, handle, checkpoint, name, available_now, None)
 
@@ -270,6 +274,7 @@ def console_tweets(spark: SparkSession, log_path: str, printed: str, checkpoint:
     report = report if report is not None else BatchReport()
 
     def handle(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
         tweets = statuses(batch).select("seq", *TWEET_COLUMNS)
         if lang is not None:
             tweets = tweets.where(F.col("lang") == F.lit(lang))
@@ -280,6 +285,7 @@ def console_tweets(spark: SparkSession, log_path: str, printed: str, checkpoint:
               f"-------------------------------------------")
         written.orderBy("seq").select(*TWEET_COLUMNS).show(n=max(n, 1), truncate=False)
         written.unpersist()
+        batch.unpersist()
 
     query = _start(stream, handle, checkpoint, "tweet_console", run_seconds is None, None)
     if run_seconds is not None:
@@ -305,8 +311,10 @@ def upsert_edits(spark: SparkSession, log_path: str, out: str, checkpoint: str,
     deltas_path = os.path.join(out, "deltas")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
         new = append_new_keys(valid_edits_from_decoded(batch, extended=True), batch_id, edits_path, "seq")
         overwrite_batch(delta(new), batch_id, deltas_path)
+        batch.unpersist()
 
     return _start(decoded, handle, checkpoint, name, available_now, None)
 

@@ -108,11 +108,3 @@ def append_new_keys(batch: DataFrame, batch_id: int, path: str, key: str = "seq"
 def overwrite_batch(df: DataFrame, batch_id: int, path: str) -> None:
     """Write a per-batch result (a delta or a bookkeeping row) idempotently."""
     df.write.mode("overwrite").parquet(f"{path.rstrip('/')}/{BATCH_COLUMN}={batch_id}")
-
-
-def register_view(spark: SparkSession, name: str, path: str, schema: StructType) -> None:
-    """Name a table folder so SQL can read it while the stream keeps appending to it."""
-    df = read_table(spark, path)
-    if df is None:
-        df = spark.createDataFrame([], schema)
-    df.createOrReplaceTempView(name)
