@@ -123,3 +123,18 @@ def test_console_prints_every_batch(spark, odd, capsys):
     statuses = spark.read.parquet(table_path(odd, "tweet_log"))
     from feedstream.operators.tweets import statuses as decode
     assert report.total() == decode(statuses).dropDuplicates(["seq"]).count()
+
+
+def test_feedlog_restart_continues_after_last_committed_end(spark, sf001):
+    segments = _land(spark, sf001, "irc_log")
+    log, out, ckpt = _scratch(spark, "log"), _scratch(spark, "replay"), _scratch(spark, "ckpt")
+    _publish(segments[0], log, 0)
+    _publish(segments[1], log, 1)
+    jobs.run_to_end(jobs.replay_log(spark, log, out, ckpt))
+    first = spark.read.parquet(out).count()
+    _publish(segments[2], log, 2)
+    _publish(segments[3], log, 3)
+    jobs.run_to_end(jobs.replay_log(spark, log, out, ckpt))
+    seqs = [r["seq"] for r in spark.read.parquet(out).select("seq").collect()]
+    want = spark.read.parquet(table_path(sf001, "irc_log")).select("seq").distinct().count()
+    assert 0 < first < len(seqs) == len(set(seqs)) == want
