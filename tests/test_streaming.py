@@ -138,3 +138,21 @@ def test_feedlog_restart_continues_after_last_committed_end(spark, sf001):
     seqs = [r["seq"] for r in spark.read.parquet(out).select("seq").collect()]
     want = spark.read.parquet(table_path(sf001, "irc_log")).select("seq").distinct().count()
     assert 0 < first < len(seqs) == len(set(seqs)) == want
+
+
+def test_windowed_counts_never_exceed_exact_counts(spark, sf001):
+    from feedstream.plans.inputs import channel_edits
+    log = _scratch(spark, "log")
+    for i, folder in enumerate(_land(spark, sf001, "irc_log")):
+        _publish(folder, log, i)
+    out, ckpt = _scratch(spark, "windows"), _scratch(spark, "ckpt")
+    jobs.run_to_end(jobs.windowed_edit_counts(spark, log, out, ckpt))
+    emitted = {(r["window_start"], r["channel"]): r["edits"] for r in spark.read.parquet(out).collect()}
+    exact = {(r["w"], r["channel"]): r["n"] for r in channel_edits(spark, sf001)
+             .groupBy(F.date_trunc("minute", "timestamp").alias("w"), "channel").agg(F.count("*").alias("n"))
+             .collect()}
+    assert emitted
+    for key, n in emitted.items():
+        assert 0 < n <= exact[key]
+    # Rows are dropped only when late, so nearly every edit is counted.
+    assert sum(emitted.values()) >= 0.9 * sum(exact.values())
