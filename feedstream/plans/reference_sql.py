@@ -387,6 +387,35 @@ t AS (SELECT date_trunc('minute', make_timestamp(received_ms * 1000)) AS minute,
   FROM st GROUP BY 1)
 SELECT minute, coalesce(edits, 0) AS edits, coalesce(tweets, 0) AS tweets FROM e FULL JOIN t USING (minute)"""
 
+# The IRC line grammar; the command is followed by a space or the end because the groups after it demand so.
+_CONTROL_RE = r"^(?::([^ ]*) +)?([A-Za-z]+|[0-9]{3})((?: +[^ :][^ ]*)*)(?: +(:(?s:.*)))? *$"
+
+CONTROL_CTES = r"""
+cl AS (SELECT DISTINCT seq, received_ms, line FROM irc_log),
+cm AS (SELECT seq, received_ms, line,
+    regexp_extract(line, '@C@', ['prefix', 'command', 'middle', 'trailing']) AS g
+  FROM cl WHERE regexp_matches(line, '@C@')),
+ctl AS (
+  SELECT seq, received_ms,
+    CASE WHEN upper(g.command) = 'ERROR' THEN 'error'
+      WHEN regexp_full_match(g.command, '[0-9]{3}') AND TRY_CAST(g.command AS INTEGER) BETWEEN 400 AND 599 THEN 'error'
+      WHEN regexp_full_match(g.command, '[0-9]{3}') THEN 'reply'
+      WHEN upper(g.command) IN ('JOIN', 'PART', 'QUIT', 'KICK', 'MODE', 'NICK', 'NOTICE', 'PING', 'TOPIC', 'INVITE')
+        THEN lower(g.command)
+      ELSE 'unknown' END AS kind,
+    CASE WHEN starts_with(line, ':') THEN split_part(g.prefix, '!', 1) END AS nick,
+    nullif(regexp_extract(g.middle, '^ +([^ ]+)', 1), '') AS target,
+    CASE WHEN g.trailing <> '' THEN substr(g.trailing, 2) END AS detail
+  FROM cm WHERE upper(g.command) <> 'PRIVMSG')
+""".replace("@C@", _CONTROL_RE)
+
+IRC_CONTROL_EVENTS_SQL = "WITH " + CONTROL_CTES.strip() + "\nSELECT seq, kind, nick, target, detail FROM ctl"
+
+IRC_CONTROL_SUMMARY_SQL = "WITH " + CONTROL_CTES.strip() + """
+SELECT date_trunc('hour', make_timestamp(received_ms * 1000)) AS hour, kind, count(*) AS events,
+  count(DISTINCT nick) AS nicks
+FROM ctl GROUP BY 1, 2"""
+
 # Reference SQL by report name.
 REFERENCE_SQL = {
     "irc_message_filter": IRC_MESSAGE_FILTER_SQL,
@@ -452,4 +481,6 @@ REFERENCE_SQL = {
     "tweet_delivery_lag_per_hour": TWEET_DELIVERY_LAG_PER_HOUR_SQL,
     "top_retweeted_originals_per_day": TOP_RETWEETED_ORIGINALS_PER_DAY_SQL,
     "cross_feed_minute_activity": CROSS_FEED_MINUTE_ACTIVITY_SQL,
+    "irc_control_events": IRC_CONTROL_EVENTS_SQL,
+    "irc_control_summary": IRC_CONTROL_SUMMARY_SQL,
 }

@@ -122,3 +122,57 @@ def test_language_model_beats_majority_on_held_out_statuses(spark, sf001):
     accuracy = predicted.where(F.col("lang") == F.col("predicted_lang")).count() / predicted.count()
     majority = test.groupBy("lang").count().agg(F.max("count")).first()[0] / test.count()
     assert accuracy > majority + 0.1
+
+
+def _folded_rows(spark, tables):
+    return [r.asDict() for r in folded_statuses(spark, tables).collect()]
+
+
+def test_mention_edges_match_brute_force(spark, sf001):
+    import regex
+    pattern = regex.compile(r"(?<![\p{L}\p{Nd}_])@([A-Za-z0-9_]{1,15})")
+    want = {}
+    for r in _folded_rows(spark, sf001):
+        if r["user"] is None or r["text"] is None:
+            continue
+        source = r["user"].lower()
+        for target in {m.lower() for m in pattern.findall(r["text"])}:
+            if target != source:
+                want[(source, target)] = want.get((source, target), 0) + 1
+    got = {(r["source"], r["target"]): r["statuses"] for r in T.mention_edges(spark, sf001).collect()}
+    assert got == want
+
+
+def test_trending_hashtags_match_brute_force(spark, sf001):
+    import regex
+    pattern = regex.compile(r"(?<![\p{L}\p{Nd}_])#([\p{L}\p{Nd}_]+)")
+    per_hour = {}
+    for r in _folded_rows(spark, sf001):
+        if r["createdDate"] is None or r["text"] is None:
+            continue
+        hour = r["createdDate"].replace(minute=0, second=0, microsecond=0)
+        for tag in {t.lower() for t in pattern.findall(r["text"])}:
+            stats = per_hour.setdefault(hour, {}).setdefault(tag, [0, set()])
+            stats[0] += 1
+            stats[1].add(r["user"].lower() if r["user"] else None)
+    want = set()
+    for hour, tags in per_hour.items():
+        ranked = sorted(tags.items(), key=lambda kv: (-kv[1][0], kv[0]))[:10]
+        for rank, (tag, (n, users)) in enumerate(ranked, 1):
+            want.add((hour, rank, tag, n, len(users - {None})))
+    got = {(r["hour"], r["rank"], r["hashtag"], r["tweets"], r["users"])
+           for r in T.trending_hashtags_per_hour(spark, sf001).collect()}
+    assert got == want
+
+
+def test_lag_quantiles_rank_bounds(spark, sf001):
+    tweets = unique_statuses(spark, sf001)
+    lags = {}
+    for r in T.with_lag(tweets).select("hour", "lag_ms").collect():
+        lags.setdefault(r["hour"], []).append(r["lag_ms"])
+    for r in T.lag_quantiles(tweets).collect():
+        xs = sorted(lags[r["hour"]])
+        n = len(xs)
+        assert r["statuses"] == n
+        for q, v in [(0.5, r["p50_lag_ms"]), (0.99, r["p99_lag_ms"])]:
+            assert any(abs(i + 1 - q * n) <= 0.01 * n + 1 for i, x in enumerate(xs) if x == v)

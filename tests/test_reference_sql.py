@@ -57,6 +57,8 @@ BATCH_REPORTS = {
     "tweet_delivery_lag_per_hour": tweet_activity.tweet_delivery_lag_per_hour,
     "top_retweeted_originals_per_day": tweet_activity.top_retweeted_originals_per_day,
     "cross_feed_minute_activity": tweet_activity.cross_feed_minute_activity,
+    "irc_control_events": feed_decoding.irc_control_events,
+    "irc_control_summary": feed_health.irc_control_summary,
 }
 
 
@@ -76,6 +78,7 @@ def test_report_matches_reference(spark, sf001, name):
                                   "feed_gap_report", "trim_committed", "editor_sessions", "assign_offsets",
                                   "top_titles_per_channel_day", "new_page_followup_edits",
                                   "late_edit_watermark_drops", "tweet_status_filter", "tweet_projection",
-                                  "tweets_after_deletions", "top_retweeted_originals_per_day"])
+                                  "tweets_after_deletions", "top_retweeted_originals_per_day",
+                                  "irc_control_events"])
 def test_report_matches_reference_on_odd_rows(spark, odd, name):
     _check(spark, odd, name)
