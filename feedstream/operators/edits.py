@@ -28,7 +28,7 @@ def distinct_seq(df: DataFrame) -> DataFrame:
 def irc_messages(log: DataFrame) -> DataFrame:
     """PRIVMSG lines of a landed log, from any sender: seq, received_ms, channel, message."""
     line = F.col("line")
-    return (log.where(I.is_privmsg(line))
+    return (log.where(line.isNotNull() & I.is_privmsg(line))
             .select("seq", "received_ms",
                     I.privmsg_target(line).alias("channel"),
                     I.privmsg_message(line).alias("message")))

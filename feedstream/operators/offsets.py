@@ -74,9 +74,12 @@ def audit_commits(commits: DataFrame) -> DataFrame:
 
 
 def late_arrivals(log: DataFrame) -> DataFrame:
-    """Rows received before a row with a smaller seq: seq, received_ms, prior_max_ms, lateness_ms."""
+    """Rows received before a row with a smaller seq: seq, received_ms, prior_max_ms, lateness_ms.
+
+    Re-landed copies of a seq may be present; they are dropped inside the ordered window.
+    """
     rows = log.select("seq", "received_ms")
-    marked = prior_max(rows, "received_ms", ["seq"], "prior_max_ms")
+    marked = prior_max(rows, "received_ms", ["seq"], "prior_max_ms", copies_of="seq")
     return (marked.where(F.col("received_ms") < F.col("prior_max_ms"))
             .select("seq", "received_ms", "prior_max_ms",
                     (F.col("prior_max_ms") - F.col("received_ms")).alias("lateness_ms")))
@@ -86,10 +89,11 @@ def feed_gaps(log: DataFrame, gap_ms: int = 5 * 60 * 1000) -> DataFrame:
     """Stretches of receive time longer than ``gap_ms`` without any landed row.
 
     The previous receive time in time order is the running maximum of all
-    earlier rows ordered by (received_ms, seq), computed bucket-wise.
+    earlier rows ordered by (received_ms, seq), computed bucket-wise. Re-landed
+    copies of a seq may be present; they are dropped inside the ordered window.
     """
     rows = log.select("seq", "received_ms")
-    marked = prior_max(rows, "received_ms", ["received_ms", "seq"], "_prev")
+    marked = prior_max(rows, "received_ms", ["received_ms", "seq"], "_prev", copies_of="seq")
     return (marked.where(F.col("received_ms") - F.col("_prev") > F.lit(gap_ms))
             .select(F.timestamp_millis("_prev").alias("gap_start"),
                     F.timestamp_millis("received_ms").alias("gap_end"),

@@ -78,17 +78,25 @@ def dense_numbering(df: DataFrame, order_cols: list[str], out_col: str = "event_
 
 
 def prior_max(df: DataFrame, value_col: str, order_cols: list[str], out_col: str, keys=(),
-              rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET, bounds_from: DataFrame | None = None) -> DataFrame:
+              rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET, bounds_from: DataFrame | None = None,
+              copies_of: str | None = None) -> DataFrame:
     """Largest ``value_col`` among rows of the same keys that come strictly earlier in order.
 
     Null for the first row of each key. Within a bucket this is a running
     window; across buckets the maxima of earlier buckets are carried forward.
+    ``copies_of`` names a column whose equal values mark identical copies (such
+    as ``seq``); copies sit next to each other in the window's order and all but
+    one are dropped there, which saves a separate shuffle to remove them first.
     """
     keys = _keys(keys)
     bucketed, total = add_buckets(df, order_cols[0], rows_per_bucket, bounds_from=bounds_from)
-    within = (Window.partitionBy(*keys, "_bucket").orderBy(*order_cols)
-              .rowsBetween(Window.unboundedPreceding, -1))
+    ordered = Window.partitionBy(*keys, "_bucket").orderBy(*order_cols)
+    within = ordered.rowsBetween(Window.unboundedPreceding, -1)
     part = bucketed.withColumn("_within", F.max(value_col).over(within))
+    if copies_of is not None:
+        previous = F.lag(copies_of).over(ordered)
+        part = (part.withColumn("_copy", F.coalesce(previous == F.col(copies_of), F.lit(False)))
+                .where(~F.col("_copy")).drop("_copy"))
     summary = bucketed.groupBy(*keys, "_bucket").agg(F.max(value_col).alias("_bucket_max"))
     earlier = (Window.partitionBy(*keys).orderBy("_bucket")
                .rowsBetween(Window.unboundedPreceding, -1))

@@ -77,7 +77,7 @@ def edit_flag_code(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def arrival_timestamp(spark: SparkSession, tables: str) -> DataFrame:
-    log = edit_log(spark, tables).select("seq", "received_ms")
+    log = edit_log(spark, tables, ("seq", "received_ms"))
     return distinct_seq(log).select("seq", arrival_time(F.col("received_ms")).alias("timestamp"))
 
 

@@ -16,6 +16,9 @@ from feedstream.operators.offsets import (
 from feedstream.operators.ordered import checked_broadcast, prior_max
 from feedstream.plans.inputs import commits, edit_log, log_by_name, unique_edits
 
+# Jobs that look only at landing order and receive times read just these columns.
+TIMES = ("seq", "received_ms")
+
 
 def landed_log_dedup(spark: SparkSession, tables: str, log: str = "irc_log") -> DataFrame:
     """One row per seq of a landed log; re-landed copies are identical, so any copy serves."""
@@ -23,12 +26,11 @@ def landed_log_dedup(spark: SparkSession, tables: str, log: str = "irc_log") ->
 
 
 def late_arrivals_report(spark: SparkSession, tables: str) -> DataFrame:
-    return late_arrivals(distinct_seq(edit_log(spark, tables).select("seq", "received_ms")))
+    return late_arrivals(edit_log(spark, tables, TIMES))
 
 
 def feed_gap_report(spark: SparkSession, tables: str, log: str = "irc_log", gap_minutes: float = 5) -> DataFrame:
-    rows = distinct_seq(log_by_name(spark, tables, log).select("seq", "received_ms"))
-    return feed_gaps(rows, int(gap_minutes * 60 * 1000))
+    return feed_gaps(log_by_name(spark, tables, log, TIMES), int(gap_minutes * 60 * 1000))
 
 
 def trim_committed(spark: SparkSession, tables: str) -> DataFrame:
@@ -81,8 +83,7 @@ def late_edit_watermark_drops(spark: SparkSession, tables: str, delay_minutes: f
     Use it to choose the delay of the windowed streaming counts.
     """
     delay_ms = int(delay_minutes * 60 * 1000)
-    rows = distinct_seq(edit_log(spark, tables).select("seq", "received_ms"))
-    marked = prior_max(rows, "received_ms", ["seq"], "prior_max_ms")
+    marked = prior_max(edit_log(spark, tables, TIMES), "received_ms", ["seq"], "prior_max_ms", copies_of="seq")
     edits = unique_edits(spark, tables).select("seq", "channel", "timestamp")
     joined = edits.join(marked, "seq")
     dropped = F.col("received_ms") < F.col("prior_max_ms") - F.lit(delay_ms)

@@ -28,22 +28,27 @@ def spread(df: DataFrame) -> DataFrame:
     return evaluated_once(df.repartition(cores))
 
 
-def edit_log(spark: SparkSession, tables: str) -> DataFrame:
-    return spread(read_log(spark, table_path(tables, EDIT_LOG)))
+ENVELOPE_COLUMNS = ("seq", "received_ms", "line")
 
 
-def tweet_log(spark: SparkSession, tables: str) -> DataFrame:
-    return spread(read_log(spark, table_path(tables, TWEET_LOG)))
+def edit_log(spark: SparkSession, tables: str, columns: tuple[str, ...] = ENVELOPE_COLUMNS) -> DataFrame:
+    """The landed edit log; name fewer ``columns`` when the job never looks at the line."""
+    return spread(read_log(spark, table_path(tables, EDIT_LOG)).select(*columns))
+
+
+def tweet_log(spark: SparkSession, tables: str, columns: tuple[str, ...] = ENVELOPE_COLUMNS) -> DataFrame:
+    return spread(read_log(spark, table_path(tables, TWEET_LOG)).select(*columns))
 
 
 def commits(spark: SparkSession, tables: str) -> DataFrame:
     return read_commits(spark, table_path(tables, COMMITS))
 
 
-def log_by_name(spark: SparkSession, tables: str, name: str) -> DataFrame:
+def log_by_name(spark: SparkSession, tables: str, name: str,
+                columns: tuple[str, ...] = ENVELOPE_COLUMNS) -> DataFrame:
     if name not in (EDIT_LOG, TWEET_LOG):
         raise ValueError(f"unknown feed log {name!r}")
-    return spread(read_log(spark, table_path(tables, name)))
+    return spread(read_log(spark, table_path(tables, name)).select(*columns))
 
 
 def unique_edits(spark: SparkSession, tables: str, extended: bool = False,
