@@ -22,22 +22,28 @@ def editor_components(edits: DataFrame, max_iterations: int = 200) -> DataFrame:
 
     The graph is kept bipartite (editor - page) rather than expanded into
     editor pairs, so a page with many editors adds one edge per editor, not
-    one per pair. Labels start as the editor's own name and the smallest name
-    spreads editor -> page -> editor until nothing changes.
+    one per pair. Labels start as the editor's own name; each round spreads
+    the smallest label editor -> page -> editor and then lets every editor
+    jump to its label's label (labels are editor names, so this is one join),
+    which halves long chains each round instead of walking them hop by hop.
+    The loop stops when a round changes no label.
     """
     spark = edits.sparkSession
     work_root(spark)
     links = edits.select("user", "channel", "title").distinct().checkpoint()
-    labels = links.select("user").distinct().withColumn("label", F.col("user"))
+    labels = links.select("user").distinct().withColumn("label", F.col("user")).checkpoint()
     for _ in range(max_iterations):
         page_labels = (links.join(labels, "user")
                        .groupBy("channel", "title").agg(F.min("label").alias("page_label")))
         offered = (links.join(page_labels, ["channel", "title"])
                    .groupBy("user").agg(F.min("page_label").alias("offered")))
-        updated = (labels.join(offered, "user", "left")
-                   .select("user", F.least("label", F.coalesce("offered", "label")).alias("label"),
-                           (F.coalesce("offered", "label") < F.col("label")).alias("_changed")))
-        updated = updated.checkpoint()
+        spread = (labels.join(offered, "user", "left")
+                  .select("user", "label", F.least("label", F.coalesce("offered", "label")).alias("spread")))
+        jumps = spread.select(F.col("user").alias("via"), F.col("spread").alias("jump"))
+        updated = (spread.join(jumps, spread["spread"] == jumps["via"], "left")
+                   .select("user", F.least("spread", F.coalesce("jump", "spread")).alias("next"), "label")
+                   .select("user", F.col("next").alias("label"), (F.col("next") < F.col("label")).alias("_changed"))
+                   .checkpoint())
         changed = updated.where("_changed").count()
         labels = updated.drop("_changed")
         if changed == 0:
