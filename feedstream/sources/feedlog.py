@@ -7,9 +7,11 @@ Offsets are ``seq`` values. Each micro-batch delivers the rows with
 ``start < seq <= end``; consecutive micro-batches tile the log. The latest
 offset comes from the Parquet footers of the landed segments (row-group
 statistics), never from a counter in memory, so a restarted query continues
-after the last end committed in its checkpoint. Partitions are seq sub-ranges;
-executors read only the row groups that overlap their range, as Arrow batches,
-and drop re-landed copies of a seq inside it. Lines are not decoded here.
+after the last end committed in its checkpoint. Partitions are seq sub-ranges,
+at least ``numPartitions`` and more when the footers' row counts say a range
+would exceed ``rowsPerPartition``; executors read only the row groups that
+overlap their range, as Arrow batches, and drop re-landed copies of a seq
+inside it. Lines are not decoded here.
 """
 
 from __future__ import annotations
@@ -20,38 +22,57 @@ from pyspark.sql.datasource import DataSource, DataSourceReader, DataSourceStrea
 
 ENVELOPE_DDL = "seq bigint, received_ms bigint, line string"
 DEFAULT_PARTITIONS = 8
+# Rows one partition should hold at most (estimated from footers); more rows mean more partitions.
+DEFAULT_ROWS_PER_PARTITION = 1 << 20
+
+
+def _filesystem(path: str):
+    """The pyarrow file system serving ``path`` (local folders, HDFS or object-store URIs) and its inner path."""
+    import pyarrow.fs as pafs
+    if "://" in path:
+        return pafs.FileSystem.from_uri(path)
+    return pafs.LocalFileSystem(), os.path.abspath(path)
 
 
 def _segments(path: str) -> list[str]:
-    if os.path.isfile(path):
-        return [path]
+    import pyarrow.fs as pafs
+    fs, root = _filesystem(path)
+    info = fs.get_file_info(root)
+    if info.type == pafs.FileType.File:
+        return [root]
+    if info.type != pafs.FileType.Directory:
+        return []
     found = []
-    for root, dirs, files in os.walk(path):
-        dirs[:] = [d for d in dirs if not d.startswith((".", "_"))]
-        found += [os.path.join(root, f) for f in files
-                  if f.endswith(".parquet") and not f.startswith((".", "_"))]
+    for entry in fs.get_file_info(pafs.FileSelector(root, recursive=True)):
+        relative = entry.path[len(root):].strip("/")
+        hidden = any(part.startswith((".", "_")) for part in relative.split("/"))
+        if entry.is_file and entry.path.endswith(".parquet") and not hidden:
+            found.append(entry.path)
     return sorted(found)
 
 
-def _seq_bounds(file: str) -> tuple[int, int] | None:
+def _seq_bounds(path: str, file: str) -> tuple[int, int, int] | None:
     import pyarrow.parquet as pq
-    meta = pq.ParquetFile(file).metadata
+    fs, _ = _filesystem(path)
+    with fs.open_input_file(file) as handle:
+        meta = pq.ParquetFile(handle).metadata
     col = meta.schema.to_arrow_schema().get_field_index("seq")
     lo, hi = None, None
     for g in range(meta.num_row_groups):
         stats = meta.row_group(g).column(col).statistics
         if stats is None or not stats.has_min_max:
-            return (-(1 << 63), (1 << 63) - 1)
+            return (-(1 << 63), (1 << 63) - 1, meta.num_rows)
         lo = stats.min if lo is None else min(lo, stats.min)
         hi = stats.max if hi is None else max(hi, stats.max)
-    return None if lo is None else (int(lo), int(hi))
+    return None if lo is None else (int(lo), int(hi), meta.num_rows)
 
 
 class SeqRange(InputPartition):
     """Rows with lo < seq <= hi, to be read from the listed segments."""
 
-    def __init__(self, files: list[str], lo: int, hi: int):
+    def __init__(self, base: str, files: list[str], lo: int, hi: int):
         super().__init__(None)
+        self.base = base
         self.files = files
         self.lo = lo
         self.hi = hi
@@ -61,7 +82,8 @@ def _read_range(part: SeqRange):
     import numpy as np
     import pyarrow as pa
     import pyarrow.parquet as pq
-    tables = [pq.read_table(f, columns=["seq", "received_ms", "line"],
+    fs, _ = _filesystem(part.base)
+    tables = [pq.read_table(f, columns=["seq", "received_ms", "line"], filesystem=fs,
                             filters=[("seq", ">", part.lo), ("seq", "<=", part.hi)]) for f in part.files]
     tables = [t for t in tables if t.num_rows]
     if not tables:
@@ -73,17 +95,35 @@ def _read_range(part: SeqRange):
     yield from table.to_batches(max_chunksize=65536)
 
 
-def _plan(segments: dict[str, tuple[int, int]], lo: int, hi: int, n: int) -> list[SeqRange]:
+def _estimated_rows(segments: dict[str, tuple[int, int, int]], lo: int, hi: int) -> int:
+    """Rows of the segments inside (lo, hi], assuming each spreads evenly over its seq range."""
+    total = 0.0
+    for a, b, rows in segments.values():
+        overlap = min(b, hi) - max(a - 1, lo)
+        if overlap > 0:
+            total += rows * overlap / max(1, b - a + 1)
+    return int(total) + 1
+
+
+def _plan(base: str, segments: dict[str, tuple[int, int, int]], lo: int, hi: int, n: int,
+          rows_per_partition: int = DEFAULT_ROWS_PER_PARTITION) -> list[SeqRange]:
+    """Cut (lo, hi] into at least ``n`` seq sub-ranges, more when they would exceed ``rows_per_partition``."""
+    if hi <= lo or not segments:
+        return []
+    # Cut only the part of the range that landed segments cover.
+    lo = max(lo, min(a for a, _b, _rows in segments.values()) - 1)
+    hi = min(hi, max(b for _a, b, _rows in segments.values()))
     if hi <= lo:
         return []
+    n = max(n, -(-_estimated_rows(segments, lo, hi) // rows_per_partition))
     width = max(1, -(-(hi - lo) // n))
     parts = []
     start = lo
     while start < hi:
         end = min(hi, start + width)
-        files = [f for f, (a, b) in segments.items() if b > start and a <= end]
+        files = [f for f, (a, b, _rows) in segments.items() if b > start and a <= end]
         if files:
-            parts.append(SeqRange(files, start, end))
+            parts.append(SeqRange(base, files, start, end))
         start = end
     return parts
 
@@ -98,12 +138,13 @@ class FeedLogStreamReader(DataSourceStreamReader):
         self.partitions_wanted = int(opts.get("numpartitions", DEFAULT_PARTITIONS))
         if self.partitions_wanted < 1:
             raise ValueError("numPartitions must be at least 1")
-        self._bounds: dict[str, tuple[int, int]] = {}
+        self.rows_per_partition = int(opts.get("rowsperpartition", DEFAULT_ROWS_PER_PARTITION))
+        self._bounds: dict[str, tuple[int, int, int]] = {}
 
-    def _refresh(self) -> dict[str, tuple[int, int]]:
+    def _refresh(self) -> dict[str, tuple[int, int, int]]:
         for f in _segments(self.path):
             if f not in self._bounds:
-                b = _seq_bounds(f)
+                b = _seq_bounds(self.path, f)
                 if b is not None:
                     self._bounds[f] = b
         return self._bounds
@@ -113,14 +154,14 @@ class FeedLogStreamReader(DataSourceStreamReader):
 
     def latestOffset(self) -> dict:
         bounds = self._refresh()
-        top = max((b for _, b in bounds.values()), default=self.starting)
+        top = max((b for _, b, _rows in bounds.values()), default=self.starting)
         return {"seq": max(top, self.starting)}
 
     def partitions(self, start: dict, end: dict):
         lo, hi = int(start["seq"]), int(end["seq"])
         if lo > hi:
             raise ValueError(f"offset range runs backwards: {lo} > {hi}")
-        return _plan(self._refresh(), lo, hi, self.partitions_wanted)
+        return _plan(self.path, self._refresh(), lo, hi, self.partitions_wanted, self.rows_per_partition)
 
     def read(self, partition: SeqRange):
         return _read_range(partition)
@@ -135,8 +176,8 @@ class FeedLogBatchReader(DataSourceReader):
 
     def partitions(self):
         latest = self.stream.latestOffset()
-        return _plan(self.stream._refresh(), self.stream.starting, int(latest["seq"]),
-                     self.stream.partitions_wanted)
+        return _plan(self.stream.path, self.stream._refresh(), self.stream.starting, int(latest["seq"]),
+                     self.stream.partitions_wanted, self.stream.rows_per_partition)
 
     def read(self, partition: SeqRange):
         return _read_range(partition)

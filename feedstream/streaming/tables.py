@@ -18,8 +18,6 @@ segments land in key order, a batch usually overlaps only its predecessor.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
@@ -27,15 +25,20 @@ from pyspark.sql.types import LongType, StructField, StructType
 BATCH_COLUMN = "batch"
 
 
-def _has_data(path: str) -> bool:
-    if "://" in path and not path.startswith("file:"):
-        return True
-    local = path[len("file:"):] if path.startswith("file:") else path
-    if not os.path.isdir(local):
+def _has_data(spark: SparkSession, path: str) -> bool:
+    """Whether a table folder holds at least one visible Parquet file, on any Hadoop file system."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(hpath):
         return False
-    for _root, dirs, files in os.walk(local):
-        dirs[:] = [d for d in dirs if not d.startswith(("_", "."))]
-        if any(f.endswith(".parquet") and not f.startswith(("_", ".")) for f in files):
+    files = fs.listFiles(hpath, True)
+    while files.hasNext():
+        status = files.next().getPath()
+        name = status.getName()
+        relative = status.toUri().getPath()[len(hpath.toUri().getPath()):]
+        hidden = any(part.startswith(("_", ".")) for part in relative.split("/") if part)
+        if name.endswith(".parquet") and not hidden:
             return True
     return False
 
@@ -48,7 +51,7 @@ def with_batch_schema(schema: StructType, partition_by: list[str] | None = None)
 
 def read_table(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame | None:
     """Read a keyed table written by ``append_new_keys``; ``None`` if nothing was written yet."""
-    if not _has_data(path):
+    if not _has_data(spark, path):
         return None
     reader = spark.read
     if schema is not None:
@@ -62,13 +65,13 @@ BOUNDS_FOLDER = "_bounds"
 def _overlapping_batches(spark: SparkSession, path: str, batch_id: int, lo, hi) -> list[str]:
     """Folders of earlier batches whose key range overlaps [lo, hi], from the bounds index."""
     index = f"{path.rstrip('/')}/{BOUNDS_FOLDER}"
-    if not _has_data(index):
+    if not _has_data(spark, index):
         return []
     hits = (spark.read.parquet(index)
             .where((F.col(BATCH_COLUMN) != F.lit(batch_id)) & (F.col("lo") <= F.lit(hi)) & (F.col("hi") >= F.lit(lo)))
             .select(BATCH_COLUMN).distinct().collect())
     folders = [f"{path.rstrip('/')}/{BATCH_COLUMN}={r[BATCH_COLUMN]}" for r in hits]
-    return [f for f in folders if _has_data(f)]
+    return [f for f in folders if _has_data(spark, f)]
 
 
 def append_new_keys(batch: DataFrame, batch_id: int, path: str, key: str = "seq",
@@ -101,7 +104,7 @@ def append_new_keys(batch: DataFrame, batch_id: int, path: str, key: str = "seq"
                                                    f"hi {rows.schema[key].dataType.simpleString()}")
         record.write.mode("overwrite").parquet(f"{path.rstrip('/')}/{BOUNDS_FOLDER}/{BATCH_COLUMN}={batch_id}")
     written = spark.read.schema(rows.schema).option("basePath", target).parquet(target) \
-        if _has_data(target) else rows.limit(0)
+        if _has_data(spark, target) else rows.limit(0)
     return written.select(*rows.columns)
 
 

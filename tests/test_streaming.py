@@ -156,3 +156,15 @@ def test_windowed_counts_never_exceed_exact_counts(spark, sf001):
         assert 0 < n <= exact[key]
     # Rows are dropped only when late, so nearly every edit is counted.
     assert sum(emitted.values()) >= 0.9 * sum(exact.values())
+
+
+def test_feedlog_partitions_grow_with_rows(spark, sf001):
+    from feedstream.sources.feedlog import FeedLogDataSource
+    spark.dataSource.register(FeedLogDataSource)
+    path = table_path(sf001, "irc_log")
+    few = spark.read.format("feedlog").option("path", path).option("numPartitions", "2").load()
+    many = (spark.read.format("feedlog").option("PATH", path).option("numPartitions", "2")
+            .option("rowsPerPartition", "1000").load())
+    assert few.rdd.getNumPartitions() == 2
+    assert many.rdd.getNumPartitions() >= 9
+    assert many.count() == few.count() == spark.read.parquet(path).select("seq").distinct().count()
