@@ -30,7 +30,7 @@ def page_delta(edits: DataFrame) -> DataFrame:
 
 
 def page_fold(deltas: DataFrame) -> DataFrame:
-    """Merge page deltas: the row with the largest last_seq wins; counts add up."""
+    """Merge page deltas: the row with the largest last_seq wins; counts add up. Keeps the delta grain."""
     latest = F.max_by(F.struct("last_seq", "last_timestamp", "last_user", "last_byteDiff", "last_summary"),
                       F.col("last_seq"))
     return (deltas.groupBy("channel", "title")
@@ -47,7 +47,16 @@ def editor_delta(edits: DataFrame) -> DataFrame:
                  F.sum(F.col("byteDiff").cast("long")).alias("net_bytes")))
 
 
+def editor_merge(deltas: DataFrame) -> DataFrame:
+    """Merge editor deltas at their own (user, channel) grain, so snapshots can be merged again."""
+    return (deltas.groupBy("user", "channel")
+            .agg(F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen"),
+                 F.sum("edits").cast("long").alias("edits"), F.sum("bot_edits").cast("long").alias("bot_edits"),
+                 F.sum("net_bytes").cast("long").alias("net_bytes")))
+
+
 def editor_fold(deltas: DataFrame) -> DataFrame:
+    """The editor profile table from deltas or merged snapshots: one row per user."""
     return (deltas.groupBy("user")
             .agg(F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen"),
                  F.sum("edits").cast("long").alias("edits"), F.sum("bot_edits").cast("long").alias("bot_edits"),

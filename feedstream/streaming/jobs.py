@@ -34,6 +34,7 @@ from feedstream.schemas import (
 from feedstream.sources.logs import read_log
 from feedstream.streaming.tables import (
     append_new_keys,
+    numbered_folders,
     overwrite_batch,
     read_table,
 )
@@ -296,32 +297,63 @@ def console_tweets(spark: SparkSession, log_path: str, printed: str, checkpoint:
 
 # Keyed upserts ---------------------------------------------------------------------------------
 
-def upsert_edits(spark: SparkSession, log_path: str, out: str, checkpoint: str, delta,
-                 available_now: bool = True, name: str | None = None) -> StreamingQuery:
+def upsert_edits(spark: SparkSession, log_path: str, out: str, checkpoint: str, delta, merge,
+                 compact_every: int = 8, max_files: int | None = None, available_now: bool = True,
+                 name: str | None = None) -> StreamingQuery:
     """Merge each micro-batch of new edits into a keyed table.
 
     New edits (seq not seen before) are appended to ``<out>/edits``; their
-    per-key summary ``delta(new_edits)`` is written to ``<out>/deltas``. The
-    current table is ``fold(deltas)``, readable at any time between merges.
-    Retries overwrite the same batch folders, so each seq is applied once.
+    per-key summary ``delta(new_edits)`` goes to ``<out>/deltas``. Every
+    ``compact_every`` batches the latest snapshot and the deltas after it are
+    merged (``merge`` keeps the delta grain) into ``<out>/snapshots/upto=<id>``,
+    so a read folds one snapshot plus a few deltas. Retries overwrite the same
+    folders, so each seq is applied once; nothing earlier is deleted.
     """
-    stream = read_log(spark, log_path, streaming=True)
+    stream = read_log(spark, log_path, streaming=True, max_files=max_files)
     decoded = decoded_edits(stream)
     edits_path = os.path.join(out, "edits")
     deltas_path = os.path.join(out, "deltas")
+    snapshots_path = os.path.join(out, "snapshots")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         new = append_new_keys(valid_edits_from_decoded(batch, extended=True), batch_id, edits_path, "seq")
         overwrite_batch(delta(new), batch_id, deltas_path)
         batch.unpersist()
+        if (batch_id + 1) % compact_every == 0:
+            merged = _merged_state(batch.sparkSession, out, merge, upto=batch_id)
+            if merged is not None:
+                merged.write.mode("overwrite").parquet(f"{snapshots_path}/upto={batch_id}")
 
     return _start(decoded, handle, checkpoint, name, available_now, None)
 
 
-def read_upserted(spark: SparkSession, out: str, fold) -> DataFrame | None:
-    deltas = read_table(spark, os.path.join(out, "deltas"))
-    return None if deltas is None else fold(deltas.drop("batch"))
+def _merged_state(spark: SparkSession, out: str, merge, upto: int | None = None) -> DataFrame | None:
+    """The latest snapshot (at or before ``upto``) merged with the deltas written after it."""
+    snapshots = numbered_folders(spark, os.path.join(out, "snapshots"), "upto")
+    deltas = numbered_folders(spark, os.path.join(out, "deltas"))
+    if upto is not None:
+        snapshots = {k: v for k, v in snapshots.items() if k < upto}
+        deltas = {k: v for k, v in deltas.items() if k <= upto}
+    base = max(snapshots) if snapshots else -1
+    parts = [spark.read.parquet(snapshots[base])] if snapshots else []
+    later = [folder for k, folder in sorted(deltas.items()) if k > base]
+    if later:
+        parts.append(spark.read.parquet(*later))
+    if not parts:
+        return None
+    union = parts[0]
+    for part in parts[1:]:
+        union = union.unionByName(part)
+    return merge(union)
+
+
+def read_upserted(spark: SparkSession, out: str, merge, finish=None) -> DataFrame | None:
+    """The current keyed table: latest snapshot and newer deltas merged, then ``finish``ed."""
+    merged = _merged_state(spark, out, merge)
+    if merged is None:
+        return None
+    return finish(merged) if finish is not None else merged
 
 
 # Windowed counts -------------------------------------------------------------------------------

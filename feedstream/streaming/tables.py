@@ -108,6 +108,23 @@ def append_new_keys(batch: DataFrame, batch_id: int, path: str, key: str = "seq"
     return written.select(*rows.columns)
 
 
+def numbered_folders(spark: SparkSession, path: str, prefix: str = BATCH_COLUMN) -> dict[int, str]:
+    """Child folders named ``<prefix>=<n>`` that hold data, by number, via the Hadoop file system."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(hpath):
+        return {}
+    found = {}
+    for status in fs.listStatus(hpath):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith(prefix + "="):
+            folder = f"{path.rstrip('/')}/{name}"
+            if _has_data(spark, folder):
+                found[int(name.split("=", 1)[1])] = folder
+    return found
+
+
 def overwrite_batch(df: DataFrame, batch_id: int, path: str) -> None:
     """Write a per-batch result (a delta or a bookkeeping row) idempotently."""
     df.write.mode("overwrite").parquet(f"{path.rstrip('/')}/{BATCH_COLUMN}={batch_id}")

@@ -168,3 +168,27 @@ def test_feedlog_partitions_grow_with_rows(spark, sf001):
     assert few.rdd.getNumPartitions() == 2
     assert many.rdd.getNumPartitions() >= 9
     assert many.count() == few.count() == spark.read.parquet(path).select("seq").distinct().count()
+
+
+def test_upserts_with_snapshots_match_reference(spark, odd):
+    from feedstream.plans.edit_state import (EDITOR_STATE_COLUMNS, PAGE_STATE_COLUMNS, editor_delta, editor_fold,
+                                             editor_merge, page_delta, page_fold)
+    from feedstream.plans.reference_sql import EDITOR_ACTIVITY_UPSERT_SQL, PAGE_LATEST_STATE_UPSERT_SQL
+    log = _scratch(spark, "log")
+    for i, folder in enumerate(_land(spark, odd, "irc_log", segments=5)):
+        _publish(folder, log, i)
+    pages, editors = _scratch(spark, "pages"), _scratch(spark, "editors")
+    # One file per micro-batch and a snapshot every two batches exercise snapshot plus later deltas.
+    for out, delta, merge in [(pages, page_delta, page_fold), (editors, editor_delta, editor_merge)]:
+        query = jobs.upsert_edits(spark, log, out, _scratch(spark, "ckpt"), delta, merge, compact_every=2,
+                                  max_files=1, available_now=False)
+        query.processAllAvailable()
+        query.stop()
+    assert os.path.isdir(os.path.join(pages, "snapshots"))
+    for result, sql in [(jobs.read_upserted(spark, pages, page_fold).select(*PAGE_STATE_COLUMNS),
+                         PAGE_LATEST_STATE_UPSERT_SQL),
+                        (jobs.read_upserted(spark, editors, editor_merge, editor_fold).select(*EDITOR_STATE_COLUMNS),
+                         EDITOR_ACTIVITY_UPSERT_SQL)]:
+        got = spark_rows(result)
+        want = duck_rows(duck(odd), sql, result.columns)
+        assert got == want, first_difference(got, want)
