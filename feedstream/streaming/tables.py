@@ -83,7 +83,7 @@ def append_new_keys(batch: DataFrame, batch_id: int, path: str, key: str = "seq"
     back, so later steps of the same micro-batch do not recompute the batch.
     """
     spark = batch.sparkSession
-    rows = batch.dropDuplicates([key])
+    rows = batch
     bounds = rows.agg(F.min(key).alias("lo"), F.max(key).alias("hi")).first()
     lo, hi = (None, None) if bounds is None else (bounds["lo"], bounds["hi"])
     if lo is not None:
@@ -92,8 +92,13 @@ def append_new_keys(batch: DataFrame, batch_id: int, path: str, key: str = "seq"
             seen = (spark.read.option("basePath", path).parquet(*earlier)
                     .where(F.col(key).between(lo, hi)).select(key))
             rows = rows.join(seen, key, "left_anti")
+    # After a shuffled anti-join the rows are already clustered by key, so this adds no exchange.
+    rows = rows.dropDuplicates([key])
     if prepare is not None:
         rows = prepare(rows)
+    if partition_by:
+        # One writer per output partition value instead of one per task and value.
+        rows = rows.repartition(*partition_by)
     target = f"{path.rstrip('/')}/{BATCH_COLUMN}={batch_id}"
     writer = rows.write.mode("overwrite")
     if partition_by:
