@@ -45,6 +45,18 @@ def in_channel(df: DataFrame, channel: str | None = DEFAULT_CHANNEL) -> DataFram
     return df if channel is None else df.where(channel_matches(F.col("channel"), channel))
 
 
+def with_arrival_time(df: DataFrame) -> DataFrame:
+    """Add ``timestamp``: the landed receive time when the rows carry ``received_ms``.
+
+    Rows without one (a live source that was never landed) are stamped with the
+    current time truncated to the millisecond; landed logs never use the clock,
+    so replays repeat.
+    """
+    if "received_ms" in df.columns:
+        return df.withColumn("timestamp", E.arrival_time(F.col("received_ms")))
+    return df.withColumn("timestamp", F.date_trunc("millisecond", F.current_timestamp()))
+
+
 def with_plain_message(messages: DataFrame) -> DataFrame:
     return messages.withColumn("message_plain", I.strip_formatting(F.col("message")))
 
@@ -77,9 +89,7 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     reason = (F.when(F.col("channel").isNull() | F.col("message").isNull(), F.lit("null_field"))
               .when(~F.col("matched"), F.lit("no_match"))
               .when(diff.isNull(), F.lit("bad_byte_diff")))
-    decoded = (parsed.withColumn("byteDiff", diff)
-               .withColumn("timestamp", E.arrival_time(F.col("received_ms")))
-               .withColumn("reason", reason))
+    decoded = with_arrival_time(parsed.withColumn("byteDiff", diff)).withColumn("reason", reason)
     return evaluated_once(decoded)
 
 

@@ -184,3 +184,19 @@ def test_redeliveries_fold_to_smallest_seq(spark):
     rows = [(10, 1, "a"), (12, 1, "a"), (11, None, "b"), (13, None, "b"), (10, 1, "a")]
     df = spark.createDataFrame(rows, "seq long, status_id long, text string")
     assert sorted(r["seq"] for r in fold_redeliveries(df).collect()) == [10, 11, 13]
+
+
+def test_arrival_time_without_landing_uses_the_clock(spark):
+    rows = spark.createDataFrame([(1, "x")], "seq long, line string")
+    stamped = ops.with_arrival_time(rows).first()["timestamp"]
+    assert stamped is not None and stamped.microsecond % 1000 == 0
+
+
+def test_extended_edit_source(spark, sf001):
+    from feedstream.sources.feeds import read_edits
+    from feedstream.sources.logs import table_path
+    edits = read_edits(spark, table_path(sf001, "irc_log"), channel=None, streaming=False, extended=True,
+                       distinct=True)
+    assert edits.columns[:7] == ["timestamp", "channel", "title", "diffUrl", "user", "byteDiff", "summary"]
+    assert edits.where("flag > 0 AND flagMask = 0").count() == 0
+    assert edits.where("(flagMask & flag) != flag").count() == 0
