@@ -15,6 +15,12 @@ from pyspark.sql import DataFrame, SparkSession
 from feedstream.schemas import COMMITS, ENVELOPE
 
 
+def pin_utc(spark: SparkSession) -> None:
+    """Feed times are UTC; day and hour boundaries follow the session time zone, so reading a feed pins it."""
+    if spark.conf.get("spark.sql.session.timeZone", None) != "UTC":
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
 def table_path(folder: str, name: str) -> str:
     """Path of a named Parquet table inside a folder of tables."""
     return os.path.join(folder, f"{name}.parquet")
@@ -33,6 +39,7 @@ def read_log(spark: SparkSession, path: str, streaming: bool = False,
     ``max_files`` / ``max_bytes`` bound how much landed input one micro-batch
     takes, so a large backlog drains in steps of bounded size.
     """
+    pin_utc(spark)
     if not streaming:
         return spark.read.schema(ENVELOPE).parquet(path)
     folder, single = _split_single_file(path)
@@ -49,4 +56,5 @@ def read_log(spark: SparkSession, path: str, streaming: bool = False,
 
 
 def read_commits(spark: SparkSession, path: str) -> DataFrame:
+    pin_utc(spark)
     return spark.read.parquet(path).select(*[f.name for f in COMMITS.fields])
