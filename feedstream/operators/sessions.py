@@ -5,7 +5,7 @@ which each event follows the previous one by at most ``gap``. A plain window
 partitioned by key would sort one very active key (a busy bot) in a single
 task. Here the time line is cut into buckets: the previous event and the
 running session start are found inside each (key, bucket) slice in parallel,
-and only one summary row per slice crosses bucket boundaries.
+and only one summary row per slice crosses slice boundaries.
 """
 
 from __future__ import annotations
@@ -13,7 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_BUCKET_MS = 24 * 60 * 60 * 1000
+# One hour of a key per slice: a key holding a third of all rows still sorts only a third of an hour per task.
+DEFAULT_BUCKET_MS = 60 * 60 * 1000
 
 
 def session_starts(events: DataFrame, keys: list[str], ts_col: str = "timestamp",
