@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedstream.functions.edits import is_address, namespace_of
+from feedstream.operators.ordered import prior_max
 from feedstream.operators.sessions import session_starts
 from feedstream.plans.inputs import channel_edits
 
@@ -204,22 +205,35 @@ def rate_anomalies(edits: DataFrame, threshold: float = 3.0, lookback_hours: int
 def followups(edits: DataFrame, horizon_minutes: int = 60) -> DataFrame:
     """Edits each newly created page receives within ``horizon`` after creation.
 
-    The join key is (channel, title, time slice of one horizon). Each creation
-    is matched against its own slice and the next one, so a heavily edited
-    page is split by time instead of landing in one task.
+    A follow-up is a later edit (greater seq) of the same page stamped at most
+    ``horizon`` after the creation. Two joins find them without a join over
+    whole pages:
+
+    * follow-ups stamped from the start of the creation's time slice (one
+      horizon wide) on lie in that slice or the next, so the join key is
+      (channel, title, slice) and a heavily edited page is split by time;
+    * follow-ups stamped before that slice arrived after the creation yet carry
+      an earlier time, so they are late rows: only edits received below the
+      running maximum of earlier edits (computed bucket-wise) take part.
     """
     horizon_ms = horizon_minutes * 60 * 1000
     ms = F.unix_millis(F.col("timestamp"))
     creations = (edits.where(F.col("isNew"))
                  .select("seq", "channel", "title", F.col("timestamp").alias("created"),
-                         F.col("user").alias("creator"), ms.alias("_c_ms")))
-    probes = creations.withColumn("_slice", F.explode(F.array(
-        F.floor(F.col("_c_ms") / horizon_ms), F.floor(F.col("_c_ms") / horizon_ms) + 1)))
+                         F.col("user").alias("creator"), ms.alias("_c_ms"),
+                         F.floor(ms / horizon_ms).alias("_c_slice")))
     later = edits.select(F.col("seq").alias("_f_seq"), "channel", "title", F.col("user").alias("_f_user"),
                          ms.alias("_f_ms"), F.floor(ms / horizon_ms).alias("_slice"))
-    matched = probes.join(later, ["channel", "title", "_slice"], "inner").where(
+    probes = creations.withColumn("_slice", F.explode(F.array(F.col("_c_slice"), F.col("_c_slice") + 1)))
+    in_slices = probes.join(later, ["channel", "title", "_slice"], "inner").where(
         (F.col("_f_seq") > F.col("seq")) & (F.col("_f_ms") <= F.col("_c_ms") + F.lit(horizon_ms)))
-    counted = (matched.groupBy("seq")
+    late = (prior_max(later, "_f_ms", ["_f_seq"], "_prior")
+            .where(F.col("_f_ms") < F.col("_prior")).drop("_prior", "_slice"))
+    before_slice = creations.join(late, ["channel", "title"], "inner").where(
+        (F.col("_f_seq") > F.col("seq")) & (F.col("_f_ms") < F.col("_c_slice") * F.lit(horizon_ms)))
+    pairs = (in_slices.select("seq", "creator", "_f_seq", "_f_user")
+             .unionByName(before_slice.select("seq", "creator", "_f_seq", "_f_user")))
+    counted = (pairs.groupBy("seq")
                .agg(F.count(F.lit(1)).alias("followups"),
                     F.countDistinct(F.when(F.col("_f_user") != F.col("creator"), F.col("_f_user")))
                     .alias("other_editors")))

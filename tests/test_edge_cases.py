@@ -200,3 +200,23 @@ def test_extended_edit_source(spark, sf001):
     assert edits.columns[:7] == ["timestamp", "channel", "title", "diffUrl", "user", "byteDiff", "summary"]
     assert edits.where("flag > 0 AND flagMask = 0").count() == 0
     assert edits.where("(flagMask & flag) != flag").count() == 0
+
+
+def test_followups_count_late_arrivals_from_earlier_slices(spark):
+    from datetime import datetime, timedelta
+
+    from feedstream.plans.edit_activity import followups
+    base = datetime(2026, 3, 2, 10, 0, 0)
+    # Made-up edits of one page: a creation at 10:59, a follow-up in the next hour,
+    # a late follow-up stamped 09:55 that arrived after the creation, and one too far ahead.
+    rows = [
+        (100, base + timedelta(minutes=59), "#c", "P", "ana", True),
+        (101, base + timedelta(minutes=70), "#c", "P", "bo", False),
+        (102, base - timedelta(minutes=5), "#c", "P", "cy", False),
+        (103, base + timedelta(minutes=121), "#c", "P", "dan", False),
+        (99, base + timedelta(minutes=58), "#c", "P", "eve", False),
+    ]
+    edits = spark.createDataFrame(rows, "seq long, timestamp timestamp, channel string, title string, "
+                                        "user string, isNew boolean")
+    row = followups(edits).first()
+    assert (row["seq"], row["followups"], row["other_editors"]) == (100, 2, 2)
