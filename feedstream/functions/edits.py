@@ -49,9 +49,14 @@ def edit_group(text: Column, name: str) -> Column:
     return F.regexp_extract(text, EDIT_PATTERN, EDIT_GROUPS.index(name) + 1)
 
 
+def edit_groups_joined(text: Column) -> Column:
+    """The six groups of a matching notice joined by line feeds; a non-matching text comes back unchanged."""
+    return F.regexp_replace(text, EDIT_ANCHORED, EDIT_JOINED)
+
+
 def edit_groups(text: Column) -> Column:
     """All six groups of a matching notice as an array, from a single regex evaluation."""
-    return F.split(F.regexp_replace(text, EDIT_ANCHORED, EDIT_JOINED), "\n", len(EDIT_GROUPS))
+    return F.split(edit_groups_joined(text), "\n", len(EDIT_GROUPS))
 
 
 def byte_diff(token: Column) -> Column:

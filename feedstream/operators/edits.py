@@ -62,10 +62,18 @@ def with_plain_message(messages: DataFrame) -> DataFrame:
 
 
 def parse_edits(messages: DataFrame) -> DataFrame:
-    """Add the six grammar groups and a ``matched`` flag to messages with ``message_plain``."""
+    """Add the six grammar groups and a ``matched`` flag to messages with ``message_plain``.
+
+    One regular-expression pass: on a match the anchored replacement returns
+    the six groups joined by five line feeds, which is always shorter than the
+    message (the brackets, both ' * ' and the parentheses are gone), so a
+    result that differs from the message is exactly a match.
+    """
     plain = F.col("message_plain")
-    out = (messages.withColumn("matched", E.is_edit_notice(plain))
-           .withColumn("_groups", F.when(F.col("matched"), E.edit_groups(plain))))
+    out = (messages.withColumn("_joined", E.edit_groups_joined(plain))
+           .withColumn("matched", F.coalesce(F.col("_joined") != plain, F.lit(False)))
+           .withColumn("_groups", F.when(F.col("matched"), F.split(F.col("_joined"), "\n", len(E.EDIT_GROUPS))))
+           .drop("_joined"))
     for i, name in enumerate(E.EDIT_GROUPS):
         out = out.withColumn(name, F.col("_groups").getItem(i))
     return out.drop("_groups")
