@@ -3,9 +3,9 @@
 A session is a maximal run of a key's events, ordered by time then seq, in
 which each event follows the previous one by at most ``gap``. A plain window
 partitioned by key would sort one very active key (a busy bot) in a single
-task. Here the time line is cut into buckets: the previous event and the
-running session start are found inside each (key, bucket) slice in parallel,
-and only one summary row per slice crosses slice boundaries.
+task. Here the time line is cut into buckets: gaps and the running session start are found
+inside each (key, bucket) slice in parallel, and only one summary row per
+slice crosses slice boundaries.
 """
 
 from __future__ import annotations
@@ -20,30 +20,32 @@ DEFAULT_BUCKET_MS = 60 * 60 * 1000
 def session_starts(events: DataFrame, keys: list[str], ts_col: str = "timestamp",
                    tie_col: str = "seq", gap_ms: int = 30 * 60 * 1000,
                    bucket_ms: int = DEFAULT_BUCKET_MS) -> DataFrame:
-    """Add ``session_start`` (timestamp of the first event of each event's session)."""
+    """Add ``session_start`` (timestamp of the first event of each event's session).
+
+    The rows are shuffled once, on (key, slice). One ordered pass per slice
+    finds the starts that follow a gap inside the slice; the slice summary is
+    aggregated from that same pass (so both branches share one exchange and
+    the input is read once). Whether a slice's first event starts a session,
+    and which start it continues otherwise, is settled on the summaries alone:
+    one row per key and slice.
+    """
     ms = F.unix_millis(F.col(ts_col))
     df = events.withColumn("_ms", ms).withColumn("_slice", F.floor(F.col("_ms") / F.lit(bucket_ms)))
-    order = [F.col("_ms"), F.col(tie_col)]
-    in_slice = Window.partitionBy(*keys, "_slice").orderBy(*order)
-    slices = Window.partitionBy(*keys).orderBy("_slice")
-
-    # Previous event: inside the slice, else the last event of the previous non-empty slice.
-    df = df.withColumn("_prev", F.lag("_ms").over(in_slice))
-    last_of_slice = df.groupBy(*keys, "_slice").agg(F.max("_ms").alias("_slice_last"))
-    carried_last = last_of_slice.select(*keys, "_slice",
-                                        F.lag("_slice_last").over(slices).alias("_prev_slice_last"))
-    df = (df.join(carried_last, keys + ["_slice"], "left")
-          .withColumn("_prev", F.coalesce("_prev", "_prev_slice_last"))
-          .withColumn("_starts", F.col("_prev").isNull() | (F.col("_ms") - F.col("_prev") > F.lit(gap_ms))))
-
-    # Session start: latest start so far inside the slice, else the latest start of earlier slices.
+    in_slice = Window.partitionBy(*keys, "_slice").orderBy(F.col("_ms"), F.col(tie_col))
     running = in_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    df = df.withColumn("_start", F.max(F.when(F.col("_starts"), F.col("_ms"))).over(running))
-    starts_of_slice = (df.groupBy(*keys, "_slice")
-                       .agg(F.max(F.when(F.col("_starts"), F.col("_ms"))).alias("_slice_start")))
-    earlier = slices.rowsBetween(Window.unboundedPreceding, -1)
-    carried_start = starts_of_slice.select(*keys, "_slice",
-                                           F.max("_slice_start").over(earlier).alias("_prev_start"))
-    df = (df.join(carried_start, keys + ["_slice"], "left")
-          .withColumn("session_start", F.timestamp_millis(F.coalesce("_start", "_prev_start"))))
-    return df.drop("_ms", "_slice", "_prev", "_prev_slice_last", "_starts", "_start", "_prev_start")
+    prev = F.lag("_ms").over(in_slice)
+    df = df.withColumn("_inner", F.when(F.col("_ms") - prev > F.lit(gap_ms), F.col("_ms")))
+    df = df.withColumn("_start", F.max("_inner").over(running))
+
+    slices = Window.partitionBy(*keys).orderBy("_slice")
+    summary = (df.groupBy(*keys, "_slice")
+               .agg(F.min("_ms").alias("_first"), F.max("_ms").alias("_last"), F.max("_inner").alias("_latest_inner")))
+    prev_last = F.lag("_last").over(slices)
+    summary = summary.withColumn("_opens", prev_last.isNull() | (F.col("_first") - prev_last > F.lit(gap_ms)))
+    latest = F.greatest("_latest_inner", F.when(F.col("_opens"), F.col("_first")))
+    summary = summary.withColumn("_carried", F.max(latest).over(slices.rowsBetween(Window.unboundedPreceding, -1)))
+    entry = summary.select(*keys, "_slice",
+                           F.when(F.col("_opens"), F.col("_first")).otherwise(F.col("_carried")).alias("_entry"))
+    return (df.join(entry, keys + ["_slice"], "left")
+            .withColumn("session_start", F.timestamp_millis(F.coalesce("_start", "_entry")))
+            .drop("_ms", "_slice", "_inner", "_start", "_entry"))

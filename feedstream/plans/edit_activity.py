@@ -161,6 +161,21 @@ def sessions(edits: DataFrame, gap_minutes: int = 30) -> DataFrame:
             .select("channel", "user", "session_start", "session_end", "edits", "net_bytes", "pages"))
 
 
+def sessions_across_channels(edits: DataFrame, gap_minutes: int = 30) -> DataFrame:
+    """Sessions of each editor over every channel at once, to follow cross-wiki work.
+
+    Same gap rule as ``sessions`` but keyed by user alone; a page is a
+    (channel, title) pair, so equal titles on two wikis count twice.
+    """
+    marked = session_starts(edits, ["user"], gap_ms=gap_minutes * 60 * 1000)
+    return (marked.groupBy("user", "session_start")
+            .agg(F.max("timestamp").alias("session_end"), F.count(F.lit(1)).alias("edits"),
+                 F.countDistinct("channel").alias("channels"),
+                 F.countDistinct("channel", "title").alias("pages"),
+                 F.sum(F.col("byteDiff").cast("long")).alias("net_bytes"))
+            .select("user", "session_start", "session_end", "edits", "channels", "pages", "net_bytes"))
+
+
 def bursts(edits: DataFrame, window_minutes: int = 10, min_edits: int = 5, min_editors: int = 2) -> DataFrame:
     """Fixed windows aligned to the UTC hour in which a page gets many edits from several people."""
     hour = F.date_trunc("hour", "timestamp")
@@ -309,6 +324,10 @@ def editor_sessions(spark: SparkSession, tables: str, gap_minutes: int = 30) ->
     return sessions(channel_edits(spark, tables), gap_minutes)
 
 
+def editor_sessions_cross_channel(spark: SparkSession, tables: str, gap_minutes: int = 30) -> DataFrame:
+    return sessions_across_channels(channel_edits(spark, tables), gap_minutes)
+
+
 def page_edit_bursts(spark: SparkSession, tables: str) -> DataFrame:
     return bursts(channel_edits(spark, tables))
 

@@ -238,6 +238,14 @@ SELECT lc AS channel, "user", min(ts) AS session_start, max(ts) AS session_end,
   sum(byteDiff)::BIGINT AS net_bytes, count(DISTINCT title) AS pages
 FROM s GROUP BY lc, "user", sid""")
 
+EDITOR_SESSIONS_CROSS_CHANNEL_SQL = _with("""
+, o AS (SELECT *, lag(ts) OVER (PARTITION BY "user" ORDER BY ts, seq) AS prev FROM ce),
+s AS (SELECT *, sum(CASE WHEN prev IS NULL OR ts - prev > INTERVAL 30 MINUTE THEN 1 ELSE 0 END)
+  OVER (PARTITION BY "user" ORDER BY ts, seq ROWS UNBOUNDED PRECEDING) AS sid FROM o)
+SELECT "user", min(ts) AS session_start, max(ts) AS session_end, count(*) AS edits,
+  count(DISTINCT lc) AS channels, count(DISTINCT (lc, title)) AS pages, sum(byteDiff)::BIGINT AS net_bytes
+FROM s GROUP BY "user", sid""")
+
 NEW_PAGE_FOLLOWUP_EDITS_SQL = _with("""
 , c AS (SELECT seq, lc, title, ts, "user" FROM ce WHERE isNew)
 SELECT c.seq, c.lc AS channel, c.title, c.ts AS created, c."user" AS creator,
@@ -461,6 +469,7 @@ REFERENCE_SQL = {
     "cross_wiki_editors": CROSS_WIKI_EDITORS_SQL,
     "page_edit_bursts": PAGE_EDIT_BURSTS_SQL,
     "editor_sessions": EDITOR_SESSIONS_SQL,
+    "editor_sessions_cross_channel": EDITOR_SESSIONS_CROSS_CHANNEL_SQL,
     "new_page_followup_edits": NEW_PAGE_FOLLOWUP_EDITS_SQL,
     "edit_rate_anomalies": EDIT_RATE_ANOMALIES_SQL,
     "page_latest_state_upsert": PAGE_LATEST_STATE_UPSERT_SQL,

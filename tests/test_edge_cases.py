@@ -220,3 +220,35 @@ def test_followups_count_late_arrivals_from_earlier_slices(spark):
                                         "user string, isNew boolean")
     row = followups(edits).first()
     assert (row["seq"], row["followups"], row["other_editors"]) == (100, 2, 2)
+
+
+def test_sessions_across_channels(spark):
+    from datetime import datetime, timedelta
+    from feedstream.plans.edit_activity import sessions_across_channels
+    t0 = datetime(2026, 3, 2, 10, 0)
+    # Made-up editors: Ana hops between two wikis inside the gap, then pauses for an hour.
+    rows = [(1, t0, "#en.wikipedia", "A", "Ana", 5),
+            (2, t0 + timedelta(minutes=20), "#de.wikipedia", "A", "Ana", -2),
+            (3, t0 + timedelta(minutes=45), "#en.wikipedia", "B", "Ana", 1),
+            (4, t0 + timedelta(minutes=45), "#en.wikipedia", "B", "Ana", 1),
+            (5, t0 + timedelta(minutes=110), "#de.wikipedia", "C", "Ana", 3),
+            (6, t0, "#en.wikipedia", "A", "Bo", 7)]
+    edits = spark.createDataFrame(rows, "seq long, timestamp timestamp, channel string, title string, "
+                                        "user string, byteDiff int")
+    got = sorted(tuple(r) for r in sessions_across_channels(edits).collect())
+    assert got == [("Ana", t0, t0 + timedelta(minutes=45), 4, 2, 3, 5),
+                   ("Ana", t0 + timedelta(minutes=110), t0 + timedelta(minutes=110), 1, 1, 1, 3),
+                   ("Bo", t0, t0, 1, 1, 1, 7)]
+
+
+def test_cross_channel_sessions_cover_every_edit_once(spark, sf001):
+    from feedstream.plans.edit_activity import editor_sessions_cross_channel
+    from feedstream.plans.inputs import channel_edits
+    got = editor_sessions_cross_channel(spark, sf001)
+    per_user = {r["user"]: r["n"] for r in got.groupBy("user").agg(F.sum("edits").alias("n")).collect()}
+    want = {r["user"]: r["n"] for r in channel_edits(spark, sf001).groupBy("user").agg(F.count("*").alias("n")).collect()}
+    assert per_user == want
+    ordered = got.select("user", "session_start", "session_end").orderBy("user", "session_start").collect()
+    for a, b in zip(ordered, ordered[1:]):
+        if a["user"] == b["user"]:
+            assert (b["session_start"] - a["session_end"]).total_seconds() > 30 * 60

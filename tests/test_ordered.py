@@ -2,6 +2,8 @@
 
 import random
 
+import pytest
+
 from feedstream.operators.ordered import dense_numbering, prior_max
 from feedstream.operators.sessions import session_starts
 
@@ -48,3 +50,20 @@ def test_sessions_match_brute_force(spark):
                 start = ms
             prev = ms
             assert int(got[s].timestamp() * 1000) == start
+
+
+@pytest.mark.parametrize("bucket_minutes", [7, 45, 600])
+def test_sessions_with_ties_and_shuffled_arrival(spark, bucket_minutes):
+    rng = random.Random(bucket_minutes)
+    rows = [(i, rng.choice(["u1", "u2", "u3"]), rng.randrange(0, 48) * 15 * 60_000) for i in range(400)]
+    df = spark.createDataFrame(rows, "seq long, user string, ms long").selectExpr(
+        "seq", "user", "timestamp_millis(ms) AS timestamp")
+    marked = session_starts(df, ["user"], gap_ms=20 * 60_000, bucket_ms=bucket_minutes * 60_000)
+    got = {r["seq"]: int(r["session_start"].timestamp() * 1000) for r in marked.collect()}
+    for user in ["u1", "u2", "u3"]:
+        start, prev = None, None
+        for ms, s in sorted((ms, s) for s, u, ms in rows if u == user):
+            if prev is None or ms - prev > 20 * 60_000:
+                start = ms
+            prev = ms
+            assert got[s] == start

@@ -42,6 +42,7 @@ BATCH_REPORTS = {
     "cross_wiki_editors": edit_activity.cross_wiki_editors,
     "page_edit_bursts": edit_activity.page_edit_bursts,
     "editor_sessions": edit_activity.editor_sessions,
+    "editor_sessions_cross_channel": edit_activity.editor_sessions_cross_channel,
     "new_page_followup_edits": edit_activity.new_page_followup_edits,
     "edit_rate_anomalies": edit_activity.edit_rate_anomalies,
     "late_edit_watermark_drops": feed_health.late_edit_watermark_drops,
@@ -76,6 +77,7 @@ def test_report_matches_reference(spark, sf001, name):
 
 @pytest.mark.parametrize("name", ["edit_parse", "edit_validate", "irc_message_filter", "late_arrivals_report",
                                   "feed_gap_report", "trim_committed", "editor_sessions", "assign_offsets",
+                                  "editor_sessions_cross_channel",
                                   "top_titles_per_channel_day", "new_page_followup_edits",
                                   "late_edit_watermark_drops", "tweet_status_filter", "tweet_projection",
                                   "tweets_after_deletions", "top_retweeted_originals_per_day",
