@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedstream.functions.edits import is_address, namespace_of
+from feedstream.operators.edits import evaluated_once
 from feedstream.operators.ordered import prior_max
 from feedstream.operators.sessions import session_starts
 from feedstream.plans.inputs import channel_edits
@@ -233,6 +234,9 @@ def followups(edits: DataFrame, horizon_minutes: int = 60) -> DataFrame:
     """
     horizon_ms = horizon_minutes * 60 * 1000
     ms = F.unix_millis(F.col("timestamp"))
+    # Every branch below reads the same narrow rows; behind the barrier their
+    # plans are identical, so the decoded edits are shuffled once and reused.
+    edits = evaluated_once(edits.select("seq", "channel", "title", "user", "timestamp", "isNew"))
     creations = (edits.where(F.col("isNew"))
                  .select("seq", "channel", "title", F.col("timestamp").alias("created"),
                          F.col("user").alias("creator"), ms.alias("_c_ms"),
