@@ -15,6 +15,8 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from feedstream.operators.edits import evaluated_once
+
 DEFAULT_ROWS_PER_BUCKET = 1 << 20
 
 # Largest summary (rows) that may be shipped to every task as a broadcast.
@@ -66,7 +68,8 @@ def dense_numbering(df: DataFrame, order_cols: list[str], out_col: str = "event_
     Rows are ranked inside buckets of the first order column in parallel; each
     bucket's base is the running sum of the row counts of earlier buckets.
     """
-    bucketed, total = add_buckets(df, order_cols[0], rows_per_bucket, bounds_from=bounds_from)
+    # Behind the barrier the count branch and the ranked branch share one plan, so the input is computed once.
+    bucketed, total = add_buckets(evaluated_once(df), order_cols[0], rows_per_bucket, bounds_from=bounds_from)
     counts = bucketed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_rows"))
     running = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     bases = counts.select("_bucket", F.coalesce(F.sum("_rows").over(running), F.lit(0)).alias("_base"))
