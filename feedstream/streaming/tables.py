@@ -10,6 +10,9 @@ laid out as ``<table>/batch=<id>/...``. Each micro-batch:
    folders are listed and read,
 3. overwrites its own ``batch=<id>`` folder, so a retried batch replaces
    its earlier attempt instead of adding to it, then records its bounds.
+   Every ``SNAPSHOT_EVERY`` batches the index is also written whole as one
+   snapshot (``_bounds_snapshots``), so a batch reads one snapshot and a
+   bounded number of records, however long the stream has run.
 
 State therefore lives in ordinary tables in the shared checkpoint area, not
 in executor memory, and never grows with the number of keys seen. Because
@@ -62,13 +65,69 @@ def read_table(spark: SparkSession, path: str, schema: StructType | None = None)
 BOUNDS_FOLDER = "_bounds"
 
 
+BOUNDS_SNAPSHOTS = "_bounds_snapshots"
+# Every this many batches the bounds index is rewritten as one snapshot, so a batch reads one
+# snapshot and fewer than this many single-batch records instead of one file per batch ever written.
+SNAPSHOT_EVERY = 64
+
+
+def _read_bounds(spark: SparkSession, folders: list[str], base: str) -> DataFrame:
+    frame = spark.read.option("basePath", base).parquet(*folders)
+    return frame.select("lo", "hi", F.col(BATCH_COLUMN).cast("long").alias(BATCH_COLUMN))
+
+
+def _bounds_before(spark: SparkSession, path: str, batch_id: int, every: int | None = None) -> DataFrame | None:
+    """Key bounds of the batches written before ``batch_id`` (one row per batch), or None if there are none.
+
+    Reads the latest snapshot below ``batch_id`` and the records of the batches
+    after it, found by name. A table without that snapshot (written before
+    snapshots existed, or by batch ids that jumped) falls back to the whole index.
+    """
+    every = every or SNAPSHOT_EVERY
+    root = path.rstrip("/")
+    index = f"{root}/{BOUNDS_FOLDER}"
+    last = ((batch_id - 1) // every) * every if batch_id > 0 else 0
+    snapshot = f"{root}/{BOUNDS_SNAPSHOTS}/upto={last}"
+    if last >= every and not _has_data(spark, snapshot):
+        return _read_bounds(spark, [index], index) if _has_data(spark, index) else None
+    first = last + 1 if last >= every else 0
+    records = [f for f in (f"{index}/{BATCH_COLUMN}={b}" for b in range(first, batch_id)) if _has_data(spark, f)]
+    parts = [_read_bounds(spark, records, index)] if records else []
+    if last >= every:
+        parts.append(spark.read.parquet(snapshot).select("lo", "hi", F.col(BATCH_COLUMN).cast("long")))
+    if not parts:
+        return None
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out
+
+
+def _record_bounds(spark: SparkSession, path: str, batch_id: int, bounds: DataFrame | None,
+                   every: int | None = None) -> None:
+    """Write this batch's bounds record; on every ``every``-th batch also the snapshot up to it."""
+    every = every or SNAPSHOT_EVERY
+    root = path.rstrip("/")
+    if bounds is not None:
+        bounds.write.mode("overwrite").parquet(f"{root}/{BOUNDS_FOLDER}/{BATCH_COLUMN}={batch_id}")
+    if batch_id < every or batch_id % every:
+        return
+    earlier = _bounds_before(spark, path, batch_id, every)
+    mine = None if bounds is None else bounds.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("long"))
+    parts = [p for p in (earlier, mine) if p is not None]
+    if not parts:
+        return
+    snapshot = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+    # One row per batch: a few megabytes after a year of minute batches, so one file suffices.
+    snapshot.coalesce(1).write.mode("overwrite").parquet(f"{root}/{BOUNDS_SNAPSHOTS}/upto={batch_id}")
+
+
 def _overlapping_batches(spark: SparkSession, path: str, batch_id: int, lo, hi) -> list[str]:
     """Folders of earlier batches whose key range overlaps [lo, hi], from the bounds index."""
-    index = f"{path.rstrip('/')}/{BOUNDS_FOLDER}"
-    if not _has_data(spark, index):
+    bounds = _bounds_before(spark, path, batch_id)
+    if bounds is None:
         return []
-    hits = (spark.read.parquet(index)
-            .where((F.col(BATCH_COLUMN) != F.lit(batch_id)) & (F.col("lo") <= F.lit(hi)) & (F.col("hi") >= F.lit(lo)))
+    hits = (bounds.where((F.col(BATCH_COLUMN) != F.lit(batch_id)) & (F.col("lo") <= F.lit(hi)) & (F.col("hi") >= F.lit(lo)))
             .select(BATCH_COLUMN).distinct().collect())
     folders = [f"{path.rstrip('/')}/{BATCH_COLUMN}={r[BATCH_COLUMN]}" for r in hits]
     return [f for f in folders if _has_data(spark, f)]
@@ -104,10 +163,11 @@ def append_new_keys(batch: DataFrame, batch_id: int, path: str, key: str = "seq"
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(target)
+    record = None
     if lo is not None:
         record = spark.createDataFrame([(lo, hi)], f"lo {rows.schema[key].dataType.simpleString()}, "
                                                    f"hi {rows.schema[key].dataType.simpleString()}")
-        record.write.mode("overwrite").parquet(f"{path.rstrip('/')}/{BOUNDS_FOLDER}/{BATCH_COLUMN}={batch_id}")
+    _record_bounds(spark, path, batch_id, record)
     written = spark.read.schema(rows.schema).option("basePath", target).parquet(target) \
         if _has_data(spark, target) else rows.limit(0)
     return written.select(*rows.columns)

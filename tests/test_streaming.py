@@ -1,6 +1,7 @@
 """Streaming jobs: restart without loss or duplicates, retries, numbering, the feedlog format."""
 
 import os
+import random
 import uuid
 
 from pyspark.sql import Window
@@ -192,3 +193,25 @@ def test_upserts_with_snapshots_match_reference(spark, odd):
         got = spark_rows(result)
         want = duck_rows(duck(odd), sql, result.columns)
         assert got == want, first_difference(got, want)
+
+
+def test_bounds_snapshots_keep_keyed_appends_exact(spark, monkeypatch):
+    from feedstream.streaming import tables
+    monkeypatch.setattr(tables, "SNAPSHOT_EVERY", 3)
+    out = _scratch(spark, "snap")
+    rng = random.Random(5)
+    seen = set()
+    for batch_id in range(11):
+        keys = [rng.randrange(0, 60) for _ in range(12)]
+        if batch_id == 4:
+            keys = []
+        batch = spark.createDataFrame([(k, f"v{k}") for k in keys], "seq long, v string")
+        written = sorted(r["seq"] for r in append_new_keys(batch, batch_id, out).collect())
+        assert written == sorted(set(keys) - seen)
+        seen |= set(keys)
+        if batch_id == 7:
+            append_new_keys(batch, batch_id, out)  # a retried batch rewrites its output and its bounds
+    assert sorted(r["seq"] for r in read_table(spark, out).collect()) == sorted(seen)
+    snapshots = os.path.join(out, tables.BOUNDS_SNAPSHOTS)
+    assert sorted(os.listdir(snapshots)) == ["upto=3", "upto=6", "upto=9"]
+    assert spark.read.parquet(os.path.join(snapshots, "upto=9")).select("batch").distinct().count() == 9
