@@ -62,7 +62,7 @@ def balanced_rate(source_size: Column, target: Column, most_copies: float) -> Co
     The dual's gradient, size * exp(m) - target, is convex and rising, so steps
     from the largest allowed rate come down to the root without overshooting.
     """
-    step = lambda m, _: m - 1 + target / (source_size * F.exp(m))
+    step = lambda m, _: m - 1 + target / (source_size * F.exp(m))
     root = F.aggregate(F.sequence(F.lit(1), F.lit(NEWTON_STEPS)), F.lit(math.log(most_copies)), step)
     return F.when(source_size > 0, F.exp(root)).otherwise(F.lit(0.0))
 
@@ -111,7 +111,7 @@ def mix_to_targets(docs: DataFrame, targets: DataFrame, source_col: str = "sourc
     start = F.when(groups > 1, F.pmod(F.xxhash64("group"), F.lit(1000)) / 1000).otherwise(F.lit(0.0))
     per_member = F.col("copies") / F.col("members")
     # The small term keeps exact multiples from falling below a whole number.
-    reach = lambda n: F.floor(per_member * n + start + 1e-9)
+    reach = lambda n: F.floor(per_member * n + start + 1e-9)
     dealt = joined.withColumn("rank", rank).withColumn("copies", reach(F.col("rank")) - reach(F.col("rank") - 1))
     return unpacked(dealt, "size", "source_size", "target", "copies")
 

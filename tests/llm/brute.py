@@ -39,3 +39,21 @@ def contamination(docs: list[tuple], items: list[tuple], length: int = 10) -> di
                     found |= ids
         result[doc_id] = (len(words), len(hit), len(found), digest(",".join(sorted(found))), bool(hit))
     return result
+
+
+def personal_data(text: str | None) -> list[tuple]:
+    text, spans = text or "", []
+
+    def luhn(digits: str) -> bool:
+        doubled = [int(d) * 2 if i % 2 else int(d) for i, d in enumerate(reversed(digits))]
+        return sum(d - 9 if d > 9 else d for d in doubled) % 10 == 0
+
+    formats = [
+        ("email", r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda m: True),
+        ("ip", r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda m: all(int(p) <= 255 for p in m.split("."))),
+        ("card", r"[0-9]([\x20-]?[0-9])+", lambda m: 16 <= len(d := re.sub(r"[ -]", "", m)) <= 19 and luhn(d)),
+        ("phone", r"\+[0-9][\x20().0-9-]+[0-9]", lambda m: 8 <= len(re.sub("[^0-9]", "", m)) <= 15),
+    ]
+    for kind, pattern, holds in formats:
+        spans += [(kind, m.start(), m.end()) for m in re.finditer(pattern, text) if holds(m[0])]
+    return spans
