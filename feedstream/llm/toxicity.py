@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedstream.llm.rows import ROW, field, packed, unpacked
+from feedstream.llm.rows import ROW, field, packed, store, unpacked
 
 # Terms that can stand for each other in a sentence.
 IDENTITY_TERMS = (
@@ -93,8 +93,10 @@ def train(labelled: DataFrame, training_rows: int = TRAINING_ROWS,
     """
     share = min(1.0, training_rows / max(labelled.count(), 1))
     extract = F.pandas_udf(lambda texts: texts.map(lambda t: sorted(features(t))), "array<string>")
-    sample = (labelled.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share * 1_000_000)
-              .select(F.col("label").cast("double").alias("label"), extract(F.coalesce("text", F.lit(""))).alias("found")))
+    sample = labelled.sparkSession.read.parquet(store(labelled.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share * 1_000_000)
+                                                      .select(F.col("label").cast("double").alias("label"),
+                                                              extract(F.coalesce("text", F.lit(""))).alias("found")),
+                                                      "toxicity-sample"))
     size, positive = sample.agg(F.count("*"), F.sum("label")).first()
     if not size or positive in (0, size):
         return {}, 30.0 if positive else -30.0
@@ -144,11 +146,19 @@ def held_out(doc_id: str = "doc_id"):
     return F.coalesce(F.crc32(F.col(doc_id).cast("string").cast("binary")) % 3 == 1, F.lit(False))
 
 
-def corpus_model(spark: SparkSession, docs: DataFrame, tables: str) -> tuple[dict[str, float], float]:
-    """The classifier learned from the labels of the corpus outside the held-out third."""
+def corpus_model(spark: SparkSession, docs: DataFrame, tables: str,
+                 training_rows: int = TRAINING_ROWS) -> tuple[dict[str, float], float]:
+    """The classifier learned from the labels of the corpus outside the held-out third.
+
+    About ``training_rows`` labels, chosen by a hash of the id, are sent to every
+    task, so that no text is shuffled to meet its label.
+    """
     labels = (spark.read.parquet(f"{tables}/labels.parquet").where("toxic is not null and doc_id is not null")
               .where(~held_out()).groupBy("doc_id").agg(F.max("toxic").alias("label")))
-    return train(docs.select("doc_id", "text").join(labels, "doc_id").select("text", "label"))
+    share = min(1.0, training_rows / max(labels.count(), 1))
+    chosen = labels.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < share * 1_000_000)
+    return train(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "label"),
+                 2 * training_rows)
 
 
 def toxicity_report(spark: SparkSession, tables: str) -> DataFrame:
