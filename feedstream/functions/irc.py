@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 PRIVMSG_PATTERN = r"^(?::([^ ]*) )?(?i:PRIVMSG) ([^ ]+) :((?s:.*))"
 
 # General line: optional ':' PREFIX, a command word of letters or three digits,
-# middle parameters, and an optional trailing parameter after ' :'.
+# middle parameters, and an optional trailing parameter after ' :'. The possessive
+# repeat keeps lines with very many parameters from overflowing the stack.
 CONTROL_PATTERN = (
-    r"^(?::([^ ]*) +)?([A-Za-z]+|[0-9]{3})(?= |$)((?: +[^ :][^ ]*)*)(?: +(:(?s:.*)))? *$"
+    r"^(?::([^ ]*) +)?([A-Za-z]+|[0-9]{3})(?= |$)((?: +[^ :][^ ]*+)*+)(?: +(:(?s:.*)))? *$"
 )
 
 # mIRC colour (U+0003 with up to two digits, optionally ',' and up to two more)

@@ -12,52 +12,34 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedstream.operators.components import connected_components
 from feedstream.plans.inputs import channel_edits, folded_statuses
 from feedstream.plans.tweet_activity import mention_graph
 from feedstream.session import work_root
 
 
-def editor_components(edits: DataFrame, max_iterations: int = 200) -> DataFrame:
+def editor_components(edits: DataFrame) -> DataFrame:
     """Connected components of editors linked by a shared page (same channel and title).
 
-    The graph is kept bipartite (editor - page) rather than expanded into
-    editor pairs, so a page with many editors adds one edge per editor, not
-    one per pair. Labels start as the editor's own name; each round spreads
-    the smallest label editor -> page -> editor and then lets every editor
-    jump to its label's label (labels are editor names, so this is one join),
-    which halves long chains each round instead of walking them hop by hop.
-    The loop stops when a round changes no label.
+    Editors and pages are the nodes, so a page with many editors adds one edge per
+    editor, not one per pair. Editors sort before pages, so the smallest node of a
+    component is its smallest editor.
     """
-    spark = edits.sparkSession
-    work_root(spark)
-    links = edits.select("user", "channel", "title").distinct().checkpoint()
-    labels = links.select("user").distinct().withColumn("label", F.col("user")).checkpoint()
-    for _ in range(max_iterations):
-        page_labels = (links.join(labels, "user")
-                       .groupBy("channel", "title").agg(F.min("label").alias("page_label")))
-        offered = (links.join(page_labels, ["channel", "title"])
-                   .groupBy("user").agg(F.min("page_label").alias("offered")))
-        spread = (labels.join(offered, "user", "left")
-                  .select("user", "label", F.least("label", F.coalesce("offered", "label")).alias("spread")))
-        jumps = spread.select(F.col("user").alias("via"), F.col("spread").alias("jump"))
-        updated = (spread.join(jumps, spread["spread"] == jumps["via"], "left")
-                   .select("user", F.least("spread", F.coalesce("jump", "spread")).alias("next"), "label")
-                   .select("user", F.col("next").alias("label"), (F.col("next") < F.col("label")).alias("_changed"))
-                   .checkpoint())
-        changed = updated.where("_changed").count()
-        labels = updated.drop("_changed")
-        if changed == 0:
-            break
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
-    return (labels.join(sizes, "label")
-            .select("user", F.col("label").alias("component"), "component_size"))
+    links = edits.select(F.struct(F.lit(0).alias("page"), F.col("user").alias("name"), F.lit("").alias("title")).alias("a"),
+                         F.struct(F.lit(1).alias("page"), F.col("channel").alias("name"), F.col("title")).alias("b"))
+    members = (connected_components(links.distinct()).where("node.page = 0")
+               .select(F.col("node.name").alias("user"), F.col("component.name").alias("component")))
+    sizes = members.groupBy("component").agg(F.count(F.lit(1)).alias("component_size"))
+    return members.join(sizes, "component").select("user", "component", "component_size")
 
 
-def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10,
-             max_iterations: int = 200) -> DataFrame:
+def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-6,
+             max_iterations: int = 1000) -> DataFrame:
     """PageRank over unweighted directed edges (source, target); ranks sum to 1.
 
-    Mass of nodes without out-edges is spread evenly over all nodes.
+    Mass of nodes without out-edges is spread evenly over all nodes. Rounds stop when
+    no rank changes by more than ``tolerance`` of itself, which suits graphs of any
+    size; ranks that have not settled after ``max_iterations`` raise an error.
     """
     spark = edges.sparkSession
     work_root(spark)
@@ -87,10 +69,12 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10,
                            F.abs(F.col("rank") - (F.lit(base) + F.lit(damping) *
                                                   F.coalesce("incoming", F.lit(0.0)))).alias("_delta"))
                    .checkpoint())
-        delta = updated.agg(F.max("_delta")).first()[0] or 0.0
+        delta = updated.agg(F.max(F.col("_delta") / F.col("rank"))).first()[0] or 0.0
         ranks = updated.drop("_delta")
         if delta < tolerance:
             break
+    else:
+        raise RuntimeError(f"ranks still change by {delta:.2g} after {max_iterations} rounds")
     return (ranks.join(nodes.select("account", "in_degree"), "account")
             .select("account", "rank", "out_degree", "in_degree"))
 

@@ -45,7 +45,7 @@ def _refresh_view(spark: SparkSession, name: str, path: str, like: DataFrame) ->
         .select(*like.columns).createOrReplaceTempView(name)
 
 
-def to_console(df: DataFrame, rows: int = 1 << 20, available_now: bool = False,
+def to_console(df: DataFrame, rows: int = 2**31 - 2, available_now: bool = False,
                checkpoint: str | None = None) -> StreamingQuery:
     writer = (df.writeStream.format("console").option("truncate", "false").option("numRows", str(rows))
               .option("checkpointLocation", checkpoint or fresh_dir(df.sparkSession, "console-checkpoint")))
