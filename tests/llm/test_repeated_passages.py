@@ -1,6 +1,7 @@
 """Repeated passages against a plain search for every stretch."""
 
 import hashlib
+import random
 from collections import Counter
 
 from feedstream.llm.repeated_passages import LENGTH, repeated_passage_report, without_repeats
@@ -40,3 +41,15 @@ def test_table_matches_plain_search(spark, sf001):
     rows = [tuple(r) for r in spark.read.parquet(f"{sf001}/documents.parquet").select("doc_id", "text").collect()]
     got = {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, r.kept_sha256) for r in repeated_passage_report(spark, sf001).collect()}
     assert got == plain(rows)
+
+
+def test_passages_between_differing_neighbours(spark):
+    rng = random.Random(4)
+    passages = ["".join(rng.choices("abcdefgh ", k=rng.randint(380, 900))) for _ in range(6)] + ["0123456789abc" * 40, "zß" * 250]
+    rows = []
+    for doc_id in range(120):
+        parts = [rng.choice(passages)[rng.randint(0, 60):] + "".join(rng.choices("xyz", k=rng.randint(0, 90))) for _ in range(rng.randint(0, 4))]
+        rows.append((doc_id, "".join(parts)))
+    got = {r.doc_id: (r.n_bytes, r.n_removed, len(r.removed), hashlib.sha256(r.kept_bytes).hexdigest())
+           for r in without_repeats(spark.createDataFrame(rows, "doc_id int, text string")).collect()}
+    assert got == plain(rows)
