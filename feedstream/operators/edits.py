@@ -79,15 +79,20 @@ def parse_edits(messages: DataFrame) -> DataFrame:
     return out.drop("_groups")
 
 
-def evaluated_once(df: DataFrame) -> DataFrame:
+LANDED_COLUMNS = ("seq", "received_ms")
+
+
+def evaluated_once(df: DataFrame, passing: tuple[str, ...] = ()) -> DataFrame:
     """Emit every row through a one-row generator so its columns are computed exactly once.
 
     Filters on the result (``reason IS NULL``, ``kind = 'status'``) would
     otherwise be pushed below the projection with each regular expression
     inlined into the predicate, evaluating the decode twice or more per row.
     Catalyst never pushes a predicate on generator output below the generator.
+    Columns named in ``passing`` go around it, so that filters on them reach the scan.
     """
-    return df.select(F.inline(F.array(F.struct(*[F.col(c) for c in df.columns]))))
+    around = [c for c in df.columns if c in passing]
+    return df.select(*around, F.inline(F.array(F.struct(*[F.col(c) for c in df.columns if c not in around]))))
 
 
 def decode_messages(messages: DataFrame) -> DataFrame:
@@ -98,7 +103,7 @@ def decode_messages(messages: DataFrame) -> DataFrame:
               .when(~F.col("matched"), F.lit("no_match"))
               .when(diff.isNull(), F.lit("bad_byte_diff")))
     decoded = with_arrival_time(parsed.withColumn("byteDiff", diff)).withColumn("reason", reason)
-    return evaluated_once(decoded)
+    return evaluated_once(decoded, LANDED_COLUMNS)
 
 
 def with_flags(edits: DataFrame) -> DataFrame:
@@ -149,7 +154,7 @@ def control_events(log: DataFrame) -> DataFrame:
     fields = I.control_fields(F.col("line"))
     framed = evaluated_once(log.select("seq", "received_ms", fields["matched"].alias("matched"),
                                        fields["command"].alias("command"), fields["nick"].alias("nick"),
-                                       fields["target"].alias("target"), fields["detail"].alias("detail")))
+                                       fields["target"].alias("target"), fields["detail"].alias("detail")), LANDED_COLUMNS)
     return (framed.where(F.col("matched") & (F.upper("command") != "PRIVMSG"))
             .select("seq", "received_ms", I.control_kind(F.col("command")).alias("kind"),
                     "nick", "target", "detail"))

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import math
 
+from pyspark.ml.feature import QuantileDiscretizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -37,23 +38,23 @@ def add_buckets(df: DataFrame, order_col: str, rows_per_bucket: int = DEFAULT_RO
                 bucket_col: str = "_bucket", bounds_from: DataFrame | None = None) -> tuple[DataFrame, int]:
     """Cut ``order_col`` (a long) into contiguous ranges of about ``rows_per_bucket`` rows.
 
-    Returns the frame with a bucket number and the number of buckets, which is
+    Bounds are approximate quantiles, so a few extreme values do not crowd all other
+    rows into one bucket. Returns the frame with a bucket number and the number of buckets, which is
     also the proven bound on any per-bucket summary. ``bounds_from`` may name a
     cheaper frame whose ``order_col`` covers the same range and has at least as
     many rows (the raw log behind decoded rows), so the bounds cost one column scan.
     """
     source = df if bounds_from is None else bounds_from
-    stats = source.agg(F.min(order_col).alias("lo"), F.max(order_col).alias("hi"),
-                       F.count(F.lit(1)).alias("n")).first()
-    if stats is None or stats["n"] == 0 or stats["lo"] is None:
+    stats = source.agg(F.count(order_col).alias("n"), F.min(order_col).cast("double").alias("lo")).first()
+    buckets = math.ceil(stats["n"] / max(1, rows_per_bucket))
+    if buckets < 2:
         return df.withColumn(bucket_col, F.lit(0).cast("long")), 1
-    lo, hi, n = int(stats["lo"]), int(stats["hi"]), int(stats["n"])
-    buckets = max(1, math.ceil(n / max(1, rows_per_bucket)))
-    width = max(1, math.ceil((hi - lo + 1) / buckets))
-    total = (hi - lo) // width + 1
-    position = F.greatest(F.least(F.col(order_col), F.lit(hi)), F.lit(lo))
-    bucketed = df.withColumn(bucket_col, F.floor((position - F.lit(lo)) / F.lit(width)).cast("long"))
-    return bucketed, int(total)
+    # Rounding to a double keeps the order, and equal doubles share a bucket.
+    position = F.coalesce(F.col(order_col).cast("double"), F.lit(stats["lo"])).alias("_position")
+    cut = QuantileDiscretizer(numBuckets=buckets, relativeError=1 / (4 * buckets), inputCol="_position",
+                              outputCol=bucket_col).fit(source.select(position))
+    bucketed = cut.transform(df.select("*", position)).drop("_position")
+    return bucketed.withColumn(bucket_col, F.col(bucket_col).cast("long")), len(cut.getSplits()) - 1
 
 
 def _keys(keys) -> list[str]:

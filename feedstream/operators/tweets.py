@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedstream.functions import tweets as T
-from feedstream.operators.edits import evaluated_once
+from feedstream.operators.edits import LANDED_COLUMNS, evaluated_once
 from feedstream.schemas import TWEET_COLUMNS
 
 
@@ -20,7 +20,7 @@ def classify_lines(log: DataFrame) -> DataFrame:
     doc = T.parse(F.col("line"))
     classified = (log.select("seq", "received_ms", doc.alias("doc"))
                   .withColumn("kind", T.line_kind(F.col("doc"))))
-    return evaluated_once(classified)
+    return evaluated_once(classified, LANDED_COLUMNS)
 
 
 def statuses(log: DataFrame, detail: bool = False) -> DataFrame:

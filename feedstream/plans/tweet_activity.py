@@ -141,7 +141,7 @@ def top_retweeted(tweets: DataFrame, k: int = TOP_K) -> DataFrame:
                 .withColumn("day", F.to_date("createdDate")))
     counts = (retweets.groupBy("day", "original_id")
               .agg(F.count(F.lit(1)).alias("retweets"), F.countDistinct("user").alias("retweeters"),
-                   F.lower(F.first("original_user", ignorenulls=True)).alias("original_user")))
+                   F.lower(F.min_by("original_user", F.when(F.col("original_user").isNotNull(), F.col("seq")))).alias("original_user")))
     return (_top(counts, ["day"], [F.desc("retweets"), F.asc_nulls_last("original_id")], k)
             .select("day", "rank", "original_id", "original_user", "retweets", "retweeters"))
 

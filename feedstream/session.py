@@ -8,6 +8,7 @@ or a unit test) do we create a private folder and set it on the session.
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 import uuid
 
@@ -47,6 +48,8 @@ def work_root(spark: SparkSession) -> str:
     if configured:
         spark.sparkContext.setCheckpointDir(configured)
         return spark.sparkContext.getCheckpointDir() or configured
+    if not re.match(r"local(\[|$)", spark.sparkContext.master):
+        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     local = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     spark.conf.set("spark.checkpoint.dir", local)
     spark.sparkContext.setCheckpointDir(local)

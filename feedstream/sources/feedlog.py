@@ -6,7 +6,7 @@
 Offsets are ``seq`` values. Each micro-batch delivers the rows with
 ``start < seq <= end``; consecutive micro-batches tile the log. The latest
 offset comes from the Parquet footers of the landed segments (row-group
-statistics), never from a counter in memory, so a restarted query continues
+statistics, or the seq column where a writer left them out), never from a counter in memory, so a restarted query continues
 after the last end committed in its checkpoint. Partitions are seq sub-ranges,
 at least ``numPartitions`` and more when the footers' row counts say a range
 would exceed ``rowsPerPartition``; executors read only the row groups that
@@ -17,11 +17,13 @@ inside it. Lines are not decoded here.
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql.datasource import DataSource, DataSourceReader, DataSourceStreamReader, InputPartition
 
 ENVELOPE_DDL = "seq bigint, received_ms bigint, line string"
 DEFAULT_PARTITIONS = 8
+FOOTER_READERS = 32
 # Rows one partition should hold at most (estimated from footers); more rows mean more partitions.
 DEFAULT_ROWS_PER_PARTITION = 1 << 20
 
@@ -52,19 +54,23 @@ def _segments(path: str) -> list[str]:
 
 
 def _seq_bounds(path: str, file: str) -> tuple[int, int, int] | None:
+    """Smallest and largest seq of a segment and its rows; None for a segment without any seq."""
+    import pyarrow.compute as pc
     import pyarrow.parquet as pq
     fs, _ = _filesystem(path)
+    ends = []
     with fs.open_input_file(file) as handle:
-        meta = pq.ParquetFile(handle).metadata
-    col = meta.schema.to_arrow_schema().get_field_index("seq")
-    lo, hi = None, None
-    for g in range(meta.num_row_groups):
-        stats = meta.row_group(g).column(col).statistics
-        if stats is None or not stats.has_min_max:
-            return (-(1 << 63), (1 << 63) - 1, meta.num_rows)
-        lo = stats.min if lo is None else min(lo, stats.min)
-        hi = stats.max if hi is None else max(hi, stats.max)
-    return None if lo is None else (int(lo), int(hi), meta.num_rows)
+        segment = pq.ParquetFile(handle)
+        meta = segment.metadata
+        col = meta.schema.to_arrow_schema().get_field_index("seq")
+        for g in range(meta.num_row_groups):
+            stats = meta.row_group(g).column(col).statistics
+            if stats is not None and stats.has_min_max:
+                ends += [stats.min, stats.max]
+            else:
+                ends += pc.min_max(segment.read_row_group(g, columns=["seq"]).column("seq")).as_py().values()
+    ends = [int(end) for end in ends if end is not None]
+    return (min(ends), max(ends), meta.num_rows) if ends else None
 
 
 class SeqRange(InputPartition):
@@ -142,11 +148,11 @@ class FeedLogStreamReader(DataSourceStreamReader):
         self._bounds: dict[str, tuple[int, int, int]] = {}
 
     def _refresh(self) -> dict[str, tuple[int, int, int]]:
-        for f in _segments(self.path):
-            if f not in self._bounds:
-                b = _seq_bounds(self.path, f)
-                if b is not None:
-                    self._bounds[f] = b
+        new = [f for f in _segments(self.path) if f not in self._bounds]
+        if new:
+            with ThreadPoolExecutor(FOOTER_READERS) as pool:
+                found = pool.map(lambda f: _seq_bounds(self.path, f), new)
+                self._bounds |= {f: bounds for f, bounds in zip(new, found) if bounds is not None}
         return self._bounds
 
     def initialOffset(self) -> dict:

@@ -16,7 +16,7 @@ from __future__ import annotations
 import os
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import BooleanType, IntegerType, LongType, StructField, StructType
@@ -72,13 +72,6 @@ def run_to_end(query: StreamingQuery, timeout_s: float | None = None) -> Streami
     return query
 
 
-def rows_per_batch(query: StreamingQuery) -> list[dict]:
-    """Input rows and bounds of each recent micro-batch, from the query's progress reports."""
-    return [{"batch": p["batchId"], "input_rows": p["numInputRows"],
-             "sources": [s.get("endOffset") for s in p["sources"]]}
-            for p in query.recentProgress if p["numInputRows"] > 0]
-
-
 # Edits -----------------------------------------------------------------------------------------
 
 def ingest_edits(spark: SparkSession, log_path: str, out: str, checkpoint: str,
@@ -99,10 +92,9 @@ def ingest_edits(spark: SparkSession, log_path: str, out: str, checkpoint: str,
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         good = valid_edits_from_decoded(batch, extended).withColumn("channel_key", F.lower("channel"))
-        written = append_new_keys(good, batch_id, out, "seq", ["channel_key"])
-        observation = Observation(f"edits_{batch_id}")
-        report.rows[batch_id] = written.observe(observation, F.count(F.lit(1)).alias("rows")).count()
-        report.metrics[batch_id] = observation.get
+        counts = report.metrics[batch_id] = {}
+        append_new_keys(good, batch_id, out, "seq", ["channel_key"], observed=counts)
+        report.rows[batch_id] = counts["rows"]
         if quarantine:
             bad = batch.where(F.col("reason").isNotNull()).select("seq", "channel", "reason", "message")
             append_new_keys(bad, batch_id, quarantine, "seq")
@@ -141,13 +133,14 @@ def _ingest_schema(extended: bool) -> StructType:
 
 
 def edit_stream_table(spark: SparkSession, log_path: str, name: str, out: str, checkpoint: str,
-                      channel: str | None = DEFAULT_CHANNEL, available_now: bool = True) -> StreamingQuery:
+                      channel: str | None = DEFAULT_CHANNEL, max_files: int | None = None,
+                      max_bytes: str | None = None, available_now: bool = True) -> StreamingQuery:
     """Stream one channel's edits into a table that SQL can read by ``name`` while the stream runs.
 
     The view exposes the seven public edit columns; its schema is available
     before the first micro-batch arrives.
     """
-    stream = read_log(spark, log_path, streaming=True)
+    stream = read_log(spark, log_path, streaming=True, max_files=max_files, max_bytes=max_bytes)
     decoded = decoded_edits(stream, channel)
     view_schema = EDIT_SCHEMA
 
@@ -178,24 +171,25 @@ def stop_all(spark: SparkSession) -> None:
 
 
 def numbered_edits(spark: SparkSession, log_path: str, out: str, checkpoint: str,
-                   channel: str | None = DEFAULT_CHANNEL, available_now: bool = True,
-                   name: str | None = None) -> StreamingQuery:
+                   channel: str | None = DEFAULT_CHANNEL, max_files: int | None = None,
+                   max_bytes: str | None = None, available_now: bool = True, name: str | None = None) -> StreamingQuery:
     """Number one channel's accepted edits 0, 1, 2, ... across micro-batches and restarts.
 
     Each batch stores its base offset and row count in ``<out>/_bases``; a retry
     reads the same base and rewrites the same numbers. Numbers follow seq order
     within a batch and the landing order across batches (segments land in seq order).
     """
-    stream = read_log(spark, log_path, streaming=True)
+    stream = read_log(spark, log_path, streaming=True, max_files=max_files, max_bytes=max_bytes)
     decoded = decoded_edits(stream, channel)
     return _numbered(spark, decoded, lambda b: valid_edits_from_decoded(b), out, checkpoint,
                      available_now, name)
 
 
 def numbered_tweets(spark: SparkSession, log_path: str, out: str, checkpoint: str,
+                    max_files: int | None = None, max_bytes: str | None = None,
                     available_now: bool = True, name: str | None = None) -> StreamingQuery:
     """Number every delivered status 0, 1, 2, ...; a redelivered status takes a new number."""
-    stream = statuses(read_log(spark, log_path, streaming=True))
+    stream = statuses(read_log(spark, log_path, streaming=True, max_files=max_files, max_bytes=max_bytes))
     return _numbered(spark, stream, lambda b: b.select("seq", *TWEET_COLUMNS), out, checkpoint,
                      available_now, name)
 
@@ -234,27 +228,32 @@ def read_numbered(spark: SparkSession, out: str) -> DataFrame | None:
 
 # Tweets ----------------------------------------------------------------------------------------
 
+NOTICES = ["delete", "limit", "scrub_geo", "warning"]
+
+
 def ingest_tweets(spark: SparkSession, log_path: str, out: str, checkpoint: str,
                   quarantine: str | None = None, report: BatchReport | None = None,
+                  max_files: int | None = None, max_bytes: str | None = None,
                   available_now: bool = True, name: str | None = None) -> StreamingQuery:
     """Decode statuses into a durable table keyed by seq; malformed lines go to ``quarantine``.
 
-    Notices are counted by kind as observed metrics of each micro-batch.
+    Notices are counted by kind as metrics of each micro-batch, every seq once;
+    those counted are kept in ``notices`` below the checkpoint.
     """
-    stream = read_log(spark, log_path, streaming=True)
+    stream = read_log(spark, log_path, streaming=True, max_files=max_files, max_bytes=max_bytes)
     report = report if report is not None else BatchReport()
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         rows = statuses(batch).select("seq", "status_id", *TWEET_COLUMNS)
-        written = append_new_keys(rows, batch_id, out, "seq")
+        delivered: dict = {}
+        append_new_keys(rows, batch_id, out, "seq", observed=delivered)
+        report.rows[batch_id] = delivered["rows"]
         kinds = classify_lines(batch)
-        observation = Observation(f"notices_{batch_id}")
-        counts = [F.count(F.when(F.col("kind") == k, 1)).alias(k)
-                  for k in ["delete", "limit", "scrub_geo", "warning"]]
-        kinds.observe(observation, *counts).count()
-        report.metrics[batch_id] = observation.get
-        report.rows[batch_id] = written.count()
+        counts = report.metrics[batch_id] = {}
+        append_new_keys(kinds.where(F.col("kind").isin(NOTICES)).select("seq", "kind"), batch_id,
+                        f"{checkpoint}/notices", "seq", observed=counts,
+                        metrics={k: F.count(F.when(F.col("kind") == k, 1)) for k in NOTICES})
         if quarantine:
             bad = kinds.where(F.col("kind") == "malformed").select("seq").join(batch.select("seq", "line"), "seq")
             append_new_keys(bad, batch_id, quarantine, "seq")
@@ -265,30 +264,35 @@ def ingest_tweets(spark: SparkSession, log_path: str, out: str, checkpoint: str,
 
 def console_tweets(spark: SparkSession, log_path: str, printed: str, checkpoint: str,
                    run_seconds: float | None = None, report: BatchReport | None = None,
-                   lang: str | None = None) -> StreamingQuery:
+                   lang: str | None = None, max_files: int | None = None,
+                   max_bytes: str | None = None, available_now: bool = True) -> StreamingQuery:
     """Print each micro-batch of decoded tweets in full, without truncating values.
 
+    The rows reach the driver one partition at a time. The query is stopped after
+    ``run_seconds``, or earlier when ``available_now`` and all landed input is printed.
+
     Copies of a seq landing in different batches are printed once; the printed
     rows are kept in ``printed`` so a restart does not print them again.
     """
-    stream = read_log(spark, log_path, streaming=True)
+    stream = read_log(spark, log_path, streaming=True, max_files=max_files, max_bytes=max_bytes)
     report = report if report is not None else BatchReport()
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
+        counts: dict = {}
         tweets = statuses(batch).select("seq", *TWEET_COLUMNS)
         if lang is not None:
             tweets = tweets.where(F.col("lang") == F.lit(lang))
-        written = append_new_keys(tweets, batch_id, printed, "seq").persist()
-        n = written.count()
-        report.rows[batch_id] = n
+        written = append_new_keys(tweets, batch_id, printed, "seq", observed=counts)
+        report.rows[batch_id] = counts["rows"]
         print(f"-------------------------------------------\nBatch: {batch_id}\n"
               f"-------------------------------------------")
-        written.orderBy("seq").select(*TWEET_COLUMNS).show(n=max(n, 1), truncate=False)
-        written.unpersist()
+        print(" | ".join(TWEET_COLUMNS))
+        for row in written.orderBy("seq").select(*TWEET_COLUMNS).toLocalIterator():
+            print(" | ".join(map(str, row)))
         batch.unpersist()
 
-    query = _start(stream, handle, checkpoint, "tweet_console", run_seconds is None, None)
+    query = _start(stream, handle, checkpoint, "tweet_console", available_now, None)
     if run_seconds is not None:
         query.awaitTermination(run_seconds)
         query.stop()
@@ -298,8 +302,8 @@ def console_tweets(spark: SparkSession, log_path: str, printed: str, checkpoint:
 # Keyed upserts ---------------------------------------------------------------------------------
 
 def upsert_edits(spark: SparkSession, log_path: str, out: str, checkpoint: str, delta, merge,
-                 compact_every: int = 8, max_files: int | None = None, available_now: bool = True,
-                 name: str | None = None) -> StreamingQuery:
+                 compact_every: int = 8, max_files: int | None = None, max_bytes: str | None = None,
+                 available_now: bool = True, name: str | None = None) -> StreamingQuery:
     """Merge each micro-batch of new edits into a keyed table.
 
     New edits (seq not seen before) are appended to ``<out>/edits``; their
@@ -309,7 +313,7 @@ def upsert_edits(spark: SparkSession, log_path: str, out: str, checkpoint: str,
     so a read folds one snapshot plus a few deltas. Retries overwrite the same
     folders, so each seq is applied once; nothing earlier is deleted.
     """
-    stream = read_log(spark, log_path, streaming=True, max_files=max_files)
+    stream = read_log(spark, log_path, streaming=True, max_files=max_files, max_bytes=max_bytes)
     decoded = decoded_edits(stream)
     edits_path = os.path.join(out, "edits")
     deltas_path = os.path.join(out, "deltas")
@@ -360,6 +364,7 @@ def read_upserted(spark: SparkSession, out: str, merge, finish=None) -> DataFram
 
 def windowed_edit_counts(spark: SparkSession, log_path: str, out: str, checkpoint: str,
                          window: str = "1 minute", delay: str = "10 minutes",
+                         max_files: int | None = None, max_bytes: str | None = None,
                          available_now: bool = True) -> StreamingQuery:
     """Per-channel edit counts in event-time windows, each emitted once when its window closes.
 
@@ -367,7 +372,7 @@ def windowed_edit_counts(spark: SparkSession, log_path: str, out: str, checkpoin
     than it are dropped as too late, and copies of a seq within it count once.
     State is bounded by the watermark, not by the length of the feed.
     """
-    stream = read_log(spark, log_path, streaming=True)
+    stream = read_log(spark, log_path, streaming=True, max_files=max_files, max_bytes=max_bytes)
     edits = (valid_edits(stream).withWatermark("timestamp", delay)
              .dropDuplicatesWithinWatermark(["seq"]))
     counts = (edits.groupBy(F.window("timestamp", window).alias("w"), F.lower("channel").alias("channel"))

@@ -5,15 +5,17 @@ stream runs. The ``memory`` format keeps the table in the driver and suits
 small interactive runs; the default ``parquet`` format writes through the
 exactly-once file sink into the shared checkpoint area and names the folder
 as a temporary view after each micro-batch. ``to_console`` prints every
-micro-batch without truncating values. ``counted`` / ``ingest_total`` keep a
-running total of delivered rows as an observed metric of the query itself.
+micro-batch without truncating values. ``counted`` observes
+the delivered rows of every micro-batch and ``IngestTotal`` adds them up for as long as the query runs.
 """
 
 from __future__ import annotations
 
+import threading
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener
 
 from feedstream.session import fresh_dir
 
@@ -59,11 +61,31 @@ def counted(df: DataFrame, name: str = "edits") -> DataFrame:
     return df.observe(name, F.count(F.lit(1)).alias("rows"))
 
 
-def ingest_total(query: StreamingQuery, name: str = "edits") -> int:
-    """Rows counted by ``counted`` over the micro-batches the query reports."""
-    total = 0
-    for progress in query.recentProgress:
-        metric = (progress.get("observedMetrics") or {}).get(name)
-        if metric:
-            total += int(metric["rows"])
-    return total
+class IngestTotal(StreamingQueryListener):
+    """Rows that ``counted`` saw, over all micro-batches of the queries started after ``spark.streams.addListener``."""
+
+    def __init__(self, name: str = "edits"):
+        self.name, self.total, self.last, self.ended = name, 0, {}, threading.Event()
+
+    def onQueryStarted(self, event) -> None:
+        self.ended.clear()
+
+    def onQueryProgress(self, event) -> None:
+        progress = event.progress
+        metric = progress.observedMetrics.get(self.name)
+        if metric is not None and progress.batchId > self.last.get(progress.runId, -1):
+            self.last[progress.runId] = progress.batchId
+            self.total += metric["rows"]
+
+    def onQueryIdle(self, event) -> None:
+        pass
+
+    def onQueryTerminated(self, event) -> None:
+        self.last.pop(event.runId, None)
+        self.ended.set()
+
+    def final(self, timeout_s: float = 60) -> int:
+        """The total after the query has ended and its last report has arrived."""
+        if not self.ended.wait(timeout_s):
+            raise TimeoutError("the query has not ended yet")
+        return self.total

@@ -4,10 +4,10 @@ Streaming queries here deliver through ``foreachBatch`` into Parquet tables
 laid out as ``<table>/batch=<id>/...``. Each micro-batch:
 
 1. drops copies of a key inside the batch,
-2. anti-joins against rows already written for the same key range: a small
-   index (``_bounds``, one row per batch: its min and max key) names the
-   earlier batch folders whose range overlaps this batch, and only those
-   folders are listed and read,
+2. anti-joins against rows already written for the same keys: a small index
+   (``_bounds``: the stretches of keys each batch touched) names the earlier
+   batch folders with keys in the same stretches, and only those stretches
+   are read, so one old copy costs one more range and not the whole history,
 3. overwrites its own ``batch=<id>`` folder, so a retried batch replaces
    its earlier attempt instead of adding to it, then records its bounds.
    Every ``SNAPSHOT_EVERY`` batches the index is also written whole as one
@@ -21,7 +21,9 @@ segments land in key order, a batch usually overlaps only its predecessor.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
@@ -69,6 +71,8 @@ BOUNDS_SNAPSHOTS = "_bounds_snapshots"
 # Every this many batches the bounds index is rewritten as one snapshot, so a batch reads one
 # snapshot and fewer than this many single-batch records instead of one file per batch ever written.
 SNAPSHOT_EVERY = 64
+# Keys that agree above this many low bits fall into one stretch of the index.
+STRETCH_BITS = 16
 
 
 def _read_bounds(spark: SparkSession, folders: list[str], base: str) -> DataFrame:
@@ -77,7 +81,7 @@ def _read_bounds(spark: SparkSession, folders: list[str], base: str) -> DataFram
 
 
 def _bounds_before(spark: SparkSession, path: str, batch_id: int, every: int | None = None) -> DataFrame | None:
-    """Key bounds of the batches written before ``batch_id`` (one row per batch), or None if there are none.
+    """Key stretches of the batches written before ``batch_id``, or None if there are none.
 
     Reads the latest snapshot below ``batch_id`` and the records of the batches
     after it, found by name. A table without that snapshot (written before
@@ -103,74 +107,82 @@ def _bounds_before(spark: SparkSession, path: str, batch_id: int, every: int | N
     return out
 
 
-def _record_bounds(spark: SparkSession, path: str, batch_id: int, bounds: DataFrame | None,
-                   every: int | None = None) -> None:
+def _record_bounds(spark: SparkSession, path: str, batch_id: int, bounds: DataFrame, every: int | None = None) -> None:
     """Write this batch's bounds record; on every ``every``-th batch also the snapshot up to it."""
     every = every or SNAPSHOT_EVERY
     root = path.rstrip("/")
-    if bounds is not None:
-        bounds.write.mode("overwrite").parquet(f"{root}/{BOUNDS_FOLDER}/{BATCH_COLUMN}={batch_id}")
+    record = f"{root}/{BOUNDS_FOLDER}/{BATCH_COLUMN}={batch_id}"
+    bounds.write.mode("overwrite").parquet(record)
     if batch_id < every or batch_id % every:
         return
     earlier = _bounds_before(spark, path, batch_id, every)
-    mine = None if bounds is None else bounds.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("long"))
-    parts = [p for p in (earlier, mine) if p is not None]
-    if not parts:
-        return
-    snapshot = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
-    # One row per batch: a few megabytes after a year of minute batches, so one file suffices.
-    snapshot.coalesce(1).write.mode("overwrite").parquet(f"{root}/{BOUNDS_SNAPSHOTS}/upto={batch_id}")
+    mine = _read_bounds(spark, [record], f"{root}/{BOUNDS_FOLDER}")
+    snapshot = mine if earlier is None else earlier.unionByName(mine)
+    snapshot.write.mode("overwrite").parquet(f"{root}/{BOUNDS_SNAPSHOTS}/upto={batch_id}")
+
 
+def _touched(batch: DataFrame, key: str) -> DataFrame:
+    """Smallest and largest key (lo, hi) in every stretch of keys that a batch touches."""
+    return (batch.where(F.col(key).isNotNull()).groupBy(F.shiftright(F.col(key), STRETCH_BITS).alias("stretch"))
+            .agg(F.min(key).alias("lo"), F.max(key).alias("hi")).select("lo", "hi").coalesce(1))
 
-def _overlapping_batches(spark: SparkSession, path: str, batch_id: int, lo, hi) -> list[str]:
-    """Folders of earlier batches whose key range overlaps [lo, hi], from the bounds index."""
-    bounds = _bounds_before(spark, path, batch_id)
-    if bounds is None:
-        return []
-    hits = (bounds.where((F.col(BATCH_COLUMN) != F.lit(batch_id)) & (F.col("lo") <= F.lit(hi)) & (F.col("hi") >= F.lit(lo)))
-            .select(BATCH_COLUMN).distinct().collect())
-    folders = [f"{path.rstrip('/')}/{BATCH_COLUMN}={r[BATCH_COLUMN]}" for r in hits]
-    return [f for f in folders if _has_data(spark, f)]
+
+def _keys_seen(spark: SparkSession, path: str, batch_id: int, key: str) -> DataFrame | None:
+    """Keys that earlier batches wrote in the stretches recorded for ``batch_id``, or None if there are none."""
+    root = path.rstrip("/")
+    earlier = _bounds_before(spark, path, batch_id)
+    if earlier is None:
+        return None
+    index = f"{root}/{BOUNDS_FOLDER}"
+    mine = _read_bounds(spark, [f"{index}/{BATCH_COLUMN}={batch_id}"], index).select(
+        F.col("lo").alias("first"), F.col("hi").alias("last"), F.shiftright("lo", STRETCH_BITS).alias("stretch"))
+    hits = (earlier.where(F.col(BATCH_COLUMN) != batch_id).withColumn("stretch", F.shiftright("lo", STRETCH_BITS))
+            .join(mine, "stretch").where("lo <= last and hi >= first")
+            .groupBy(BATCH_COLUMN).agg(F.min("first").alias("first"), F.max("last").alias("last")).collect())
+    parts = [spark.read.parquet(folder).where(F.col(key).between(hit["first"], hit["last"])).select(key)
+             for hit in hits if _has_data(spark, folder := f"{root}/{BATCH_COLUMN}={hit[BATCH_COLUMN]}")]
+    return reduce(DataFrame.unionByName, parts) if parts else None
 
 
 def append_new_keys(batch: DataFrame, batch_id: int, path: str, key: str = "seq",
-                    partition_by: list[str] | None = None, prepare=None) -> DataFrame:
+                    partition_by: list[str] | None = None, prepare=None,
+                    metrics: dict[str, Column] | None = None, observed: dict | None = None) -> DataFrame:
     """Write the rows of ``batch`` whose key is not yet in the table; return what was written.
 
     ``prepare`` may transform the new rows before they are written (for
     example to number them). The returned frame reads the written folder
     back, so later steps of the same micro-batch do not recompute the batch.
+    ``observed`` receives ``metrics`` (by default ``rows``, their number),
+    gathered from the new rows while they are written.
     """
     spark = batch.sparkSession
     rows = batch
-    bounds = rows.agg(F.min(key).alias("lo"), F.max(key).alias("hi")).first()
-    lo, hi = (None, None) if bounds is None else (bounds["lo"], bounds["hi"])
-    if lo is not None:
-        earlier = _overlapping_batches(spark, path, batch_id, lo, hi)
-        if earlier:
-            seen = (spark.read.option("basePath", path).parquet(*earlier)
-                    .where(F.col(key).between(lo, hi)).select(key))
-            rows = rows.join(seen, key, "left_anti")
+    _record_bounds(spark, path, batch_id, _touched(batch, key))
+    seen = _keys_seen(spark, path, batch_id, key)
+    if seen is not None:
+        rows = rows.join(seen, key, "left_anti")
     # After a shuffled anti-join the rows are already clustered by key, so this adds no exchange.
     rows = rows.dropDuplicates([key])
     if prepare is not None:
         rows = prepare(rows)
     if partition_by:
-        # One writer per output partition value instead of one per task and value.
-        rows = rows.repartition(*partition_by)
+        # Few writers per output partition value; adaptive execution gives a hot value several.
+        rows = rows.hint("rebalance", *partition_by)
+    columns = rows.columns
+    observation = Observation()
+    if observed is not None:
+        wanted = metrics or {"rows": F.count(F.lit(1))}
+        rows = rows.observe(observation, *[metric.alias(name) for name, metric in wanted.items()])
     target = f"{path.rstrip('/')}/{BATCH_COLUMN}={batch_id}"
     writer = rows.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(target)
-    record = None
-    if lo is not None:
-        record = spark.createDataFrame([(lo, hi)], f"lo {rows.schema[key].dataType.simpleString()}, "
-                                                   f"hi {rows.schema[key].dataType.simpleString()}")
-    _record_bounds(spark, path, batch_id, record)
+    if observed is not None:
+        observed.update(observation.get)
     written = spark.read.schema(rows.schema).option("basePath", target).parquet(target) \
-        if _has_data(spark, target) else rows.limit(0)
-    return written.select(*rows.columns)
+        if _has_data(spark, target) else batch.sparkSession.createDataFrame([], rows.schema)
+    return written.select(*columns)
 
 
 def numbered_folders(spark: SparkSession, path: str, prefix: str = BATCH_COLUMN) -> dict[int, str]:

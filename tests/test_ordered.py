@@ -4,7 +4,8 @@ import random
 
 import pytest
 
-from feedstream.operators.ordered import dense_numbering, prior_max
+from feedstream.operators.edits import valid_edits
+from feedstream.operators.ordered import add_buckets, dense_numbering, prior_max
 from feedstream.operators.sessions import session_starts
 
 
@@ -67,3 +68,15 @@ def test_sessions_with_ties_and_shuffled_arrival(spark, bucket_minutes):
                 start = ms
             prev = ms
             assert got[s] == start
+
+
+def test_an_extreme_value_leaves_buckets_even(spark):
+    df = spark.range(10_000).union(spark.createDataFrame([(1 << 62,)], "id long"))
+    bucketed, total = add_buckets(df, "id", rows_per_bucket=500)
+    sizes = [r["count"] for r in bucketed.groupBy("_bucket").count().collect()]
+    assert len(sizes) <= total and max(sizes) <= 1_500
+
+
+def test_filters_on_landing_columns_reach_the_scan(spark, sf001):
+    plan = valid_edits(spark.read.parquet(f"{sf001}/irc_log.parquet")).where("seq > 5000")._jdf.queryExecution().executedPlan().toString()
+    assert "GreaterThan(seq,5000)" in plan

@@ -6,7 +6,7 @@ import uuid
 from feedstream.sources.feeds import read_edits, read_tweets
 from feedstream.sources.logs import table_path
 from feedstream.streaming.jobs import run_to_end
-from feedstream.streaming.sinks import counted, ingest_total, to_console, to_table
+from feedstream.streaming.sinks import IngestTotal, counted, to_console, to_table
 
 
 def _scratch(spark, label):
@@ -27,11 +27,14 @@ def test_stream_equals_batch_for_one_channel(spark, sf001):
 def test_memory_table_and_observed_count(spark, sf001):
     path = table_path(sf001, "irc_log")
     name = f"mem_{uuid.uuid4().hex[:6]}"
-    query = run_to_end(to_table(counted(read_edits(spark, path, channel=None)), name, fmt="memory",
+    total = IngestTotal()
+    spark.streams.addListener(total)
+    run_to_end(to_table(counted(read_edits(spark, path, channel=None)), name, fmt="memory",
                                 available_now=True))
     n = spark.sql(f"SELECT * FROM {name}").count()
     assert n == read_edits(spark, path, channel=None, streaming=False).count()
-    assert ingest_total(query) == n
+    assert total.final() == n
+    spark.streams.removeListener(total)
 
 
 def test_console_delivers_every_landed_row(spark, odd):

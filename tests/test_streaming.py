@@ -4,6 +4,8 @@ import os
 import random
 import uuid
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -215,3 +217,40 @@ def test_bounds_snapshots_keep_keyed_appends_exact(spark, monkeypatch):
     snapshots = os.path.join(out, tables.BOUNDS_SNAPSHOTS)
     assert sorted(os.listdir(snapshots)) == ["upto=3", "upto=6", "upto=9"]
     assert spark.read.parquet(os.path.join(snapshots, "upto=9")).select("batch").distinct().count() == 9
+
+
+def test_feedlog_delivers_segments_without_statistics(spark):
+    log, out, ckpt = _scratch(spark, "log"), _scratch(spark, "replay"), _scratch(spark, "ckpt")
+    os.makedirs(log)
+    for i in range(3):
+        seqs = list(range(i * 100, i * 100 + 100))
+        rows = pa.table({"seq": seqs, "received_ms": seqs, "line": [str(s) for s in seqs]})
+        pq.write_table(rows, os.path.join(log, f"{i}.parquet"), write_statistics=i == 2, row_group_size=30)
+        jobs.run_to_end(jobs.replay_log(spark, log, out, ckpt))
+        assert sorted(r["seq"] for r in spark.read.parquet(out).collect()) == list(range(i * 100 + 100))
+
+
+def test_one_old_copy_reads_one_old_batch(spark):
+    from feedstream.streaming import tables
+    out = _scratch(spark, "old")
+    step = 1 << tables.STRETCH_BITS
+    for batch_id in range(5):
+        append_new_keys(spark.range(batch_id * step, batch_id * step + 50).toDF("seq"), batch_id, out)
+    observed = {}
+    late = spark.range(5 * step, 5 * step + 50).toDF("seq").union(spark.createDataFrame([(step + 7,)], "seq long"))
+    append_new_keys(late, 5, out, observed=observed)
+    assert observed == {"rows": 50}
+    read = tables._keys_seen(spark, out, 5, "seq").inputFiles()
+    assert read and all("/batch=1/" in name for name in read)
+
+
+def test_notices_count_each_seq_once(spark):
+    log = _scratch(spark, "log")
+    notice = '{"delete": {"status": {"id": 5}}}'
+    for seqs in ([1, 1, 2], [2, 3]):
+        spark.createDataFrame([(s, 0, notice) for s in seqs], "seq long, received_ms long, line string") \
+            .coalesce(1).write.mode("append").parquet(log)
+    report = jobs.BatchReport()
+    jobs.run_to_end(jobs.ingest_tweets(spark, log, _scratch(spark, "t"), _scratch(spark, "c"), report=report, max_files=1))
+    assert len(report.metrics) == 2
+    assert sum(m["delete"] for m in report.metrics.values()) == 3 and report.total() == 0
