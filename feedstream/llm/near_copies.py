@@ -24,7 +24,7 @@ SHINGLE = 5
 BANDS, BAND_ROWS = 32, 3
 TASK_SHINGLES = 4_000_000
 BITMAP_WORDS = 32
-LEAF = 16
+LEAF = 128
 _MULTIPLIERS = np.random.default_rng(11).integers(1, 2**63, BANDS * BAND_ROWS, np.uint64) * np.uint64(2) + np.uint64(1)
 _STEP, _MIX = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xBF58476D1CE4E5B9)
 
@@ -67,10 +67,13 @@ class _Cluster:
         self.sets, self.percent = sets, percent
         self.sizes = np.array([len(s) for s in sets])
         self.root = np.arange(len(sets))
-        self.bits = np.zeros((len(sets), BITMAP_WORDS), np.uint64)
+        # Four bits a shingle on average, so that bitmaps of long texts still differ.
+        words = max(BITMAP_WORDS, int(self.sizes.mean() * 4) // 64)
+        self.bits = np.zeros((len(sets), words), np.uint64)
         for i, s in enumerate(sets):
-            place = s % np.uint64(BITMAP_WORDS * 64)
+            place = s % np.uint64(words * 64)
             np.bitwise_or.at(self.bits[i], (place >> np.uint64(6)).astype(int), np.uint64(1) << (place & np.uint64(63)))
+        self.set_bits = np.bitwise_count(self.bits).sum(axis=1, dtype=np.int64)
         self.nodes: dict[tuple[int, int], tuple] = {}
 
     def node(self, a: int, b: int) -> tuple:
@@ -101,6 +104,20 @@ class _Cluster:
         if 100 * shared >= self.percent * (self.sizes[i] + self.sizes[j] - shared):
             self.root[self.root == self.root[j]] = self.root[i]
 
+    def compare(self, x: tuple[int, int], y: tuple[int, int]) -> None:
+        """Link the documents of two leaves; bitmaps settle all pairs at once but those that may link."""
+        common = np.zeros((x[1] - x[0], y[1] - y[0]), np.int64)
+        for word in range(0, self.bits.shape[1], BITMAP_WORDS):
+            part = self.bits[:, word:word + BITMAP_WORDS]
+            common += np.bitwise_count(part[x[0]:x[1], None] & part[None, y[0]:y[1]]).sum(axis=2, dtype=np.int64)
+        size_x, size_y = self.sizes[x[0]:x[1], None], self.sizes[None, y[0]:y[1]]
+        overlap = np.minimum(size_x - self.set_bits[x[0]:x[1], None], size_y - self.set_bits[None, y[0]:y[1]]) + common
+        near = 100 * overlap >= self.percent * (size_x + size_y - overlap)
+        for i in np.flatnonzero(near.any(axis=1)):
+            while len(left := np.flatnonzero(near[i] & (self.root[y[0]:y[1]] != self.root[x[0] + i]))):
+                near[i, left[0]] = False
+                self.link(x[0] + i, y[0] + left[0])
+
     def joined(self) -> np.ndarray:
         """For every document, the position of the document that stands for its component."""
         stack = [((0, len(self.sets)), (0, len(self.sets)))]
@@ -111,10 +128,10 @@ class _Cluster:
                 continue
             if x != y and self.far(x, y):
                 continue
-            if max(x[1] - x[0], y[1] - y[0]) == 1:
-                self.link(x[0], y[0])
+            if max(x[1] - x[0], y[1] - y[0]) <= LEAF:
+                self.compare(x, y)
                 continue
-            halves = [[(a, (a + b) // 2), ((a + b) // 2, b)] if b - a > 1 else [(a, b)] for a, b in (x, y)]
+            halves = [[(a, (a + b) // 2), ((a + b) // 2, b)] if b - a > LEAF else [(a, b)] for a, b in (x, y)]
             # Neighbours first: what they join need not be compared again.
             pairs = [(p, q) for p in halves[0] for q in halves[1] if p <= q]
             stack += sorted(pairs, key=lambda pair: pair[0] != pair[1], reverse=True)
@@ -130,7 +147,7 @@ def _links(percent: int):
             order = sorted(range(len(sets)), key=lambda i: len(sets[i]))
             nodes = members["node"].to_numpy()[order]
             root = _Cluster([sets[i] for i in order], percent).joined()
-            found.append(pd.DataFrame({"a": nodes, "b": nodes[root]}))
+            found.append(pd.DataFrame({"a": nodes, "b": nodes[root], "blocks": members["blocks"].iloc[0]}))
         links = pd.concat(found)
         return links[links["a"] != links["b"]]
     return find
@@ -174,20 +191,23 @@ def near_copy_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
         dealt = members.withColumn("block", F.explode(
             F.when(everywhere, F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).otherwise(own)))
         task = F.pmod(F.xxhash64("cluster", "block"), F.lit(total // TASK_SHINGLES * 2 + 24))
-        links = (dealt.select("cluster", "block", "node", "text", task.alias("task"))
-                 .groupBy("task").applyInPandas(_links(percent), "a long, b long"))
+        links = (dealt.select("cluster", "blocks", "block", "node", "text", task.alias("task"))
+                 .groupBy("task").applyInPandas(_links(percent), "a long, b long, blocks long"))
         return spark.read.parquet(store(links, "near-links"))
 
     shared = F.pmod(F.xxhash64("node", F.lit(1)), F.ceil(F.col("members") / 16)) == 0
     links = found(members, shared)
+    # A cluster compared in one task has its components already; blocks still have to be joined.
+    components = links.where("blocks = 1").select(F.col("a").alias("node"), F.col("b").alias("component"))
     split = members.where("blocks > 1")
     if not split.isEmpty():
-        joined = split.join(connected_components(links), "node", "left").withColumn(
+        across = links.where("blocks > 1").select("a", "b")
+        joined = split.join(connected_components(across), "node", "left").withColumn(
             "component", F.coalesce("component", "node"))
         main = (joined.groupBy("cluster", "component").count()
                 .groupBy("cluster").agg(F.max_by("component", F.struct("count", "component")).alias("main")))
-        links = links.unionByName(found(joined.join(main, "cluster"), F.col("component") != F.col("main")))
-    components = connected_components(links)
+        late = found(joined.join(main, "cluster"), F.col("component") != F.col("main")).select("a", "b")
+        components = components.unionByName(connected_components(across.unionByName(late)))
     of_content = (distinct.join(components, distinct["place"] == components["node"], "left")
                   .select("content", F.coalesce("component", "place").alias("component")))
     named = (rows.where("n_shingles > 0").groupBy("content").agg(F.min(field(id_col)).alias("id"))
