@@ -18,6 +18,7 @@ from feedstream.operators.edits import evaluated_once
 from feedstream.operators.ordered import prior_max
 from feedstream.operators.sessions import session_starts
 from feedstream.plans.inputs import channel_edits
+from feedstream.session import work_root
 
 TOP_K = 10
 
@@ -118,13 +119,13 @@ def heavy_hitters(edits: DataFrame, support: float = 0.001) -> DataFrame:
     """(channel, title) pairs holding at least ``support`` of all edits.
 
     Counts are combined map-side per task and merged by key, so memory per task
-    stays bounded (the hash aggregate spills); the threshold needs only the
-    total edit count.
+    stays bounded (the hash aggregate spills). The counts are checkpointed, so
+    that their total, which the threshold needs, costs no second decode.
     """
-    total = edits.count()
-    threshold = support * total
-    counts = edits.groupBy("channel", "title").agg(F.count(F.lit(1)).alias("edits_estimate"))
-    return counts.where(F.col("edits_estimate") >= F.lit(threshold))
+    work_root(edits.sparkSession)
+    counts = edits.groupBy("channel", "title").agg(F.count(F.lit(1)).alias("edits_estimate")).checkpoint()
+    total = counts.agg(F.sum("edits_estimate")).first()[0] or 0
+    return counts.where(F.col("edits_estimate") >= F.lit(support * total))
 
 
 def channel_ranking(edits: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedstream.operators.edits import control_events, decoded_edits, distinct_seq
+from feedstream.operators.edits import control_events, decoded_edits, distinct_seq, evaluated_once
 from feedstream.operators.offsets import (
     audit_commits,
     backlog,
@@ -78,15 +78,16 @@ def late_edit_watermark_drops(spark: SparkSession, tables: str, delay_minutes: f
     """Per lower-case channel and hour: valid edits, and how many a watermark of ``delay`` would drop.
 
     An edit counts as dropped when its receive time lies more than ``delay``
-    below the latest receive time of any row (of any kind) landed before it,
-    which is where an event-time watermark trailing by ``delay`` would stand.
+    below the latest receive time of any valid edit landed before it, which is
+    where the watermark of the edit stream would stand when trailing by ``delay``.
     Use it to choose the delay of the windowed streaming counts.
     """
     delay_ms = int(delay_minutes * 60 * 1000)
-    marked = prior_max(edit_log(spark, tables, TIMES), "received_ms", ["seq"], "prior_max_ms", copies_of="seq")
-    edits = unique_edits(spark, tables).select("seq", "channel", "timestamp")
-    joined = edits.join(marked, "seq")
+    # Behind the barrier both branches of the running maximum share one decode.
+    edits = evaluated_once(unique_edits(spark, tables, keep=("received_ms",))
+                           .select("seq", "channel", "timestamp", "received_ms"))
+    marked = prior_max(edits, "received_ms", ["seq"], "prior_max_ms", bounds_from=edit_log(spark, tables, TIMES))
     dropped = F.col("received_ms") < F.col("prior_max_ms") - F.lit(delay_ms)
-    return (joined.groupBy(F.lower("channel").alias("channel"), F.date_trunc("hour", "timestamp").alias("hour"))
+    return (marked.groupBy(F.lower("channel").alias("channel"), F.date_trunc("hour", "timestamp").alias("hour"))
             .agg(F.count(F.lit(1)).alias("edits"), F.count(F.when(dropped, 1)).alias("dropped"))
             .withColumn("dropped_share", F.col("dropped") / F.col("edits")))

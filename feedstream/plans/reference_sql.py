@@ -278,9 +278,8 @@ SELECT "user", min(ts) AS first_seen, max(ts) AS last_seen, count(*) AS edits,
 FROM ce GROUP BY 1""")
 
 LATE_EDIT_WATERMARK_DROPS_SQL = _with("""
-, d AS (SELECT DISTINCT seq, received_ms FROM irc_log),
-p AS (SELECT seq, max(received_ms) OVER (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
-  AS prior_max_ms FROM d)
+, p AS (SELECT seq, max(received_ms) OVER (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+  AS prior_max_ms FROM ce)
 SELECT lc AS channel, hour, count(*) AS edits,
   count(*) FILTER (WHERE ce.received_ms < p.prior_max_ms - 600000) AS dropped,
   count(*) FILTER (WHERE ce.received_ms < p.prior_max_ms - 600000) / count(*) AS dropped_share

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from feedstream.operators import edits as ops
 from feedstream.operators import offsets
 from feedstream.operators.tweets import classify_lines, statuses
+from feedstream.plans.feed_health import late_edit_watermark_drops
 from feedstream.schemas import ENVELOPE
 
 U = "https://w.example/d"
@@ -252,3 +253,12 @@ def test_cross_channel_sessions_cover_every_edit_once(spark, sf001):
     for a, b in zip(ordered, ordered[1:]):
         if a["user"] == b["user"]:
             assert (b["session_start"] - a["session_end"]).total_seconds() > 30 * 60
+
+
+def test_only_valid_edits_move_the_watermark(spark, tmp_path):
+    edit = PRIV + f"[[A]] M {U} * Ana * (+1) x"
+    hour = 3_600_000
+    rows = [(1, hour, edit), (2, 3 * hour, "PING :feed"), (3, hour + 60_000, edit), (4, 2 * hour, edit), (5, hour, edit)]
+    spark.createDataFrame(rows, ENVELOPE).write.parquet(f"{tmp_path}/irc_log.parquet")
+    got = {r["hour"].hour: (r["edits"], r["dropped"]) for r in late_edit_watermark_drops(spark, str(tmp_path)).collect()}
+    assert sorted(got.values()) == [(1, 0), (3, 1)]
