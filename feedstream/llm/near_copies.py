@@ -14,14 +14,15 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedstream.llm.rows import ROW, ascii_lower, field, packed, store, unpacked
 from feedstream.operators.components import connected_components
 
 SHINGLE = 5
-BANDS, BAND_ROWS = 32, 3
+# Five rows a band: texts that share a fifth of their shingles meet in one pair of fifty only.
+BANDS, BAND_ROWS = 60, 5
 TASK_SHINGLES = 4_000_000
 BITMAP_WORDS = 32
 LEAF = 128
@@ -46,8 +47,8 @@ def shingle_set(text: str | None) -> np.ndarray:
 
 def _bands(shingles: np.ndarray) -> list[int]:
     lowest = np.full(len(_MULTIPLIERS), np.iinfo(np.uint64).max, np.uint64)
-    for start in range(0, len(shingles), 4096):
-        part = shingles[start:start + 4096]
+    for start in range(0, len(shingles), 512):
+        part = shingles[start:start + 512]
         np.minimum(lowest, (part[:, None] * _MULTIPLIERS).min(axis=0), out=lowest)
     return [xxhash.xxh3_64_intdigest(band.tobytes()) >> 1 for band in lowest.reshape(BANDS, BAND_ROWS)]
 
@@ -61,12 +62,13 @@ def _profile(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
 
 
 class _Cluster:
-    """Signature tree over the shingle sets of one cluster, in order of size."""
+    """Signature tree over the shingle sets of one cluster, in order of size; equal ``known`` values are joined already."""
 
-    def __init__(self, sets: list[np.ndarray], percent: int):
+    def __init__(self, sets: list[np.ndarray], known: np.ndarray, percent: int):
         self.sets, self.percent = sets, percent
         self.sizes = np.array([len(s) for s in sets])
-        self.root = np.arange(len(sets))
+        _, first, which = np.unique(known, return_index=True, return_inverse=True)
+        self.root = first[which]
         # Four bits a shingle on average, so that bitmaps of long texts still differ.
         words = max(BITMAP_WORDS, int(self.sizes.mean() * 4) // 64)
         self.bits = np.zeros((len(sets), words), np.uint64)
@@ -145,14 +147,37 @@ def _links(percent: int):
             members = members.drop_duplicates("node")
             sets = [shingle_set(text) for text in members["text"]]
             order = sorted(range(len(sets)), key=lambda i: len(sets[i]))
-            nodes = members["node"].to_numpy()[order]
-            root = _Cluster([sets[i] for i in order], percent).joined()
-            found.append(pd.DataFrame({"a": nodes, "b": nodes[root], "blocks": members["blocks"].iloc[0]}))
+            known = members["component"].to_numpy()[order]
+            root = _Cluster([sets[i] for i in order], known, percent).joined()
+            found.append(pd.DataFrame({"a": known, "b": known[root], "blocks": members["blocks"].iloc[0]}).drop_duplicates())
         links = pd.concat(found)
         return links[links["a"] != links["b"]]
     return find
 
 
+def _every(blocks: str) -> Column:
+    return F.sequence(F.lit(0).cast("long"), F.col(blocks) - 1)
+
+
+def _own(blocks: str) -> Column:
+    return F.array(F.pmod(F.xxhash64("node"), F.col(blocks)))
+
+
+def _block_pairs(members: DataFrame) -> DataFrame:
+    """Deal the members outside their cluster's main component, and all members, so that each of the first meets all."""
+    half = TASK_SHINGLES / 2
+    outside = F.col("component") != F.col("main")
+    counts = members.groupBy("cluster").agg(
+        F.ceil(F.sum(F.when(outside, F.col("n_shingles"))) / half).alias("late_blocks"),
+        F.ceil(F.sum("n_shingles") / half).alias("all_blocks"))
+    # Clusters without such members have no late blocks and need no second look.
+    members = members.join(counts.where("late_blocks > 0"), "cluster")
+    late = (members.where(outside).withColumn("x", F.explode(_own("late_blocks")))
+            .withColumn("y", F.explode(_every("all_blocks"))))
+    every = members.withColumn("x", F.explode(_every("late_blocks"))).withColumn("y", F.explode(_own("all_blocks")))
+    return late.unionByName(every).withColumn("block", F.col("x") * F.col("all_blocks") + F.col("y"))
+
+
 def near_copy_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", percent: int = 75) -> DataFrame:
     """Add ``n_shingles`` and ``component_id``, the smallest id reachable by links, to every document.
 
@@ -160,8 +185,9 @@ def near_copy_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     Documents without words link with nothing. Texts with equal shingles are
     compared once. The bands bring a linking pair together with a probability above
     0.9999999. A cluster too large for one task is dealt over blocks that share a
-    few members; whoever is not joined to the cluster's main component after that is
-    compared with every block, so no link is lost.
+    few members. Whoever is not joined to the cluster's main component after that is
+    compared with all members: both sides are dealt over blocks, and each pair of
+    blocks is a task of its own, so no link is lost and no task outgrows its memory.
     """
     spark = docs.sparkSession
     profile = F.pandas_udf(_profile, "n_shingles long, content binary, bands array<long>")
@@ -180,23 +206,25 @@ def near_copy_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
 
     sized = clusters.join(distinct.select(F.col("place").alias("node"), "n_shingles"), "node")
     blocks = sized.groupBy("cluster").agg(
-        F.count("*").alias("members"), F.ceil(F.sum("n_shingles") / TASK_SHINGLES).alias("blocks"))
+        F.count("*").alias("members"), F.ceil(F.sum("n_shingles") / TASK_SHINGLES).alias("blocks"),
+        (F.sum("n_shingles") <= TASK_SHINGLES // 8).alias("small"))
     members = (sized.join(blocks, "cluster")
                .join(rows.select(F.col("place").alias("node"), text.alias("text")), "node"))
     members = spark.read.parquet(store(members, "near-members"))
-    total = members.agg(F.sum("n_shingles")).first()[0] or 0
-
-    def found(members: DataFrame, everywhere) -> DataFrame:
-        own = F.array(F.pmod(F.xxhash64("node"), F.col("blocks")))
-        dealt = members.withColumn("block", F.explode(
-            F.when(everywhere, F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).otherwise(own)))
-        task = F.pmod(F.xxhash64("cluster", "block"), F.lit(total // TASK_SHINGLES * 2 + 24))
-        links = (dealt.select("cluster", "blocks", "block", "node", "text", task.alias("task"))
+
+    def found(dealt: DataFrame) -> DataFrame:
+        """Links between components, from rows that are dealt to the blocks they are compared in."""
+        # Small clusters share a task; each block of a larger one has its own.
+        small = dealt.where("small").agg(F.sum("n_shingles")).first()[0] or 0
+        task = F.when(F.col("small"), F.pmod(F.xxhash64("cluster"), F.lit(small // TASK_SHINGLES * 2 + 24))).otherwise(
+            F.xxhash64("cluster", "block"))
+        links = (dealt.select("cluster", "blocks", "block", "node", "component", "text", task.alias("task"))
                  .groupBy("task").applyInPandas(_links(percent), "a long, b long, blocks long"))
         return spark.read.parquet(store(links, "near-links"))
 
     shared = F.pmod(F.xxhash64("node", F.lit(1)), F.ceil(F.col("members") / 16)) == 0
-    links = found(members, shared)
+    links = found(members.withColumn("component", F.col("node")).withColumn("block", F.explode(
+        F.when(shared, _every("blocks")).otherwise(_own("blocks")))))
     # A cluster compared in one task has its components already; blocks still have to be joined.
     components = links.where("blocks = 1").select(F.col("a").alias("node"), F.col("b").alias("component"))
     split = members.where("blocks > 1")
@@ -206,7 +234,7 @@ def near_copy_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
             "component", F.coalesce("component", "node"))
         main = (joined.groupBy("cluster", "component").count()
                 .groupBy("cluster").agg(F.max_by("component", F.struct("count", "component")).alias("main")))
-        late = found(joined.join(main, "cluster"), F.col("component") != F.col("main")).select("a", "b")
+        late = found(_block_pairs(joined.join(main, "cluster"))).select("a", "b")
         components = components.unionByName(connected_components(across.unionByName(late)))
     of_content = (distinct.join(components, distinct["place"] == components["node"], "left")
                   .select("content", F.coalesce("component", "place").alias("component")))

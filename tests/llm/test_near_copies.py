@@ -48,3 +48,26 @@ def test_variants_over_several_blocks(spark, monkeypatch):
     got = {r.doc_id: (r.n_shingles, r.component_id) for r in near_copy_groups(docs).collect()}
     assert got == plain_components(rows)
     assert near_copy_groups(docs.limit(0)).count() == 0
+
+
+def test_unlinked_texts_with_a_common_passage_never_fill_one_task(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(near_copies, "TASK_SHINGLES", 4000)
+    links = near_copies._links
+
+    def watched(percent):
+        find = links(percent)
+
+        def run(rows):
+            with open(tmp_path / "words", "a") as file:
+                file.write(f"{rows['text'].str.split().str.len().sum()}\n")
+            return find(rows)
+        return run
+
+    monkeypatch.setattr(near_copies, "_links", watched)
+    passage = " ".join(f"w{i}" for i in range(70))
+    rows = [(i, f"{passage} " + " ".join(f"x{i // 2 if i > 230 else i}y{j}" for j in range(50))) for i in range(240)]
+    rows = [(i, f"{text} end{i}") for i, text in rows]
+    got = {r.doc_id: (r.n_shingles, r.component_id)
+           for r in near_copy_groups(spark.createDataFrame(rows, "doc_id int, text string")).collect()}
+    assert got == plain_components(rows)
+    assert max(map(int, (tmp_path / "words").read_text().split())) < 2 * 4000
