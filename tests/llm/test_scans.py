@@ -4,7 +4,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from feedstream.llm.licenses import NOTICES, licence_notices
+from feedstream.llm.licenses import HEADERS, NOTICES, TEXTS, licence_notices
 from feedstream.llm.personal_data import personal_data, personal_data_report
 from feedstream.llm.secrets import secret_findings
 from tests.llm import brute
@@ -59,6 +59,17 @@ def test_notices_are_found_and_clean_texts_are_not(spark, sf001):
     assert got == {r.doc_id for r in docs.where(F.col("text").contains(NOTICES["GPL-3.0"])).collect()} != set()
 
 
+def test_versions_headers_and_full_texts_of_licences(spark):
+    text = lambda name: (TEXTS / f"{name}.txt").read_text()
+    rows = [("GPL-2.0", "This work is licensed under the GNU General Public License, version 2."),
+            ("GPL-3.0", "x = 1\n# " + HEADERS["GPL-3.0"]), ("GPL-2.0", HEADERS["GPL-2.0"]), ("AGPL-3.0", HEADERS["AGPL-3.0"]),
+            ("LGPL-2.1", text("LGPL-2.1")), ("GPL-3.0", text("GPL-3.0")), ("GPL-2.0", text("GPL-2.0")),
+            ("AGPL-3.0", text("AGPL-3.0")), ("Unlicense", text("Unlicense")), ("MIT", "Copyright me\n" + text("MIT"))]
+    docs = spark.createDataFrame([(i, t) for i, (_, t) in enumerate(rows)], "doc_id int, text string")
+    found = {(r.doc_id, r.licence) for r in licence_notices(docs).collect()}
+    assert found == {(i, name) for i, (name, _) in enumerate(rows)}
+
+
 def test_forest_tells_secrets_from_numbers(spark):
     # Made-up keys; the last ones stand without a telling name, as the forest has to judge them.
     random.seed(1)
