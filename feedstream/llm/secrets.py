@@ -1,6 +1,7 @@
 """Find secrets such as keys, tokens and passwords, and sort out look-alikes by a random forest.
 
-Long mixed runs of characters are candidates. Each is described by its length,
+Long mixed runs of characters are candidates, and so is every value assigned to a
+name such as password, whatever its length and characters. Each is described by its length,
 its character transitions, how much of it is made of dictionary words, the path it
 comes from and the words around it. A random forest trained on labelled findings
 scores every candidate. Everything runs in built-in DataFrame functions.
@@ -18,17 +19,23 @@ from feedstream.llm.located import located
 from feedstream.llm.rows import store
 from feedstream.operators.edits import evaluated_once
 
-CANDIDATE = r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}+"
-CANDIDATE_SIGN = r"[0-9][A-Za-z0-9+/_-]{3}|[A-Za-z0-9+/_-]{3}[0-9]"
+# Names that secrets are assigned to, and the assignment up to the value or its quote.
+NAME = r"(?i:api[_-]?key|passwd|password|passphrase|pwd|credentials?|secret|token|(?:access|private|secret)[_-]?key)"
+ASSIGNMENT = NAME + r"[\"']?\s{0,2}(?:=>|[:=]{1,2})\s{0,2}"
+# The first look behind is cheap and rules out most places.
+ASSIGNED_VALUE = (rf"(?<=[:=>\s\"'])(?:(?<={ASSIGNMENT}\")[^\"\n]++|(?<={ASSIGNMENT}')[^'\n]++"
+                  rf"|(?<={ASSIGNMENT})[^\s\"',;](?:[^\s\"']*[^\s\"',;])?)")
+RUN = r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}+"
+RUN_SIGN = r"[0-9][A-Za-z0-9+/_-]{3}|[A-Za-z0-9+/_-]{3}[0-9]"
 BEFORE = r"([\p{L}_]+)[^\p{L}]{0,4}$"
 CONTEXT_REACH = 40
 FEATURES = ["length", "digits", "uppers", "letter_digit_turns", "case_turns", "distinct", "dictionary",
             "path_odds", "before_odds", "after_odds"]
 TRAINING_ROWS = 100_000
 
-# Openings of issued keys, and names that secrets are assigned to.
+# Openings of issued keys.
 ISSUED = r"^(?:AKIA[0-9A-Z]{16}|gh[oprsu]_[A-Za-z0-9]{36}|sk_live_[A-Za-z0-9]{24,}|xox[abprs]-[A-Za-z0-9-]{10,})$"
-ASSIGNED = r"(?i)(?:api_?key|passwd|password|secret|token)[\"']?\s{0,2}[:=]\s{0,2}[\"']?$"
+ASSIGNED = ASSIGNMENT + r"[\"']?$"
 
 
 def candidates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -36,22 +43,32 @@ def candidates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     """One row per candidate: id, start, end, value, path, lead (text before) and the words around it."""
     path = F.col(path_col).cast("string") if path_col else F.lit(None).cast("string")
     text = F.coalesce(text_col, F.lit(""))
+    # Few texts assign anything, and looking for assigned values takes four times as long.
+    matches = F.when(text.rlike(ASSIGNMENT), located(text, f"{ASSIGNED_VALUE}|{RUN}", F.lit(True))).otherwise(
+        located(text, RUN, text.rlike(RUN_SIGN)))
     found = evaluated_once(docs.select(
-        F.col(id_col).alias("id"), path.alias("path"), F.col(text_col).alias("text"),
-        located(text, CANDIDATE, text.rlike(CANDIDATE_SIGN)).alias("found"))).where(F.size("found") > 0)
-    lead = F.right("before", F.lit(CONTEXT_REACH))
+        F.col(id_col).alias("id"), path.alias("path"), F.col(text_col).alias("text"), matches.alias("found"))).where(F.size("found") > 0)
+    # The name of an assignment may itself be long enough for a match, so the text before comes from the document.
+    reach = F.least("start", F.lit(CONTEXT_REACH))
+    lead = F.substring(F.col("text"), F.col("start") - reach + 1, reach)
     follow = F.substring(F.col("text"), F.col("end") + 1, F.lit(CONTEXT_REACH))
-    return (found.select("id", "path", "text", F.inline("found")).where(F.col("value").rlike("[0-9]"))
-            .select("id", "path", "start", "end", "value", lead.alias("lead"),
-                    F.lower(F.regexp_extract(lead, BEFORE, 1)).alias("word_before"),
+    return (found.select("id", "path", "text", F.inline("found")).withColumn("lead", lead)
+            .where(F.col("value").rlike("[0-9]") | F.col("lead").rlike(ASSIGNED))
+            .select("id", "path", "start", "end", "value", "lead",
+                    F.lower(F.regexp_extract("lead", BEFORE, 1)).alias("word_before"),
                     F.lower(F.regexp_extract(follow, r"^[^\p{L}]{0,4}([\p{L}_]+)", 1)).alias("word_after")))
 
 
 def format_labels(found: DataFrame) -> DataFrame:
-    """Label findings whose format or assignment settles them: 1 for secrets, 0 for plain numbers and words."""
+    """Label findings whose format or assignment settles them: 1 for secrets, 0 for plain numbers and words.
+
+    Assigned values without a digit, and code that looks a value up, may be anything and are left to the forest.
+    """
     plain = F.col("value").rlike(r"^[0-9]+$|^[a-z]+(?:[_/-][a-z]+)*[0-9]{0,2}$")
-    secret = F.col("value").rlike(ISSUED) | F.col("lead").rlike(ASSIGNED)
-    return found.withColumn("label", F.when(secret, 1.0).when(plain, 0.0))
+    assigned = F.col("lead").rlike(ASSIGNED)
+    literal = F.col("value").rlike("[0-9]") & ~F.col("value").rlike(r"[(\[{<$]")
+    secret = F.col("value").rlike(ISSUED) | assigned & literal
+    return found.withColumn("label", F.when(secret, 1.0).when(plain & ~assigned, 0.0))
 
 
 def _dictionary(docs: DataFrame, text_col: str, found: DataFrame) -> DataFrame:

@@ -82,3 +82,18 @@ def test_forest_tells_secrets_from_numbers(spark):
              .where("doc_id >= 1000").collect()}
     assert len(found) == 40 and all(r.secret == (r.doc_id < 2000) for r in found.values())
     assert secret_findings(spark.createDataFrame([], "doc_id int, text string, source string")).count() == 0
+
+
+def test_assigned_values_of_any_form_are_judged(spark):
+    # Made-up passwords and keys.
+    random.seed(3)
+    key = lambda: "".join(random.choices("0123456789abcdef", k=36))
+    number = lambda: "".join(random.choices("0123456789", k=18))
+    rows = [(i, f'set password = "{key()}" here', "a") for i in range(80)] + [(i, f"order {number()} came", "b") for i in range(80)]
+    values = ["hunter2", "tr0ub4dor & 3!", "correct-horse", "Zebra!Umbrella"]
+    rows += [(1000 + i, f'my_own_database_password = "{value}"', "a") for i, value in enumerate(values)]
+    rows += [(1004, "PASSWORD: x#9;y, then", "a"), (1005, "password = ''", "a"), (1006, "the password was lost", "a")]
+    docs = spark.createDataFrame(rows, "doc_id int, text string, source string")
+    found = {r.doc_id: r for r in secret_findings(docs).where("doc_id >= 1000").collect()}
+    assert {i: r.value for i, r in found.items()} == dict(enumerate([*values, "x#9;y"], 1000))
+    assert all(r.secret and rows[160 + i - 1000][1][r.start:r.end] == r.value for i, r in found.items())
