@@ -2,8 +2,8 @@
 
 Values of the fixed formats are seeds. The words before them are lexical
 patterns; a pattern is trusted as far as the values it introduces are known, and
-values that a trusted pattern introduces become known in turn. After a few rounds
-of this scoring, unseen identifiers behind trusted patterns are reported too.
+values that a trusted pattern introduces become known in turn. Once this scoring
+settles, unseen identifiers behind trusted patterns are reported too.
 Everything runs in built-in DataFrame functions.
 """
 
@@ -29,8 +29,10 @@ KINDS = list(PATTERNS)
 SIGNS = {"email": ("@", None), "ip": (".", r"[0-9]\.[0-9]"), "card": ("", "[0-9]"), "phone": ("+", r"\+[0-9]")}
 IDENTIFIER = r"(?<!\S)[^\s0-9@]*+[0-9@]\S*+"
 CONTEXT = r"(\p{L}+)[^\p{L}\n]{1,3}(\p{L}+)[:=#]?\s{1,2}$"
+# A label, or the only word since the line began or the last identifier ended, is a context by itself.
+LABEL = r"(\p{L}+)[:=#]\s{1,2}$"
+ONLY_WORD = r"(\p{L}+)\s{1,2}$"
 CONTEXT_REACH = 60
-ROUNDS = 3
 TRUST = 0.8
 SUPPORT = 5
 
@@ -75,45 +77,50 @@ def fixed_format_spans(text: Column) -> Column:
 
 
 def _identifiers(text: Column) -> Column:
-    """Tokens with a digit or @ that follow two words, which are their context."""
+    """Tokens with a digit or @ that follow a word, with their contexts: the two words before, or the label alone."""
     edge = r"[^\p{L}\p{N}+]+"
 
     def described(token: Column) -> Column:
         before = F.right(token["before"], F.lit(CONTEXT_REACH))
-        context = F.when(before.rlike(CONTEXT), F.lower(F.concat_ws(
+        two = F.when(before.rlike(CONTEXT), F.lower(F.concat_ws(
             " ", F.regexp_extract(before, CONTEXT, 1), F.regexp_extract(before, CONTEXT, 2))))
+        one = F.when(before.rlike(LABEL), F.lower(F.regexp_extract(before, LABEL, 1))).when(
+            two.isNull() & before.rlike(ONLY_WORD), F.lower(F.regexp_extract(before, ONLY_WORD, 1)))
         start = token["start"] + F.length(F.regexp_extract(token["value"], f"^{edge}", 0))
         value = F.regexp_replace(token["value"], f"^{edge}|(?<=[\\p{{L}}\\p{{N}}]){edge}$", "")
-        return F.struct(context.alias("context"), value.alias("value"), start.alias("start"),
+        return F.struct(F.array_compact(F.array(two, one)).alias("contexts"), value.alias("value"), start.alias("start"),
                         (start + F.length(value)).alias("end"))
     return F.filter(F.transform(located(text, IDENTIFIER, text.rlike("[0-9@]")), described),
-                    lambda token: token["context"].isNotNull() & (F.length(token["value"]) > 0))
+                    lambda token: (F.size(token["contexts"]) > 0) & (F.length(token["value"]) > 0))
 
 
-def trusted_contexts(found: DataFrame, rounds: int = ROUNDS, trust: float = TRUST,
-                     support: int = SUPPORT) -> DataFrame:
+def trusted_contexts(found: DataFrame, trust: float = TRUST, support: int = SUPPORT) -> DataFrame:
     """Score patterns and values in turn; returns (context, kind, score) of the trusted patterns.
 
     ``found`` has one row per occurrence: context, value, seed (kind or null). A
     pattern's score for a kind is the mean score of its distinct values, of which
     it needs ``support``; a value's score is that of its best trusted pattern.
-    Copies of a document add no weight, as values count once per pattern.
+    Copies of a document add no weight, as values count once per pattern. Scores only
+    ever rise, so the rounds end when no pattern is added and no score rises by a thousandth.
     """
     edges = found.groupBy("context", "value").agg(F.max("seed").alias("seed"))
     edges = edges.sparkSession.read.parquet(store(edges, "pii-edges"))
     seeds = edges.where("seed is not null").select("value", F.col("seed").alias("kind"), F.lit(1.0).alias("score"))
     known = seeds.groupBy("value", "kind").agg(F.max("score").alias("score"))
     totals = edges.groupBy("context").agg(F.count("*").alias("values")).where(F.col("values") >= support)
-    patterns = None
-    for _ in range(rounds):
+    before = None
+    while True:
         scored = (edges.join(known, "value").groupBy("context", "kind").agg(F.sum("score").alias("score"))
                   .join(totals, "context")
                   .select("context", "kind", (F.col("score") / F.col("values")).alias("score"))
                   .where(F.col("score") >= trust))
         patterns = edges.sparkSession.read.parquet(store(scored, "pii-patterns"))
+        reached = tuple(patterns.agg(F.count("*"), F.sum(F.round(F.col("score") * 1000).cast("long"))).first())
+        if reached == before:
+            return patterns
+        before = reached
         learned = edges.where("seed is null").join(patterns, "context").select("value", "kind", "score")
         known = seeds.unionByName(learned).groupBy("value", "kind").agg(F.max("score").alias("score"))
-    return patterns
 
 
 def personal_data(docs: DataFrame, text_col: str = "text") -> DataFrame:
@@ -132,7 +139,8 @@ def personal_data(docs: DataFrame, text_col: str = "text") -> DataFrame:
     seeds = (rows.select("place", F.inline("base_spans"))
              .select("place", "start", F.col("kind").alias("seed"), F.col("value").alias("known")))
     found = (rows.select("place", F.inline("tokens")).join(seeds, ["place", "start"], "left")
-             .withColumn("value", F.coalesce("known", "value")))
+             .select("place", "start", "end", "seed", F.coalesce("known", "value").alias("value"),
+                     F.explode("contexts").alias("context")))
     added = (found.where("seed is null").join(trusted_contexts(found), "context")
              .groupBy("place").agg(F.collect_set(F.struct("kind", "start", "end")).alias("added")))
     base = F.transform("base_spans", lambda s: F.struct(s["kind"], s["start"], s["end"]))

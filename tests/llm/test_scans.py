@@ -45,6 +45,21 @@ def test_context_finds_unseen_identifiers(spark):
     assert found[101].spans == [] and len(found[5].spans) == 1
 
 
+def test_labels_and_long_chains_of_contexts(spark):
+    # Made-up numbers. Each branch is trusted only once the numbers it shares with the last one are known.
+    rows = [(i, f"Phone: +1 (555) 010-{1000 + i}\nFax: +1 (555) 020-{1000 + i}") for i in range(60)]
+    rows += [(100, "Phone: 555-0199"), (101, "Jo Doe, phone: 555-0198 Fax: 555-0197")]
+    for branch in range(7):
+        numbers = [f"+1 (555) {branch}30-{1000 + i}" for i in range(76)]
+        numbers += [f"{branch + step}77-{2000 + i}" for step in (0, 1) for i in range(12)]
+        rows += [(1000 * (branch + 1) + i, f"ask branch{'abcdefg'[branch]} {number}") for i, number in enumerate(numbers)]
+    rows += [(9000 + i, f"ask brancha +1 (555) 990-{1000 + i}") for i in range(60)]
+    found = {r.doc_id: [r.text[s.start:s.end] for s in r.spans]
+             for r in personal_data(spark.createDataFrame(rows, "doc_id int, text string")).collect()}
+    assert found[100] == ["555-0199"] and found[101] == ["555-0198", "555-0197"]
+    assert found[7099] == ["777-2011"]
+
+
 def test_notices_are_found_and_clean_texts_are_not(spark, sf001):
     filler = "lorem ipsum dolor sit amet consetetur " * 40
     rows = [(i, f"{filler[:i * 37]}\n{text.upper()}\n{filler}") for i, text in enumerate(NOTICES.values())]
