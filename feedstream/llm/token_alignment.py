@@ -28,8 +28,8 @@ from feedstream.llm.byte_pairs import VOCABULARY, byte_pairs, default_file
 from feedstream.llm.rows import store
 
 PIECES = "piece_bpe_32k.model"
-BLOCK_BYTES = 16 << 20
-SLICE_TOKENS = 1 << 18
+BLOCK_BYTES = 4 << 20
+SLICE_TOKENS = 1 << 16
 
 
 class Rows(NamedTuple):
@@ -91,8 +91,8 @@ class Pieces:
     def both(self, texts: list[str | None]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Ids by either tokenizer; none for a text that is null, empty, or not given back by the second one."""
         spaced = [" " + text if text else "" for text in texts]
-        ids_b = self.model.encode([text or "" for text in texts], num_threads=1)
-        for text, a, b in zip(spaced, self.pairs.encode(spaced, marks=False), ids_b):
+        for text, a in zip(spaced, self.pairs.encode(spaced, marks=False)):
+            b = self.model.encode(text[1:])
             same = b"".join([self.bytes_of[i] for i in b]) == text.encode("utf-8", "replace")
             yield np.frombuffer(a if same else b"", "<i4"), np.array(b if same else [], np.int32)
 
