@@ -34,7 +34,8 @@ PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p
 WORD_START = regex.compile(r"(?= \S)", regex.V1)
 WIDE_SPACE = re.compile(r" (?!\S)")
 
-WORDS_KNOWN = 1 << 19
+WORDS_KNOWN = 1 << 18
+TEXT_AT_ONCE = 1 << 22
 END, GONE = -1, -2
 
 
@@ -133,7 +134,9 @@ class BytePairs:
         cut = {}
         odd = any(map(_is_new, set().union(*words)))
         for word in words:
-            if odd and any(map(_is_new, word)):
+            if (word[:1] == " " or word[:1].isalpha()) and word[1:].isalpha():
+                cut[word] = [word]
+            elif odd and any(map(_is_new, word)):
                 spans = ByteLevel(add_prefix_space=False).pre_tokenize_str(word)
                 cut[word] = [word[start:end] for _, (start, end) in spans]
             else:
@@ -145,7 +148,17 @@ class BytePairs:
 
     def encode(self, texts: Iterable[str | None], marks: bool = True) -> list[bytes]:
         """Ids of every text as little-endian 32-bit numbers; ``marks``: added tokens count where they are written out."""
-        texts = [self.marks.split(text or "") if marks and self.marks else [text or ""] for text in texts]
+        result, some, size = [], [], 0
+        for text in texts:
+            some.append(text or "")
+            size += len(some[-1])
+            if size >= TEXT_AT_ONCE:
+                result += self._encoded(some, marks)
+                some, size = [], 0
+        return result + self._encoded(some, marks)
+
+    def _encoded(self, texts: list[str], marks: bool) -> list[bytes]:
+        texts = [self.marks.split(text) if marks and self.marks else [text] for text in texts]
         words = set()
         for parts in texts:
             words.update(*map(_words, parts[::2]))

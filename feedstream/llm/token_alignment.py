@@ -14,6 +14,7 @@ to be counted and gets their totals back, instead of one row for each link.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import cache
 from typing import NamedTuple
 
 import numpy as np
@@ -97,6 +98,11 @@ class Pieces:
             yield np.frombuffer(a if same else b"", "<i4"), np.array(b if same else [], np.int32)
 
 
+@cache
+def _pieces(vocabulary: str, model: bytes) -> Pieces:
+    return Pieces(vocabulary, model)
+
+
 def _lists(rows: list[np.ndarray]) -> pa.Array:
     ends = np.cumsum([0] + [len(row) for row in rows])
     return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(rows or [np.zeros(0, np.int32)]), pa.int32()))
@@ -159,7 +165,7 @@ def aligned(docs: DataFrame, vocabulary: str, model: str, id_col: str = "doc_id"
     key = T.StructField("id", docs.select(id_col).schema[0].dataType)
 
     def tokenise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces, block, size = Pieces(*files.value), TaskContext.get().partitionId() << 32, 0
+        pieces, block, size = _pieces(*files.value), TaskContext.get().partitionId() << 32, 0
         for batch in batches:
             a, b = zip(*pieces.both(batch.column("text").to_pylist())) if batch.num_rows else ((), ())
             blocks = []
@@ -172,7 +178,7 @@ def aligned(docs: DataFrame, vocabulary: str, model: str, id_col: str = "doc_id"
                 [batch.column("id"), pa.array(blocks, pa.int64()), _lists(list(a)), _lists(list(b))], ["id", "block", "a", "b"])
 
     def pairs_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces = Pieces(*files.value)
+        pieces = _pieces(*files.value)
         for batch in batches:
             blocks = np.asarray(batch.column("block"))
             edges = np.flatnonzero(np.diff(blocks)) + 1
@@ -185,7 +191,7 @@ def aligned(docs: DataFrame, vocabulary: str, model: str, id_col: str = "doc_id"
                                                   pa.array(links)], ["block", "pair", "links"])
 
     def summed(tokens: pa.Table, totals: pa.Table) -> pa.Table:
-        pieces = Pieces(*files.value)
+        pieces = _pieces(*files.value)
         spelling = _Spelling(pieces)
         pairs = np.asarray(totals.column("pair"))
         order = np.argsort(pairs)
