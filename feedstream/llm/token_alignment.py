@@ -31,6 +31,7 @@ from feedstream.llm.rows import store
 PIECES = "piece_bpe_32k.model"
 BLOCK_BYTES = 4 << 20
 SLICE_TOKENS = 1 << 16
+ROWS_AT_ONCE = 1000
 
 
 class Rows(NamedTuple):
@@ -166,8 +167,8 @@ def aligned(docs: DataFrame, vocabulary: str, model: str, id_col: str = "doc_id"
 
     def tokenise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces, block, size = _pieces(*files.value), TaskContext.get().partitionId() << 32, 0
-        for batch in batches:
-            a, b = zip(*pieces.both(batch.column("text").to_pylist())) if batch.num_rows else ((), ())
+        for batch in (batch.slice(start, ROWS_AT_ONCE) for batch in batches for start in range(0, batch.num_rows, ROWS_AT_ONCE)):
+            a, b = zip(*pieces.both(batch.column("text").to_pylist()))
             blocks = []
             for ids in a:
                 blocks.append(block)
