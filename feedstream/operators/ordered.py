@@ -12,7 +12,8 @@ from __future__ import annotations
 
 import math
 
-from pyspark.ml.feature import QuantileDiscretizer
+import numpy as np
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -20,6 +21,10 @@ from feedstream.operators.edits import evaluated_once
 
 DEFAULT_ROWS_PER_BUCKET = 1 << 20
 
+# Bounds on what the choice of bucket edges costs the driver.
+MOST_BUCKETS = 50_000
+SAMPLED_PER_BUCKET = 40
+
 # Largest summary (rows) that may be shipped to every task as a broadcast.
 BROADCAST_ROW_LIMIT = 2_000_000
 
@@ -38,23 +43,26 @@ def add_buckets(df: DataFrame, order_col: str, rows_per_bucket: int = DEFAULT_RO
                 bucket_col: str = "_bucket", bounds_from: DataFrame | None = None) -> tuple[DataFrame, int]:
     """Cut ``order_col`` (a long) into contiguous ranges of about ``rows_per_bucket`` rows.
 
-    Bounds are approximate quantiles, so a few extreme values do not crowd all other
-    rows into one bucket. Returns the frame with a bucket number and the number of buckets, which is
-    also the proven bound on any per-bucket summary. ``bounds_from`` may name a
-    cheaper frame whose ``order_col`` covers the same range and has at least as
-    many rows (the raw log behind decoded rows), so the bounds cost one column scan.
+    Bounds come from a random sample, so a few extreme values do not crowd all other rows into one
+    bucket. There are at most ``MOST_BUCKETS``, and ``SAMPLED_PER_BUCKET`` sampled values for each reach the
+    driver, however long the table is; beyond that buckets grow. Returns the frame with a bucket number and the
+    number of buckets, which is also the proven bound on any per-bucket summary. ``bounds_from`` may name a
+    cheaper frame whose ``order_col`` covers the same range and has at least as many rows (the raw log behind
+    decoded rows), so the bounds cost one column scan.
     """
-    source = df if bounds_from is None else bounds_from
-    stats = source.agg(F.count(order_col).alias("n"), F.min(order_col).cast("double").alias("lo")).first()
-    buckets = math.ceil(stats["n"] / max(1, rows_per_bucket))
+    source = (df if bounds_from is None else bounds_from).select(order_col).where(F.col(order_col).isNotNull())
+    rows = source.count()
+    buckets = min(math.ceil(rows / max(1, rows_per_bucket)), MOST_BUCKETS)
     if buckets < 2:
         return df.withColumn(bucket_col, F.lit(0).cast("long")), 1
     # Rounding to a double keeps the order, and equal doubles share a bucket.
-    position = F.coalesce(F.col(order_col).cast("double"), F.lit(stats["lo"])).alias("_position")
-    cut = QuantileDiscretizer(numBuckets=buckets, relativeError=1 / (4 * buckets), inputCol="_position",
-                              outputCol=bucket_col).fit(source.select(position))
-    bucketed = cut.transform(df.select("*", position)).drop("_position")
-    return bucketed.withColumn(bucket_col, F.col(bucket_col).cast("long")), len(cut.getSplits()) - 1
+    share = min(1.0, SAMPLED_PER_BUCKET * buckets / rows)
+    sampled = np.sort(np.asarray(source.sample(share, seed=1).select(F.col(order_col).cast("double")).toArrow().column(0)))
+    cuts = np.unique(sampled[np.arange(1, buckets) * len(sampled) // buckets]) if len(sampled) else sampled
+    position = F.coalesce(F.col(order_col).cast("double"), F.lit(float("-inf"))).alias("_position")
+    bucketed = Bucketizer(splits=[float("-inf"), *cuts.tolist(), float("inf")], inputCol="_position",
+                          outputCol=bucket_col).transform(df.select("*", position)).drop("_position")
+    return bucketed.withColumn(bucket_col, F.col(bucket_col).cast("long")), len(cuts) + 1
 
 
 def _keys(keys) -> list[str]:

@@ -43,6 +43,12 @@ EXTENDED_EDIT_COLUMNS = ["isMinor", "isNew", "isUnpatrolled", "isBotEdit", "isSp
 # Column order of the durable ingest table: the key first, then the public columns.
 INGEST_COLUMNS = ["seq", "timestamp", "channel", "title", "diffUrl", "user", "byteDiff", "summary"]
 
+# Log actions of the wikis, in the order of their durable table.
+LOG_ACTION_COLUMNS = ["seq", "timestamp", "channel", "log_type", "action", "user", "detail", "page", "moved_to"]
+
+LOG_ACTION_SCHEMA = StructType([StructField("seq", LongType()), StructField("timestamp", TimestampType())]
+                               + [StructField(name, StringType()) for name in LOG_ACTION_COLUMNS[2:]])
+
 # The five public tweet columns.
 TWEET_COLUMNS = ["text", "user", "lang", "createdDate", "isRetweeted"]
 

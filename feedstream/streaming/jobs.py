@@ -22,6 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import BooleanType, IntegerType, LongType, StructField, StructType
 
 from feedstream.operators.edits import DEFAULT_CHANNEL, decoded_edits, valid_edits, with_flags
+from feedstream.operators.log_actions import log_actions
 from feedstream.operators.ordered import dense_numbering
 from feedstream.operators.tweets import classify_lines, statuses
 from feedstream.schemas import (
@@ -29,6 +30,8 @@ from feedstream.schemas import (
     EDIT_SCHEMA,
     EXTENDED_EDIT_COLUMNS,
     INGEST_COLUMNS,
+    LOG_ACTION_COLUMNS,
+    LOG_ACTION_SCHEMA,
     TWEET_COLUMNS,
 )
 from feedstream.sources.logs import read_log
@@ -132,6 +135,26 @@ def _ingest_schema(extended: bool) -> StructType:
     return StructType(fields)
 
 
+def ingest_log_actions(spark: SparkSession, log_path: str, out: str, checkpoint: str,
+                       max_files: int | None = None, max_bytes: str | None = None,
+                       available_now: bool = True, name: str | None = None) -> StreamingQuery:
+    """Write the wikis' log actions (moves, deletions, blocks and others) into a durable table keyed by seq."""
+    stream = read_log(spark, log_path, streaming=True, max_files=max_files, max_bytes=max_bytes)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        append_new_keys(batch, batch_id, out, "seq")
+        batch.unpersist()
+
+    return _start(log_actions(stream), handle, checkpoint, name, available_now, None)
+
+
+def read_log_actions(spark: SparkSession, out: str) -> DataFrame:
+    """The table of log actions, empty before the first one arrives."""
+    df = read_table(spark, out)
+    return spark.createDataFrame([], LOG_ACTION_SCHEMA) if df is None else df.select(*LOG_ACTION_COLUMNS)
+
+
 def edit_stream_table(spark: SparkSession, log_path: str, name: str, out: str, checkpoint: str,
                       channel: str | None = DEFAULT_CHANNEL, max_files: int | None = None,
                       max_bytes: str | None = None, available_now: bool = True) -> StreamingQuery:
