@@ -26,6 +26,9 @@ HASHTAG_PATTERN = r"(?<![\p{L}\p{Nd}_])#([\p{L}\p{Nd}_]+)"
 # '@' then 1 to 15 ASCII letters, digits or '_', not preceded by a letter, digit or '_'.
 MENTION_PATTERN = r"(?<![\p{L}\p{Nd}_])@([A-Za-z0-9_]{1,15})"
 
+# The next number of a JSON text, after any strings and other characters since the last one.
+NUMBER_PATTERN = r'\G((?:[^"0-9-]++|"[^"\\]*+(?:\\(?s:.)[^"\\]*+)*+")*+)(-?[0-9][0-9.eE+-]*+)'
+
 INTEGER_TYPES = ["TINYINT", "SMALLINT", "INT", "BIGINT"]
 
 
@@ -52,6 +55,22 @@ def string_member(doc: Column, path: str) -> Column:
     return F.try_variant_get(doc, path, "string")
 
 
+def numbers_as_strings(line: Column) -> Column:
+    """The same JSON text with every number in quotes, which keeps its digits as they were written."""
+    return F.regexp_replace(line, NUMBER_PATTERN, '$1"$2"')
+
+
+def written_member(doc: Column, path: str) -> Column:
+    """A string or number member as written, from a document parsed after ``numbers_as_strings``; else null."""
+    return F.when(F.schema_of_variant(member(doc, path)) == "STRING", string_member(doc, path))
+
+
+def written_integer(doc: Column, path: str) -> Column:
+    """The 64-bit value of a member written as digits only, quoted or not; else null."""
+    written = written_member(doc, path)
+    return F.when(written.rlike("^-?[0-9]+$") & ~written.endswith("\n"), written.try_cast("bigint"))
+
+
 def line_kind(doc: Column) -> Column:
     text_type = F.schema_of_variant(member(doc, "$.text"))
     kind = F.when(F.coalesce(text_type == "STRING", F.lit(False)), F.lit("status"))

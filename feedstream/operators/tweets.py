@@ -48,6 +48,27 @@ def statuses(log: DataFrame, detail: bool = False) -> DataFrame:
     return classified.select(*columns)
 
 
+def written_statuses(log: DataFrame) -> DataFrame:
+    """Statuses of unevenly written logs: ids may be strings, and names and languages may be numbers.
+
+    Ids count when they are written as digits only; names and languages keep their characters. Everything else is
+    null there, and never costs the row. Copies of one seq are not merged here.
+    """
+    doc, written = F.col("doc"), F.col("written")
+    parsed = evaluated_once(log.select("seq", T.parse(F.col("line")).alias("doc"), T.parse(T.numbers_as_strings(F.col("line"))).alias("written")),
+                            LANDED_COLUMNS)
+    return parsed.where(T.line_kind(doc) == "status").select(
+        "seq",
+        T.written_integer(written, "$.id").alias("status_id"),
+        T.string_member(doc, "$.text").alias("text"),
+        T.written_member(written, "$.user.screen_name").alias("user"),
+        T.written_member(written, "$.lang").alias("lang"),
+        T.created_date(T.string_member(doc, "$.created_at")).alias("createdDate"),
+        T.is_retweet(doc).alias("isRetweeted"),
+        T.written_integer(written, "$.retweeted_status.id").alias("original_id"),
+        T.written_member(written, "$.retweeted_status.user.screen_name").alias("original_user"))
+
+
 def tweet_rows(tweets: DataFrame) -> DataFrame:
     return tweets.select(*TWEET_COLUMNS)
 

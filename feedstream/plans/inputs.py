@@ -11,6 +11,7 @@ from feedstream.sources.logs import read_commits, read_log, table_path
 
 EDIT_LOG = "irc_log"
 TWEET_LOG = "tweet_log"
+RELAY_LOG = "relay_log"
 COMMITS = "commits"
 
 
@@ -46,7 +47,7 @@ def commits(spark: SparkSession, tables: str) -> DataFrame:
 
 def log_by_name(spark: SparkSession, tables: str, name: str,
                 columns: tuple[str, ...] = ENVELOPE_COLUMNS) -> DataFrame:
-    if name not in (EDIT_LOG, TWEET_LOG):
+    if name not in (EDIT_LOG, TWEET_LOG, RELAY_LOG):
         raise ValueError(f"unknown feed log {name!r}")
     return spread(read_log(spark, table_path(tables, name)).select(*columns))
 

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from feedstream.functions.tweets import hashtags, mentions
 from feedstream.operators.edits import distinct_seq
-from feedstream.operators.tweets import classify_lines, in_language, notice_kinds
-from feedstream.plans.inputs import folded_statuses, tweet_log, unique_edits, unique_statuses
+from feedstream.operators.tweets import classify_lines, in_language, notice_kinds, written_statuses
+from feedstream.plans.inputs import RELAY_LOG, TWEET_LOG, folded_statuses, log_by_name, tweet_log, unique_edits, unique_statuses
 
 TOP_K = 10
 
@@ -212,3 +212,33 @@ def cross_feed_minute_activity(spark: SparkSession, tables: str) -> DataFrame:
     edits = unique_edits(spark, tables, keep=("received_ms",)).select("received_ms")
     tweets = unique_statuses(spark, tables).select("received_ms")
     return cross_feed(edits, tweets)
+
+
+def _topic(text):
+    """What names one topic in both feeds: lower case, without spaces and underscores."""
+    return F.translate(F.lower(text), " _", "")
+
+
+def topics_in_both(edits: DataFrame, tweets: DataFrame) -> DataFrame:
+    """Hours and topics with both a status that carries the hashtag and an edit of a page with that title.
+
+    Either feed is counted per hour and topic before they meet, so a hot hashtag or page is one row in the join.
+    """
+    hour = F.date_trunc("hour", F.timestamp_millis("received_ms")).alias("hour")
+    tags = F.array_distinct(F.transform(hashtags(F.col("text")), _topic))
+    tweeted = (tweets.select(hour, F.explode(tags).alias("topic")).where("topic <> ''")
+               .groupBy("hour", "topic").agg(F.count(F.lit(1)).alias("tweets")))
+    edited = (edits.select(hour, _topic(F.col("title")).alias("topic"), F.lower("channel").alias("channel")).where("topic <> ''")
+              .groupBy("hour", "topic").agg(F.count(F.lit(1)).alias("edits"), F.countDistinct("channel").alias("channels")))
+    return tweeted.join(edited, ["hour", "topic"]).select("hour", "topic", "tweets", "edits", "channels")
+
+
+def topics_in_both_feeds(spark: SparkSession, tables: str) -> DataFrame:
+    return topics_in_both(unique_edits(spark, tables, keep=("received_ms",)), folded_statuses(spark, tables))
+
+
+def tweet_reference_sql(spark: SparkSession, tables: str) -> DataFrame:
+    """Statuses of the direct and the relayed stream in one typed table, told apart by ``log``."""
+    logs = [distinct_seq(written_statuses(log_by_name(spark, tables, name))).select(F.lit(name).alias("log"), "*")
+            for name in (TWEET_LOG, RELAY_LOG)]
+    return logs[0].unionByName(logs[1])

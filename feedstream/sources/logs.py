@@ -16,7 +16,12 @@ from feedstream.schemas import COMMITS, ENVELOPE
 
 
 def pin_utc(spark: SparkSession) -> None:
-    """Feed times are UTC; day and hour boundaries follow the session time zone, so reading a feed pins it."""
+    """Session settings that decoding relies on, set whenever a feed is read.
+
+    Feed times are UTC, and day and hour boundaries follow the session time zone. A status may hold a JSON member
+    twice; the last one counts.
+    """
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     if spark.conf.get("spark.sql.session.timeZone", None) != "UTC":
         spark.conf.set("spark.sql.session.timeZone", "UTC")
 
