@@ -48,6 +48,7 @@ class BatchReport:
     """What each micro-batch of a job delivered, keyed by batch id (retries overwrite)."""
     rows: dict[int, int] = field(default_factory=dict)
     metrics: dict[int, dict] = field(default_factory=dict)
+    finished: bool = True  # whether a run of limited time consumed all that had landed
 
     def total(self) -> int:
         return sum(self.rows.values())
@@ -292,7 +293,8 @@ def console_tweets(spark: SparkSession, log_path: str, printed: str, checkpoint:
     """Print each micro-batch of decoded tweets in full, without truncating values.
 
     The rows reach the driver one partition at a time. The query is stopped after
-    ``run_seconds``, or earlier when ``available_now`` and all landed input is printed.
+    ``run_seconds``, or earlier when ``available_now`` and all landed input is printed; ``report.finished`` tells
+    which. A further run on the same checkpoint goes on where it stopped.
 
     Copies of a seq landing in different batches are printed once; the printed
     rows are kept in ``printed`` so a restart does not print them again.
@@ -317,7 +319,7 @@ def console_tweets(spark: SparkSession, log_path: str, printed: str, checkpoint:
 
     query = _start(stream, handle, checkpoint, "tweet_console", available_now, None)
     if run_seconds is not None:
-        query.awaitTermination(run_seconds)
+        report.finished = bool(query.awaitTermination(run_seconds))
         query.stop()
     return query
 
