@@ -21,16 +21,21 @@ from feedstream.session import work_root
 def editor_components(edits: DataFrame) -> DataFrame:
     """Connected components of editors linked by a shared page (same channel and title).
 
-    Editors and pages are the nodes, so a page with many editors adds one edge per
-    editor, not one per pair. Editors sort before pages, so the smallest node of a
-    component is its smallest editor.
+    Editors are numbered once, so the rounds move numbers only. Every editor of a page is linked to the one with the
+    smallest number there: a page adds one link per editor, not one per pair, and none if it has a single editor.
+    The component is named after its smallest editor.
     """
-    links = edits.select(F.struct(F.lit(0).alias("page"), F.col("user").alias("name"), F.lit("").alias("title")).alias("a"),
-                         F.struct(F.lit(1).alias("page"), F.col("channel").alias("name"), F.col("title")).alias("b"))
-    members = (connected_components(links.distinct()).where("node.page = 0")
-               .select(F.col("node.name").alias("user"), F.col("component.name").alias("component")))
-    sizes = members.groupBy("component").agg(F.count(F.lit(1)).alias("component_size"))
-    return members.join(sizes, "component").select("user", "component", "component_size")
+    work_root(edits.sparkSession)
+    page = ["channel", "title"]
+    pairs = edits.select("user", *page).distinct().checkpoint()
+    editors = pairs.select("user").distinct().withColumn("node", F.monotonically_increasing_id()).checkpoint()
+    members = pairs.join(editors, "user").select(*page, "node").checkpoint()
+    least = members.groupBy(*page).agg(F.min("node").alias("least"))
+    links = members.join(least, page).where("node <> least").select("node", "least")
+    found = (editors.join(connected_components(links), "node", "left")
+             .select("user", F.coalesce("component", "node").alias("number")))
+    names = found.groupBy("number").agg(F.min("user").alias("component"), F.count(F.lit(1)).alias("component_size"))
+    return found.join(names, "number").select("user", "component", "component_size")
 
 
 def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-6,
