@@ -23,7 +23,7 @@ from feedstream.llm.rows import store
 MAX_WORDS = 5
 MIN_COUNT = 100
 TOP = 2000
-TEXT_AT_ONCE = 1 << 23
+TEXT_AT_ONCE = 1 << 21
 FILTER_BITS_PER_PAIR = 16
 FILTER_BITS_AT_MOST = 1 << 28
 
