@@ -161,14 +161,14 @@ class BytePairs:
         texts = [self.marks.split(text) if marks and self.marks else [text] for text in texts]
         words = set()
         for parts in texts:
-            words.update(*map(_words, parts[::2]))
+            words.update(*map(words_of, parts[::2]))
         self._learn(words)
         known = self.known.__getitem__
         result = []
         for parts in texts:
-            ids = b"".join(map(known, _words(parts[0])))
+            ids = b"".join(map(known, words_of(parts[0])))
             for mark, part in zip(parts[1::2], parts[2::2]):
-                ids += self.added[mark].to_bytes(4, "little") + b"".join(map(known, _words(part)))
+                ids += self.added[mark].to_bytes(4, "little") + b"".join(map(known, words_of(part)))
             result.append(ids)
         return result
 
@@ -177,7 +177,8 @@ class BytePairs:
         return b"".join([self.bytes_of[number] for number in np.frombuffer(ids, "<u4").tolist()]).decode("utf-8", "replace")
 
 
-def _words(text: str) -> list[str]:
+def words_of(text: str) -> list[str]:
+    """A text cut before every space that stands before something visible."""
     if WIDE_SPACE.search(text):
         return WORD_START.split(text)
     first, *others = text.split(" ")

@@ -8,7 +8,8 @@ Matrices are compressed sparse rows over many texts at once.
 
 How often two ids are linked is counted over the whole corpus. Texts are kept in
 blocks of bounded size: each block sends one row for each of its different id pairs
-to be counted and gets their totals back, instead of one row for each link.
+to be counted, instead of one row for each link. If the totals of all pairs are few
+they go to every task; otherwise each block gets the totals of its own pairs.
 """
 
 from __future__ import annotations
@@ -25,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from feedstream.llm.byte_pairs import VOCABULARY, byte_pairs, default_file
+from feedstream.llm.byte_pairs import VOCABULARY, WIDE_SPACE, WORDS_KNOWN, byte_pairs, default_file
 from feedstream.llm.rows import store
 
 PIECES = "piece_bpe_32k.model"
@@ -33,6 +34,9 @@ BLOCK_BYTES = 4 << 20
 SLICE_TOKENS = 1 << 16
 ROWS_AT_ONCE = 1000
 
+# Totals of so many id pairs (17 bytes each) may be sent to every task; beyond that each block gets its own.
+PAIRS_SENT = 1 << 22
+
 
 class Rows(NamedTuple):
     """A sparse matrix of counts: row i has ``columns[starts[i]:starts[i + 1]]``, ascending."""
@@ -87,6 +91,9 @@ class Pieces:
         self.model = sentencepiece.SentencePieceProcessor(model_proto=model)
         self.bytes_of = [bytes([int(self.model.id_to_piece(i)[3:-1], 16)]) if self.model.is_byte(i)
                          else self.model.id_to_piece(i).replace("▁", " ").encode() for i in range(len(self.model))]
+        # Where no piece reaches over a space inside a text, words can be encoded one by one, and known ones looked up.
+        self.by_word = not any(" " in piece.lstrip(b" ").decode("utf-8", "replace") for piece in self.bytes_of)
+        self.known: dict[str, bytes] = {}
         self.sizes_a = np.array([len(token) for token in self.pairs.bytes_of])
         self.sizes_b = np.array([len(token) for token in self.bytes_of])
 
@@ -94,9 +101,21 @@ class Pieces:
         """Ids by either tokenizer; none for a text that is null, empty, or not given back by the second one."""
         spaced = [" " + text if text else "" for text in texts]
         for text, a in zip(spaced, self.pairs.encode(spaced, marks=False)):
-            b = self.model.encode(text[1:])
-            same = b"".join([self.bytes_of[i] for i in b]) == text.encode("utf-8", "replace")
-            yield np.frombuffer(a if same else b"", "<i4"), np.array(b if same else [], np.int32)
+            b = np.frombuffer(self._second(text), np.int32)
+            same = b"".join([self.bytes_of[i] for i in b.tolist()]) == text.encode("utf-8", "replace")
+            yield np.frombuffer(a if same else b"", "<i4"), b if same else b[:0]
+
+    def _second(self, text: str) -> bytes:
+        """The model's ids of a text that starts with the space which the model adds itself."""
+        if not self.by_word or WIDE_SPACE.search(text):
+            return np.array(self.model.encode(text[1:]), np.int32).tobytes()
+        words = text.split(" ")[1:]
+        if new := [word for word in set(words) if word not in self.known]:
+            if len(self.known) > WORDS_KNOWN:
+                self.known.clear()
+                new = list(set(words))
+            self.known.update(zip(new, (np.array(ids, np.int32).tobytes() for ids in self.model.encode(new, num_threads=1))))
+        return b"".join(map(self.known.__getitem__, words))
 
 
 @cache
@@ -104,6 +123,12 @@ def _pieces(vocabulary: str, model: bytes) -> Pieces:
     return Pieces(vocabulary, model)
 
 
+def _some_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The batches in parts, so that little is held at once."""
+    for batch in batches:
+        yield from (batch.slice(start, ROWS_AT_ONCE) for start in range(0, batch.num_rows, ROWS_AT_ONCE))
+
+
 def _lists(rows: list[np.ndarray]) -> pa.Array:
     ends = np.cumsum([0] + [len(row) for row in rows])
     return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(rows or [np.zeros(0, np.int32)]), pa.int32()))
@@ -148,7 +173,8 @@ class _Spelling:
         return self.tokens[code].tolist(), ends
 
 
-def aligned(docs: DataFrame, vocabulary: str, model: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def aligned(docs: DataFrame, vocabulary: str, model: str, id_col: str = "doc_id", text_col: str = "text",
+            pairs_sent: int = PAIRS_SENT) -> DataFrame:
     """For every row its id and how the tokens of both tokenizers meet in its text.
 
     ``vocabulary`` and ``model`` are paths on the driver: a byte-level vocabulary, applied to the text after a space,
@@ -167,7 +193,7 @@ def aligned(docs: DataFrame, vocabulary: str, model: str, id_col: str = "doc_id"
 
     def tokenise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces, block, size = _pieces(*files.value), TaskContext.get().partitionId() << 32, 0
-        for batch in (batch.slice(start, ROWS_AT_ONCE) for batch in batches for start in range(0, batch.num_rows, ROWS_AT_ONCE)):
+        for batch in _some_rows(batches):
             a, b = zip(*pieces.both(batch.column("text").to_pylist()))
             blocks = []
             for ids in a:
@@ -225,11 +251,17 @@ def aligned(docs: DataFrame, vocabulary: str, model: str, id_col: str = "doc_id"
                                      "aligned-pairs"))
     counts = pairs.groupBy("pair").agg(F.sum("links").alias("total"))
     highest = F.max("total").over(Window.partitionBy(F.col("pair").bitwiseAND(0xFFFFFFFF)))
-    totals = pairs.select("block", "pair").join(counts.withColumn("best", F.col("total") == highest), "pair")
+    totals = spark.read.parquet(store(counts.withColumn("best", F.col("total") == highest), "aligned-totals"))
     result = T.StructType([key] + [T.StructField(name, T.LongType()) for name in
                                    ("n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum")] + [T.StructField("groups", T.StringType())])
-    return (tokens.groupBy("block").cogroup(totals.groupBy("block")).applyInArrow(summed, result)
-            .withColumnRenamed("id", id_col))
+    if totals.count() <= pairs_sent:
+        sent = spark.sparkContext.broadcast(totals.toArrow())
+        found = tokens.mapInArrow(lambda batches: (part for rows in _some_rows(batches) for part in summed(
+            pa.Table.from_batches([rows]), sent.value).to_batches()), result)
+    else:
+        own = pairs.select("block", "pair").join(totals, "pair")
+        found = tokens.groupBy("block").cogroup(own.groupBy("block")).applyInArrow(summed, result)
+    return found.withColumnRenamed("id", id_col)
 
 
 def alignment_report(spark: SparkSession, tables: str, vocabulary: str | None = None, model: str | None = None) -> DataFrame:

@@ -104,9 +104,10 @@ def plain_alignment(rows: list[tuple]) -> dict:
 def test_alignment_of_odd_texts(spark):
     rows = list(enumerate(odd_texts()))
     docs = spark.createDataFrame([(*row, "clash") for row in rows], "doc_id int, text string, groups string")
-    got = {r.doc_id: tuple(r)[1:] for r in aligned(docs, VOCABULARY, MODEL).collect()}
     want = plain_alignment(rows)
-    assert {i for i in want if got[i] != want[i]} == set()
+    for pairs_sent in (0, 1 << 20):
+        got = {r.doc_id: tuple(r)[1:] for r in aligned(docs, VOCABULARY, MODEL, pairs_sent=pairs_sent).collect()}
+        assert {i for i in want if got[i] != want[i]} == set()
     assert aligned(docs.limit(0), VOCABULARY, MODEL).count() == 0
 
 
