@@ -34,7 +34,7 @@ PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p
 WORD_START = regex.compile(r"(?= \S)", regex.V1)
 WIDE_SPACE = re.compile(r" (?!\S)")
 
-WORDS_KNOWN = 1 << 18
+WORDS_KNOWN = 1 << 17
 TEXT_AT_ONCE = 1 << 22
 END, GONE = -1, -2
 

@@ -32,7 +32,7 @@ from feedstream.llm.rows import store
 PIECES = "piece_bpe_32k.model"
 BLOCK_BYTES = 4 << 20
 SLICE_TOKENS = 1 << 16
-ROWS_AT_ONCE = 1000
+ROWS_AT_ONCE = 500
 
 # Totals of so many id pairs (17 bytes each) may be sent to every task; beyond that each block gets its own.
 PAIRS_SENT = 1 << 22
@@ -203,6 +203,9 @@ def aligned(docs: DataFrame, vocabulary: str, model: str, id_col: str = "doc_id"
                     block, size = block + 1, 0
             yield pa.RecordBatch.from_arrays(
                 [batch.column("id"), pa.array(blocks, pa.int64()), _lists(list(a)), _lists(list(b))], ["id", "block", "a", "b"])
+        # Later stages look up no words, and the worker lives on.
+        pieces.known.clear()
+        pieces.pairs.known.clear()
 
     def pairs_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = _pieces(*files.value)
