@@ -173,6 +173,23 @@ class _Spelling:
         return self.tokens[code].tolist(), ends
 
 
+@cache
+def _spelling(vocabulary: str, model: bytes) -> _Spelling:
+    return _Spelling(_pieces(vocabulary, model))
+
+
+class Totals(NamedTuple):
+    """Id pairs in ascending order, the links that each has in the corpus, and whether these are its second id's most."""
+    pairs: np.ndarray
+    links: np.ndarray
+    best: np.ndarray
+
+
+def _in_order(totals: pa.Table) -> Totals:
+    order = np.argsort(np.asarray(totals.column("pair")))
+    return Totals(*[np.asarray(totals.column(name))[order] for name in ("pair", "total", "best")])
+
+
 def aligned(docs: DataFrame, vocabulary: str, model: str, id_col: str = "doc_id", text_col: str = "text",
             pairs_sent: int = PAIRS_SENT) -> DataFrame:
     """For every row its id and how the tokens of both tokenizers meet in its text.
@@ -220,12 +237,10 @@ def aligned(docs: DataFrame, vocabulary: str, model: str, id_col: str = "doc_id"
                 yield pa.RecordBatch.from_arrays([pa.array(np.full(len(pairs), blocks[start] if len(blocks) else 0)), pa.array(pairs),
                                                   pa.array(links)], ["block", "pair", "links"])
 
-    def summed(tokens: pa.Table, totals: pa.Table) -> pa.Table:
+    def summed(tokens: pa.Table, totals: Totals) -> pa.Table:
         pieces = _pieces(*files.value)
-        spelling = _Spelling(pieces)
-        pairs = np.asarray(totals.column("pair"))
-        order = np.argsort(pairs)
-        pairs, count, best = pairs[order], np.asarray(totals.column("total"))[order], np.asarray(totals.column("best"))[order]
+        spelling = _spelling(*files.value)
+        pairs, count, best = totals
         columns = {name: [] for name in ("n_groups", "n_links", "n_best", "count_sum", "groups")}
         tokens = tokens.combine_chunks()
         side_a, side_b = (tokens.column(name).combine_chunks() for name in ("a", "b"))
@@ -258,12 +273,13 @@ def aligned(docs: DataFrame, vocabulary: str, model: str, id_col: str = "doc_id"
     result = T.StructType([key] + [T.StructField(name, T.LongType()) for name in
                                    ("n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum")] + [T.StructField("groups", T.StringType())])
     if totals.count() <= pairs_sent:
-        sent = spark.sparkContext.broadcast(totals.toArrow())
+        sent = spark.sparkContext.broadcast(_in_order(totals.toArrow()))
         found = tokens.mapInArrow(lambda batches: (part for rows in _some_rows(batches) for part in summed(
             pa.Table.from_batches([rows]), sent.value).to_batches()), result)
     else:
         own = pairs.select("block", "pair").join(totals, "pair")
-        found = tokens.groupBy("block").cogroup(own.groupBy("block")).applyInArrow(summed, result)
+        found = tokens.groupBy("block").cogroup(own.groupBy("block")).applyInArrow(
+            lambda rows, table: summed(rows, _in_order(table)), result)
     return found.withColumnRenamed("id", id_col)
 
 
