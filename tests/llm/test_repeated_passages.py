@@ -53,3 +53,19 @@ def test_passages_between_differing_neighbours(spark):
     got = {r.doc_id: (r.n_bytes, r.n_removed, len(r.removed), hashlib.sha256(r.kept_bytes).hexdigest())
            for r in without_repeats(spark.createDataFrame(rows, "doc_id int, text string")).collect()}
     assert got == plain(rows)
+
+
+def test_planted_passages_of_known_length(spark):
+    """Passages made up for the test go from every text that has them if they are 400 bytes or longer, and only then."""
+    rng = random.Random(12)
+
+    def noise(size: int) -> str:
+        return "".join(rng.choices("abcdefgh ", k=size))
+    lengths = [50, 317, 399, 400, 401, 650, 3000]
+    rows = [(10 * i + copy, f"{noise(300)}{copy}{passage}{copy + 5}{noise(200)}", length)
+            for i, length in enumerate(lengths) for passage in [noise(length)] for copy in range(3)]
+    found = without_repeats(spark.createDataFrame(rows, "doc_id long, text string, planted int")).collect()
+    assert len(found) == len(rows)
+    for row in found:
+        spans = [(301, 301 + row.planted)] if row.planted >= 400 else []
+        assert [tuple(span) for span in row.removed] == spans, row.planted
