@@ -20,6 +20,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -96,6 +97,8 @@ class Pieces:
         self.known: dict[str, bytes] = {}
         self.sizes_a = np.array([len(token) for token in self.pairs.bytes_of])
         self.sizes_b = np.array([len(token) for token in self.bytes_of])
+        # Ids travel between tasks as bytes, two each where the vocabularies allow it.
+        self.id_type = np.dtype("<u2" if max(len(self.sizes_a), len(self.sizes_b)) <= 1 << 16 else "<u4")
 
     def both(self, texts: list[str | None]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Ids by either tokenizer; none for a text that is null, empty, or not given back by the second one."""
@@ -129,21 +132,16 @@ def _some_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from (batch.slice(start, ROWS_AT_ONCE) for start in range(0, batch.num_rows, ROWS_AT_ONCE))
 
 
-def _lists(rows: list[np.ndarray]) -> pa.Array:
-    ends = np.cumsum([0] + [len(row) for row in rows])
-    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(rows or [np.zeros(0, np.int32)]), pa.int32()))
-
-
-def _slices(a: pa.Array, b: pa.Array) -> Iterator[tuple[slice, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
-    """Some rows at a time, so that matrices stay small: the rows, ids of both sides, and tokens per row of both."""
-    counts_a, counts_b = (np.asarray(side.value_lengths().fill_null(0)) for side in (a, b))
-    values_a, values_b = (np.asarray(side.flatten()) for side in (a, b))
-    starts_a, starts_b = np.append(0, np.cumsum(counts_a)), np.append(0, np.cumsum(counts_b))
+def _slices(a: pa.Array, b: pa.Array, id_type: np.dtype) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Some rows at a time, so that matrices stay small: ids of both sides, and the first side's tokens per row."""
+    rows_a, rows_b = a.to_pylist(), b.to_pylist()
+    ends = np.cumsum([len(ids) // id_type.itemsize for ids in rows_a])
     first = 0
-    while first < len(a):
-        last = max(first + 1, int(np.searchsorted(starts_a, starts_a[first] + SLICE_TOKENS, "right")) - 1)
-        yield (slice(first, last), values_a[starts_a[first]:starts_a[last]], values_b[starts_b[first]:starts_b[last]],
-               counts_a[first:last], counts_b[first:last])
+    while first < len(rows_a):
+        before = ends[first - 1] if first else 0
+        last = max(first + 1, int(np.searchsorted(ends, before + SLICE_TOKENS, "right")))
+        yield (np.frombuffer(b"".join(rows_a[first:last]), id_type), np.frombuffer(b"".join(rows_b[first:last]), id_type),
+               np.diff(ends[first:last], prepend=before))
         first = last
 
 
@@ -219,7 +217,9 @@ def aligned(docs: DataFrame, vocabulary: str, model: str, id_col: str = "doc_id"
                 if size >= BLOCK_BYTES:
                     block, size = block + 1, 0
             yield pa.RecordBatch.from_arrays(
-                [batch.column("id"), pa.array(blocks, pa.int64()), _lists(list(a)), _lists(list(b))], ["id", "block", "a", "b"])
+                [batch.column("id"), pa.array(blocks, pa.int64()),
+                 *[pa.array([ids.astype(pieces.id_type).tobytes() for ids in side], pa.binary()) for side in (a, b)]],
+                ["id", "block", "a", "b"])
         # Later stages look up no words, and the worker lives on.
         pieces.known.clear()
         pieces.pairs.known.clear()
@@ -232,7 +232,7 @@ def aligned(docs: DataFrame, vocabulary: str, model: str, id_col: str = "doc_id"
             for start, end in zip(np.append(0, edges), np.append(edges, len(blocks))):
                 part = batch.slice(start, end - start)
                 found = [_linked(align(pieces.sizes_a[a], pieces.sizes_b[b]).links, a, b)
-                         for _, a, b, _, _ in _slices(part.column("a"), part.column("b"))]
+                         for a, b, _ in _slices(part.column("a"), part.column("b"), pieces.id_type)]
                 pairs, links = np.unique(np.concatenate(found or [np.zeros(0, np.int64)]), return_counts=True)
                 yield pa.RecordBatch.from_arrays([pa.array(np.full(len(pairs), blocks[start] if len(blocks) else 0)), pa.array(pairs),
                                                   pa.array(links)], ["block", "pair", "links"])
@@ -244,7 +244,7 @@ def aligned(docs: DataFrame, vocabulary: str, model: str, id_col: str = "doc_id"
         columns = {name: [] for name in ("n_groups", "n_links", "n_best", "count_sum", "groups")}
         tokens = tokens.combine_chunks()
         side_a, side_b = (tokens.column(name).combine_chunks() for name in ("a", "b"))
-        for _, a, b, counts_a, _ in _slices(side_a, side_b):
+        for a, b, counts_a in _slices(side_a, side_b, pieces.id_type):
             found = align(pieces.sizes_a[a], pieces.sizes_b[b])
             at = np.searchsorted(pairs, _linked(found.links, a, b))
             ends = np.cumsum(counts_a)
@@ -258,12 +258,12 @@ def aligned(docs: DataFrame, vocabulary: str, model: str, id_col: str = "doc_id"
             cuts = np.append(0, spelled)[group_ends].tolist()
             columns["groups"] += ["".join(words[start:end])[:-1] for start, end in zip(cuts, cuts[1:])]
         numbers = {name: pa.array(np.concatenate(column), pa.int64()) for name, column in columns.items() if name != "groups"}
-        lengths = {f"n_{side}": column.value_lengths().cast(pa.int64()) for side, column in (("a", side_a), ("b", side_b))}
+        lengths = {f"n_{side}": pc.divide(pc.binary_length(column), pieces.id_type.itemsize).cast(pa.int64())
+                   for side, column in (("a", side_a), ("b", side_b))}
         return pa.table({"id": tokens.column("id"), **lengths, **numbers, "groups": pa.array(columns["groups"], pa.string())})
 
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    numbers = T.ArrayType(T.IntegerType())
-    schema = T.StructType([key, T.StructField("block", T.LongType()), T.StructField("a", numbers), T.StructField("b", numbers)])
+    schema = T.StructType([key, T.StructField("block", T.LongType()), T.StructField("a", T.BinaryType()), T.StructField("b", T.BinaryType())])
     tokens = spark.read.parquet(store(texts.mapInArrow(tokenise, schema), "aligned-tokens"))
     pairs = spark.read.parquet(store(tokens.select("block", "a", "b").mapInArrow(pairs_of, "block long, pair long, links long"),
                                      "aligned-pairs"))
