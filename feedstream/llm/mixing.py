@@ -1,24 +1,25 @@
 """Mix documents of several sources to given token totals by entropy balancing.
 
 Among all document rates that meet the token total of each source, the
-balanced ones are closest (in relative entropy over tokens) to taking every
-document once. Their dual has one multiplier per source; Newton steps solve it
-for all sources in parallel, rates are the exponentials of the multipliers, and
-rounding turns them into whole copies.
+balanced ones are closest (in relative entropy over documents) to taking every
+document once. They are exponentials of multiplier times document size, so a
+source that must shrink gives up long documents first, and one that must grow
+repeats these first. Newton steps on the convex dual find the multipliers, for all
+sources in parallel and over counted sizes instead of single documents; rounding
+turns the rates into whole copies.
 """
 
 from __future__ import annotations
 
-import math
-
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from feedstream.llm.rows import ROW, field, packed, unpacked
+from feedstream.llm.rows import ROW, field, packed, store, unpacked
 
 WORD = r"[^\x20\x09-\x0D]+"
-NEWTON_STEPS = 40
+NEWTON_STEPS = 200
 ROUNDING_GROUP = 20_000
 
 
@@ -56,23 +57,44 @@ def weighted_targets(sources: DataFrame, weights: tuple[float, ...] = (5, 2, 1),
             .select("source", "source_size", "target"))
 
 
-def balanced_rate(source_size: Column, target: Column, most_copies: float) -> Column:
-    """exp(multiplier) where the source's rated tokens equal its target, by Newton steps on the dual.
+def balanced_rates(sizes: np.ndarray, members: np.ndarray, target: float, most_copies: float) -> np.ndarray:
+    """exp(multiplier * size) for each document size of one source, so that the rated tokens meet the target.
 
-    The dual's gradient, size * exp(m) - target, is convex and rising, so steps
-    from the largest allowed rate come down to the root without overshooting.
+    ``members`` counts the documents of each size. Rates stop at ``most_copies``; wordless documents are taken
+    once. The dual's gradient is the excess of rated tokens over the target and rises with the multiplier. A
+    Newton step that leaves the stretch known to hold the root is replaced by the middle of that stretch.
     """
-    step = lambda m, _: m - 1 + target / (source_size * F.exp(m))
-    root = F.aggregate(F.sequence(F.lit(1), F.lit(NEWTON_STEPS)), F.lit(math.log(most_copies)), step)
-    return F.when(source_size > 0, F.exp(root)).otherwise(F.lit(0.0))
+    tokens = sizes * members
+    if target >= most_copies * tokens.sum():
+        return np.where(sizes > 0, float(most_copies), 1.0)
+    if target <= 0:
+        return np.where(sizes > 0, 0.0, 1.0)
+    # Sizes relative to their mean keep multipliers near 1; the largest one takes every document most_copies times.
+    relative, top = sizes * (members.sum() / tokens.sum()), np.log(most_copies)
+    rates_at = lambda multiplier: np.exp(np.minimum(multiplier * relative, top))
+    low, high, multiplier = -1.0, top / relative[sizes > 0].min(), 0.0
+    while rates_at(low) @ tokens > target:
+        low *= 2
+    for _ in range(NEWTON_STEPS):
+        rates = rates_at(multiplier)
+        excess = rates @ tokens - target
+        if abs(excess) <= 1e-9 * target:
+            break
+        low, high = (low, multiplier) if excess > 0 else (multiplier, high)
+        slope = (rates * tokens * relative)[multiplier * relative < top].sum()
+        multiplier = multiplier - excess / slope if slope > 0 else high
+        if not low < multiplier < high:
+            multiplier = (low + high) / 2
+    return rates
 
 
 def _whole_copies(most_copies: int):
     def plan(sizes: pd.DataFrame) -> pd.DataFrame:
         """Copies for each document size of one source, largest first, each size making up for the error so far."""
         sizes = sizes.sort_values("size", ascending=False)
+        rates = balanced_rates(sizes["size"].to_numpy(float), sizes["members"].to_numpy(float), sizes["target"].iloc[0], most_copies)
         owed, copies = 0.0, []
-        for size, count, rate in zip(sizes["size"], sizes["members"], sizes["rate"]):
+        for size, count, rate in zip(sizes["size"], sizes["members"], rates):
             owed += rate * count * size
             wanted = owed / size if size else rate * count
             copies.append(int(min(max(round(wanted), 0), most_copies * count)))
@@ -81,8 +103,14 @@ def _whole_copies(most_copies: int):
     return plan
 
 
+def counted_sizes(docs: DataFrame, source_col: str = "source", text_col: str = "text") -> DataFrame:
+    """How many documents (``members``) of each source have each ``size`` in words, as a stored table."""
+    sized = docs.select(F.col(source_col).cast("string").alias("source"), word_count(F.col(text_col)).alias("size"))
+    return docs.sparkSession.read.parquet(store(sized.groupBy("source", "size").agg(F.count("*").alias("members")), "mixed-sizes"))
+
+
 def mix_to_targets(docs: DataFrame, targets: DataFrame, source_col: str = "source", id_col: str = "doc_id",
-                   text_col: str = "text", most_copies: int = 2) -> DataFrame:
+                   text_col: str = "text", most_copies: int = 2, sizes: DataFrame | None = None) -> DataFrame:
     """Add ``size``, ``source_size``, ``target`` and ``copies`` (0 to ``most_copies``) to every document.
 
     ``targets`` has one row per source: source, source_size, target. A source's
@@ -91,16 +119,15 @@ def mix_to_targets(docs: DataFrame, targets: DataFrame, source_col: str = "sourc
     id and text orders them, in groups of bounded length, and copies are spread
     evenly along that order, so reruns agree and a hot source is never one task.
     Null sources form a source of their own; an empty table gives an empty one.
+    Pass ``counted_sizes`` of the same documents as ``sizes`` to save reading the texts for them again.
     """
     key = F.concat(F.when(F.col("source").isNull(), "-").otherwise("+"), F.coalesce("source", F.lit("")))
     sized = packed(docs).select(
         ROW, word_count(field(text_col)).alias("size"), field(source_col).cast("string").alias("source"),
         F.xxhash64(field(id_col), field(text_col)).alias("place")).withColumn("source_key", key)
-    rates = (targets.withColumn("source_key", key)
-             .withColumn("rate", balanced_rate(F.col("source_size"), F.col("target"), most_copies))
-             .select("source_key", "source_size", "target", "rate"))
-    plan = (sized.groupBy("source_key", "size").agg(F.count("*").alias("members"))
-            .join(rates, "source_key")
+    sizes = counted_sizes(docs, source_col, text_col) if sizes is None else sizes
+    plan = (sizes.withColumn("source_key", key).drop("source")
+            .join(targets.select(key.alias("source_key"), "source_size", "target"), "source_key")
             .groupBy("source_key").applyInPandas(
                 _whole_copies(most_copies), "source_key string, size long, members long, copies long, "
                                             "source_size long, target double"))
@@ -118,9 +145,9 @@ def mix_to_targets(docs: DataFrame, targets: DataFrame, source_col: str = "sourc
 
 def source_mix(docs: DataFrame) -> DataFrame:
     """Every document with its size in words and its copies in the default mix of all sources."""
-    sized = packed(docs).withColumn("words", word_count(field("text")))
-    sources = sized.groupBy(field("source").cast("string").alias("source")).agg(F.sum("words").alias("source_size"))
-    return mix_to_targets(docs, weighted_targets(sources))
+    sizes = counted_sizes(docs)
+    sources = sizes.groupBy("source").agg(F.sum(F.col("size") * F.col("members")).alias("source_size"))
+    return mix_to_targets(docs, weighted_targets(sources), sizes=sizes)
 
 
 def mixed_sources(spark: SparkSession, tables: str) -> DataFrame:

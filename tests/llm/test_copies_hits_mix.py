@@ -3,12 +3,13 @@
 import math
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from feedstream.llm.contamination import benchmark_contamination, benchmark_hits
 from feedstream.llm.exact_copies import equal_text_groups, exact_copy_report
-from feedstream.llm.mixing import mix_to_targets, mixed_sources, source_mix, weighted_targets
+from feedstream.llm.mixing import balanced_rates, mixed_sources, source_mix, weighted_targets
 from tests.llm import brute
 
 DOCS = "doc_id long, text string, source string, kept int, size int"
@@ -96,6 +97,17 @@ def test_mix_meets_targets(spark, sf001):
     assert sorted(map(tuple, rows)) == sorted(map(tuple, mixed_sources(spark, sf001).collect()))
 
 
+@pytest.mark.parametrize("share", [0.0, 0.01, 0.4, 1.0, 1.3, 1.99, 2.0])
+def test_rates_are_tilted_by_size(share):
+    sizes, members = np.array([0.0, 1, 5, 40, 900, 100_000]), np.array([3.0, 1000, 10, 70, 9, 1])
+    total = sizes @ members
+    rates = balanced_rates(sizes, members, share * total, 2)
+    assert rates @ (sizes * members) == pytest.approx(share * total, rel=1e-6) and rates[0] == 1
+    free = (rates > 1e-300) & (rates < 2) & (sizes > 0)
+    multipliers = np.log(rates[free]) / sizes[free]
+    assert np.allclose(multipliers, multipliers[:1], rtol=1e-6, atol=1e-15)
+
+
 def test_mix_of_odd_documents(spark):
     random.seed(3)
     rows = [(i % 50, " ".join(["w"] * random.randrange(9)) if i % 7 else None, random.choice(["a", None, "null"]), 1, 1)
