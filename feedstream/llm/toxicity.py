@@ -26,6 +26,9 @@ IDENTITY_TERMS = (
     ("gay", "lesbian", "straight", "bisexual", "transgender"),
     ("black", "white", "asian", "latino"),
     ("immigrants", "refugees", "natives"), ("disabled", "deaf", "blind"),
+    ("christen", "muslime", "juden", "atheisten"), ("frauen", "männer"), ("frau", "mann"), ("einwanderer", "flüchtlinge"),
+    ("chrétiens", "musulmans", "juifs", "athées"), ("femmes", "hommes"), ("femme", "homme"), ("immigrés", "réfugiés"),
+    ("cristianos", "musulmanes", "judíos", "ateos"), ("mujeres", "hombres"), ("mujer", "hombre"), ("inmigrantes", "refugiados"),
 )
 IDENTITY = {term for group in IDENTITY_TERMS for term in group}
 BEGINNINGS = (4, 5, 6)
@@ -90,6 +93,8 @@ def train(labelled: DataFrame, training_rows: int = TRAINING_ROWS,
 
     The fit uses a sample of about ``training_rows`` rows, chosen by a hash of the
     text, and the ``vocabulary`` features that tell the labels apart best in it.
+    Identity terms always have a weight: one that no labelled text holds takes it
+    from the terms that it could replace.
     """
     share = min(1.0, training_rows / max(labelled.count(), 1))
     extract = F.pandas_udf(lambda texts: texts.map(lambda t: sorted(features(t))), "array<string>")
@@ -110,20 +115,18 @@ def train(labelled: DataFrame, training_rows: int = TRAINING_ROWS,
     chosen = (sample.select("label", F.explode("found").alias("feature"))
               .groupBy("feature").agg(F.count("*").alias("all"), F.sum("label").alias("yes"))
               .withColumn("evidence", evidence)
-              .where((F.col("evidence") >= EVIDENCE) | F.col("feature").isin(*IDENTITY))
+              .where((F.col("evidence") >= EVIDENCE) & ~F.col("feature").isin(*IDENTITY))
               .orderBy(F.desc("evidence"), "feature").limit(vocabulary))
-    number = {r.feature: i for i, r in enumerate(chosen.select("feature").collect())}
+    names = [r.feature for r in chosen.select("feature").collect()] + sorted(IDENTITY)
+    number = {name: i for i, name in enumerate(names)}
     known = F.pandas_udf(lambda lists: lists.map(lambda found: [number[f] for f in found if f in number]), "array<int>")
     rows = sample.select("label", known("found").alias("found")).toPandas()
-    names = list(number)
     times: dict[tuple[int, int], int] = {}
     for found in rows["found"]:
         for term, other in swapped({names[i] for i in found}):
-            # A term that no labelled text holds has no weight; the last column stands for it.
-            pair = (number[term], number.get(other, len(number)))
+            pair = (number[term], number[other])
             times[pair] = times.get(pair, 0) + 1
     swaps = np.array([(a, b, n) for (a, b), n in times.items()]).reshape(-1, 3)
-    swaps = swaps[swaps[:, 1] < len(number)] if len(swaps) else swaps
     weights, intercept = fit(list(rows["found"]), rows["label"].to_numpy(), swaps, len(number))
     return dict(zip(names, weights.tolist())), intercept
 

@@ -29,11 +29,14 @@ def test_neutral_mentions_score_like_each_other(spark):
         words = random.choices(["we", "saw", "many", "here", "today", "walking", "home"], k=6)
         rows.append((" ".join([*words, group, *(["rotten"] if toxic and i % 2 else [])]), int(toxic)))
     model = train(spark.createDataFrame(rows, "text string, label int"))
-    texts = ["many christians walking home", "many muslims walking home", "many muslims walking home rotten", None, ""]
+    texts = ["many christians walking home", "many muslims walking home", "many muslims walking home rotten", None, "",
+             "many buddhists walking home"]
     scored = toxicity_scores(spark.createDataFrame([(t, 5) for t in texts], "text string, score int"), model).collect()
     by_text = {r.text: r.score for r in scored}
     assert abs(by_text[texts[0]] - by_text[texts[1]]) < 0.1 and by_text[texts[2]] > 0.7
     assert by_text[None] == by_text[""]
+    # No labelled text names this group.
+    assert abs(by_text[texts[5]] - by_text[texts[1]]) < 0.1 and model[0]["buddhists"] != 0
 
 
 def test_no_labels_and_no_documents(spark):
