@@ -29,11 +29,21 @@ MENTION_PATTERN = r"(?<![\p{L}\p{Nd}_])@([A-Za-z0-9_]{1,15})"
 # The next number of a JSON text, after any strings and other characters since the last one.
 NUMBER_PATTERN = r'\G((?:[^"0-9-]++|"[^"\\]*+(?:\\(?s:.)[^"\\]*+)*+")*+)(-?[0-9][0-9.eE+-]*+)'
 
+LINE_END = "end of the landed line"
+
 INTEGER_TYPES = ["TINYINT", "SMALLINT", "INT", "BIGINT"]
 
 
 def parse(line: Column) -> Column:
-    return F.try_parse_json(line)
+    """The line's JSON value as a VARIANT; null if the line is no JSON or holds anything after that value.
+
+    The parser stops at the end of the first value. So the line is read as the first element of an array, and only
+    counts if the mark written behind it is the second one. Both elements are always looked at, because the parse
+    is shared between them only outside conditions.
+    """
+    both = F.try_parse_json(F.concat(F.lit("["), line, F.lit(f',"{LINE_END}"]')))
+    whole = F.try_variant_get(both, "$[1]", "string") == LINE_END
+    return F.get(F.array(F.variant_get(both, "$[0]", "variant")), whole.cast("int") - 1)
 
 
 def member(doc: Column, path: str) -> Column:

@@ -199,8 +199,8 @@ def numbered_edits(spark: SparkSession, log_path: str, out: str, checkpoint: str
                    max_bytes: str | None = None, available_now: bool = True, name: str | None = None) -> StreamingQuery:
     """Number one channel's accepted edits 0, 1, 2, ... across micro-batches and restarts.
 
-    Each batch stores its base offset and row count in ``<out>/_bases``; a retry
-    reads the same base and rewrites the same numbers. Numbers follow seq order
+    Each batch stores its base offset and row count in ``<out>/bases``, where the
+    next one finds its own base; a retry rewrites the same numbers. Numbers follow seq order
     within a batch and the landing order across batches (segments land in seq order).
     """
     stream = read_log(spark, log_path, streaming=True, max_files=max_files, max_bytes=max_bytes)
@@ -226,16 +226,7 @@ def _numbered(spark: SparkSession, stream: DataFrame, project, out: str, checkpo
     def handle(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
         batch = batch.persist()
-        bases = read_table(session, bases_path)
-        stored = None
-        base = 0
-        if bases is not None:
-            mine = bases.where(F.col("batch") == batch_id).select("base").first()
-            stored = None if mine is None else int(mine["base"])
-            prev = (bases.where(F.col("batch") < batch_id)
-                    .agg(F.max(F.col("base") + F.col("rows")).alias("next")).first())
-            base = int(prev["next"]) if prev is not None and prev["next"] is not None else 0
-        base = stored if stored is not None else base
+        base = _next_number(session, bases_path, batch_id)
         written = append_new_keys(project(batch), batch_id, rows_path, "seq",
                                   prepare=lambda fresh: dense_numbering(fresh, ["seq"], "event_offset", start=base))
         count = written.count()
@@ -245,6 +236,18 @@ def _numbered(spark: SparkSession, stream: DataFrame, project, out: str, checkpo
     return _start(stream, handle, checkpoint, name, available_now, None)
 
 
+def _next_number(spark: SparkSession, bases_path: str, batch_id: int) -> int:
+    """The first number that the batches before this one left free.
+
+    The batch just before it tells; only where batch ids have jumped are all records read.
+    """
+    earlier = read_table(spark, os.path.join(bases_path, f"batch={batch_id - 1}"))
+    if earlier is None and batch_id > 0:
+        earlier = read_table(spark, bases_path)
+        earlier = None if earlier is None else earlier.where(F.col("batch") < batch_id)
+    return 0 if earlier is None else earlier.agg(F.coalesce(F.max(F.col("base") + F.col("rows")), F.lit(0))).first()[0]
+
+
 def read_numbered(spark: SparkSession, out: str) -> DataFrame | None:
     df = read_table(spark, os.path.join(out, "rows"))
     return None if df is None else df.drop("batch")
@@ -377,11 +380,11 @@ def _merged_state(spark: SparkSession, out: str, merge, upto: int | None = None)
     return merge(union)
 
 
-def read_upserted(spark: SparkSession, out: str, merge, finish=None) -> DataFrame | None:
-    """The current keyed table: latest snapshot and newer deltas merged, then ``finish``ed."""
+def read_upserted(spark: SparkSession, out: str, delta, merge, finish=None) -> DataFrame:
+    """The current keyed table: latest snapshot and newer deltas merged, then ``finish``ed; empty before the first edit."""
     merged = _merged_state(spark, out, merge)
     if merged is None:
-        return None
+        merged = merge(delta(spark.createDataFrame([], _ingest_schema(extended=True))))
     return finish(merged) if finish is not None else merged
 
 

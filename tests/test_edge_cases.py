@@ -262,3 +262,12 @@ def test_only_valid_edits_move_the_watermark(spark, tmp_path):
     spark.createDataFrame(rows, ENVELOPE).write.parquet(f"{tmp_path}/irc_log.parquet")
     got = {r["hour"].hour: (r["edits"], r["dropped"]) for r in late_edit_watermark_drops(spark, str(tmp_path)).collect()}
     assert sorted(got.values()) == [(1, 0), (3, 1)]
+
+
+def test_text_after_a_status_makes_the_line_malformed(spark):
+    # Made-up lines: two that hold one object, then some that go on after it.
+    lines = ['{"text":"a"}', ' {"text":"a"} \r\n', '{"text":"a"} b', '{"text":"a"}{"text":"b"}', '{"text":"a"},{"text":"b"}',
+             '{"text":"a"}}', '{"text":"a"}]', '{"text":"a"}],[1', "", None]
+    log = spark.createDataFrame([(i, 0, line) for i, line in enumerate(lines)], "seq long, received_ms long, line string")
+    kinds = {r.seq: r.kind for r in classify_lines(log).collect()}
+    assert [kinds[i] for i in range(len(lines))] == ["status"] * 2 + ["malformed"] * 8

@@ -188,15 +188,36 @@ def test_upserts_with_snapshots_match_reference(spark, odd):
         query.processAllAvailable()
         query.stop()
     assert os.path.isdir(os.path.join(pages, "snapshots"))
-    for result, sql in [(jobs.read_upserted(spark, pages, page_fold).select(*PAGE_STATE_COLUMNS),
+    for result, sql in [(jobs.read_upserted(spark, pages, page_delta, page_fold).select(*PAGE_STATE_COLUMNS),
                          PAGE_LATEST_STATE_UPSERT_SQL),
-                        (jobs.read_upserted(spark, editors, editor_merge, editor_fold).select(*EDITOR_STATE_COLUMNS),
+                        (jobs.read_upserted(spark, editors, editor_delta, editor_merge, editor_fold).select(*EDITOR_STATE_COLUMNS),
                          EDITOR_ACTIVITY_UPSERT_SQL)]:
         got = spark_rows(result)
         want = duck_rows(duck(odd), sql, result.columns)
         assert got == want, first_difference(got, want)
 
 
+def test_upserts_of_a_log_without_rows(spark):
+    from feedstream.plans.edit_state import (EDITOR_STATE_COLUMNS, PAGE_STATE_COLUMNS, editor_delta, editor_fold,
+                                             editor_merge, page_delta, page_fold)
+    for delta, merge, finish, columns in [(page_delta, page_fold, None, PAGE_STATE_COLUMNS),
+                                          (editor_delta, editor_merge, editor_fold, EDITOR_STATE_COLUMNS)]:
+        log, out = _scratch(spark, "log"), _scratch(spark, "none")
+        os.makedirs(log)
+        jobs.run_to_end(jobs.upsert_edits(spark, log, out, _scratch(spark, "ckpt"), delta, merge))
+        assert jobs.read_upserted(spark, out, delta, merge, finish).select(*columns).collect() == []
+
+
+def test_numbers_continue_where_batches_end(spark):
+    bases = _scratch(spark, "bases")
+    assert jobs._next_number(spark, bases, 0) == 0
+    for batch_id, base, rows in [(0, 0, 4), (1, 4, 0), (5, 4, 3)]:
+        assert jobs._next_number(spark, bases, batch_id) == base
+        jobs.overwrite_batch(spark.createDataFrame([(base, rows)], "base long, rows long"), batch_id, bases)
+    # A repeated batch finds the base that it had, and a later one the end of all.
+    assert [jobs._next_number(spark, bases, batch_id) for batch_id in (0, 1, 5, 6)] == [0, 4, 4, 7]
+
+
 def test_bounds_snapshots_keep_keyed_appends_exact(spark, monkeypatch):
     from feedstream.streaming import tables
     monkeypatch.setattr(tables, "SNAPSHOT_EVERY", 3)
