@@ -38,9 +38,27 @@ def test_related_pages_of_busy_editors(spark):
     frame = spark.createDataFrame(sorted(edits) * 2, "channel string, title string, user string")
     for k in (10, 2):
         assert {tuple(r) for r in related(frame, k).collect()} == plain_related(edits, k)
+    assert {tuple(r) for r in related(frame, 3, edges_per_group=60).collect()} == plain_related(edits, 3)
     assert related(frame.limit(0)).count() == 0
 
 
+def records_dealt_out(plan) -> list[int]:
+    """Rows that every exchange of an executed plan wrote."""
+    inner = [getattr(plan, name)() for kind, name in (("AdaptiveSparkPlanExec", "finalPhysicalPlan"), ("ShuffleQueryStageExec", "plan"))
+             if plan.getClass().getSimpleName() == kind]
+    children = inner or [plan.children().apply(i) for i in range(plan.children().size())]
+    metric = plan.metrics().get("shuffleRecordsWritten")
+    return [metric.get().value()] * metric.isDefined() + [n for child in children for n in records_dealt_out(child)]
+
+
+def test_pairs_of_pages_are_not_written(spark):
+    # 600 pages that the same three people edit: 180,000 pairs, but only 1,800 pages with an editor.
+    rows = spark.range(600).selectExpr("'x' channel", "concat('p', id) title", "explode(array('u1', 'u2', 'u3')) user")
+    result = related(rows)
+    assert len(result.collect()) == 6000
+    assert max(records_dealt_out(result._jdf.queryExecution().executedPlan())) < 30_000
+
+
 @pytest.mark.parametrize("tables", ["sf001", "odd"])
 def test_related_pages_of_tables(spark, request, tables):
     tables = request.getfixturevalue(tables)
