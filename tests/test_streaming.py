@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from compare import duck, duck_rows, first_difference, spark_rows
 from feedstream.plans.reference_sql import ALL_CHANNEL_EDIT_INGEST_SQL, NUMBERED_EDIT_STREAM_SQL
-from feedstream.sources.logs import table_path
+from feedstream.sources.logs import read_log, table_path
 from feedstream.streaming import jobs
 from feedstream.streaming.tables import append_new_keys, read_table
 
@@ -275,3 +275,21 @@ def test_notices_count_each_seq_once(spark):
     jobs.run_to_end(jobs.ingest_tweets(spark, log, _scratch(spark, "t"), _scratch(spark, "c"), report=report, max_files=1))
     assert len(report.metrics) == 2
     assert sum(m["delete"] for m in report.metrics.values()) == 3 and report.total() == 0
+
+
+def test_one_landed_file_is_decoded_by_many_tasks(spark, tmp_path):
+    log = str(tmp_path / "log")
+    spark.range(1000).selectExpr("id seq", "id received_ms", "'x' line").coalesce(1).write.parquet(log)
+    tasks = []
+
+    def handle(batch, _):
+        tasks.append(batch.select(F.spark_partition_id()).distinct().count())
+
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        query = (read_log(spark, log, streaming=True).writeStream.foreachBatch(handle).trigger(availableNow=True)
+                 .option("checkpointLocation", str(tmp_path / "checkpoint")).start())
+        query.awaitTermination()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert tasks and min(tasks) > 1
