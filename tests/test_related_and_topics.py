@@ -48,7 +48,7 @@ def records_dealt_out(plan) -> list[int]:
              if plan.getClass().getSimpleName() == kind]
     children = inner or [plan.children().apply(i) for i in range(plan.children().size())]
     metric = plan.metrics().get("shuffleRecordsWritten")
-    return [metric.get().value()] * metric.isDefined() + [n for child in children for n in records_dealt_out(child)]
+    return ([metric.get().value()] if metric.isDefined() else []) + [n for child in children for n in records_dealt_out(child)]
 
 
 def test_pairs_of_pages_are_not_written(spark):
