@@ -20,6 +20,8 @@ from pyspark.sql import functions as F
 from feedstream.operators.edits import evaluated_once
 
 DEFAULT_ROWS_PER_BUCKET = 1 << 20
+# Numbering sorts whole rows and carries one count per bucket, so its buckets can be small.
+NUMBERED_ROWS_PER_BUCKET = 1 << 17
 
 # Bounds on what the choice of bucket edges costs the driver.
 MOST_BUCKETS = 50_000
@@ -70,7 +72,7 @@ def _keys(keys) -> list[str]:
 
 
 def dense_numbering(df: DataFrame, order_cols: list[str], out_col: str = "event_offset",
-                    start: int = 0, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
+                    start: int = 0, rows_per_bucket: int = NUMBERED_ROWS_PER_BUCKET,
                     bounds_from: DataFrame | None = None) -> DataFrame:
     """Number rows ``start, start+1, ...`` in the order of ``order_cols`` (distinct values), without gaps.
 
