@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers.pre_tokenizers import ByteLevel
 
-from feedstream.llm.rows import ROW, field, packed, unpacked
+from feedstream.llm.rows import ROW, field, packed, store, unpacked
 
 VOCABULARY = "byte_bpe_50k.json"
 
@@ -241,10 +241,13 @@ def token_count(ids: Column) -> Column:
 
 
 def token_report(spark: SparkSession, tables: str, vocabulary: str | None = None) -> DataFrame:
-    """Tokens of every document: their number, a digest of the ids, and a digest of the text decoded from them."""
+    """Tokens of every document: their number, a digest of the ids, and a digest of the text decoded from them.
+
+    The ids are stored in between, so a task runs one Python worker at a time and not one for each direction.
+    """
     vocabulary = vocabulary or default_file(VOCABULARY)
     docs = spark.read.parquet(f"{tables}/documents.parquet").select("doc_id", "text")
-    tokens = encoded(docs, vocabulary).select("doc_id", "n_tokens", "token_ids")
+    tokens = spark.read.parquet(store(encoded(docs, vocabulary).select("doc_id", "n_tokens", "token_ids"), "token-ids"))
     return decoded(tokens, vocabulary).select(
         "doc_id", "n_tokens", F.sha2("token_ids", 256).alias("ids_sha256"),
         F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))

@@ -51,6 +51,11 @@ def test_token_table(spark, sf001):
     assert not got
 
 
+def test_encoding_and_decoding_share_no_task(spark, sf001):
+    plan = token_report(spark, sf001, VOCABULARY)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("ArrowEvalPython") == 1
+
+
 def plain_alignment(rows: list[tuple]) -> dict:
     a_side, b_side = Tokenizer.from_file(VOCABULARY), sentencepiece.SentencePieceProcessor(model_file=MODEL)
     a_side.encode_special_tokens = True
