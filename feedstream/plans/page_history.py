@@ -69,15 +69,18 @@ def totals_across_moves(edits: DataFrame, moves: DataFrame, rows_per_bucket: int
             .withColumnRenamed("latest", "title"))
 
 
-def rolled_back_runs(edits: DataFrame, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
+def rolled_back_runs(edits: DataFrame, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
+                     bounds_from: DataFrame | None = None) -> DataFrame:
     """Runs of one user's edits of a page whose bytes the next edit takes back exactly.
 
     A page's edits are cut into buckets of seq, and runs are found in each. Only the first and the last run of a
-    page in a bucket can go on in its neighbours, so these alone are joined up across buckets.
+    page in a bucket can go on in its neighbours, so these alone are joined up across buckets. With ``bounds_from``,
+    the log behind the edits, its seq column gives the bucket bounds and the edits are decoded only once.
     """
     page = ["channel", "title"]
     diff = F.col("byteDiff").cast("long")
-    rows, _ = add_buckets(edits.select("seq", *page, "user", "timestamp", diff.alias("diff")), "seq", rows_per_bucket)
+    rows, _ = add_buckets(edits.select("seq", *page, "user", "timestamp", diff.alias("diff")), "seq", rows_per_bucket,
+                          bounds_from=bounds_from)
     inside = Window.partitionBy(*page, "_bucket").orderBy("seq")
     starts = F.coalesce(F.lag("user").over(inside) != F.col("user"), F.lit(True)).cast("int")
     pieces = (rows.withColumn("_starts", starts).withColumn("_run", F.sum("_starts").over(inside))
@@ -110,4 +113,4 @@ def page_totals_across_moves(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def rolled_back_edits(spark: SparkSession, tables: str) -> DataFrame:
-    return rolled_back_runs(channel_edits(spark, tables))
+    return rolled_back_runs(channel_edits(spark, tables), bounds_from=edit_log(spark, tables, ("seq",)))

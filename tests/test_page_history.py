@@ -114,6 +114,20 @@ def test_rolled_back_runs_across_buckets(spark):
         assert len(rows) == len({r.undone_seq for r in rows})
 
 
+def test_rolled_back_runs_decode_edits_once(spark):
+    decoded = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            decoded.add(len(batch))
+            yield batch
+
+    edits = spark.createDataFrame([(seq, "x", "ab"[seq % 2], "uv"[seq // 2 % 2], (-1) ** (seq // 2)) for seq in range(1000)], EDITS)
+    frame = edits.selectExpr("*", "timestamp_millis(seq) as timestamp")
+    rows = rolled_back_runs(frame.mapInPandas(counted, frame.schema), 100, bounds_from=edits.select("seq")).collect()
+    assert len(rows) == 998 and decoded.value == 1000
+
+
 @pytest.mark.parametrize("tables", ["sf001", "odd"])
 def test_rolled_back_edits_of_tables(spark, request, tables):
     tables = request.getfixturevalue(tables)
