@@ -14,9 +14,12 @@ what has landed and stop, which is how an incremental batch-style run works.
 from __future__ import annotations
 
 import os
+import zlib
+from collections.abc import Iterator
 from dataclasses import dataclass, field
+from itertools import islice
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import BooleanType, IntegerType, LongType, StructField, StructType
@@ -295,7 +298,7 @@ def console_tweets(spark: SparkSession, log_path: str, printed: str, checkpoint:
                    max_bytes: str | None = None, available_now: bool = True) -> StreamingQuery:
     """Print each micro-batch of decoded tweets in full, without truncating values.
 
-    The rows reach the driver one partition at a time. The query is stopped after
+    The rows reach the driver one partition at a time, as compressed lines. The query is stopped after
     ``run_seconds``, or earlier when ``available_now`` and all landed input is printed; ``report.finished`` tells
     which. A further run on the same checkpoint goes on where it stopped.
 
@@ -305,6 +308,10 @@ def console_tweets(spark: SparkSession, log_path: str, printed: str, checkpoint:
     stream = read_log(spark, log_path, streaming=True, max_files=max_files, max_bytes=max_bytes)
     report = report if report is not None else BatchReport()
 
+    def compressed_lines(rows: Iterator[Row]) -> Iterator[bytes]:
+        while some := list(islice(rows, 10_000)):
+            yield zlib.compress("\n".join(" | ".join(map(str, row)) for row in some).encode())
+
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         counts: dict = {}
@@ -316,8 +323,8 @@ def console_tweets(spark: SparkSession, log_path: str, printed: str, checkpoint:
         print(f"-------------------------------------------\nBatch: {batch_id}\n"
               f"-------------------------------------------")
         print(" | ".join(TWEET_COLUMNS))
-        for row in written.orderBy("seq").select(*TWEET_COLUMNS).toLocalIterator():
-            print(" | ".join(map(str, row)))
+        for lines in written.orderBy("seq").select(*TWEET_COLUMNS).rdd.mapPartitions(compressed_lines).toLocalIterator():
+            print(zlib.decompress(lines).decode())
         batch.unpersist()
 
     query = _start(stream, handle, checkpoint, "tweet_console", available_now, None)

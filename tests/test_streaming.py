@@ -1,16 +1,19 @@
 """Streaming jobs: restart without loss or duplicates, retries, numbering, the feedlog format."""
 
+import json
 import os
 import random
 import uuid
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark import RDD
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from compare import duck, duck_rows, first_difference, spark_rows
 from feedstream.plans.reference_sql import ALL_CHANNEL_EDIT_INGEST_SQL, NUMBERED_EDIT_STREAM_SQL
+from feedstream.schemas import TWEET_COLUMNS
 from feedstream.sources.logs import read_log, table_path
 from feedstream.streaming import jobs
 from feedstream.streaming.tables import append_new_keys, read_table
@@ -128,6 +131,23 @@ def test_console_prints_every_batch(spark, odd, capsys):
     assert report.total() == decode(statuses).dropDuplicates(["seq"]).count()
 
 
+def test_console_rows_reach_the_driver_compressed(spark, capsys, monkeypatch):
+    received, fetch = [], RDD.toLocalIterator
+    monkeypatch.setattr(RDD, "toLocalIterator", lambda rdd: (received.append(len(part)) or part for part in fetch(rdd)))
+    # Made-up statuses with long texts that repeat.
+    lines = [json.dumps({"id": i, "id_str": str(i), "created_at": "Mon Mar 02 10:00:00 +0000 2026", "text": f"status {i} " + "again " * 40,
+                         "lang": "en", "user": {"screen_name": "made_up"}}) for i in range(300)]
+    log = _scratch(spark, "log")
+    spark.createDataFrame([(i, 0, line) for i, line in enumerate(lines)], "seq long, received_ms long, line string").write.parquet(log)
+    printed = _scratch(spark, "printed")
+    jobs.run_to_end(jobs.console_tweets(spark, log, printed, _scratch(spark, "c")))
+    rows = read_table(spark, printed).orderBy("seq").select(*TWEET_COLUMNS).collect()
+    want = [" | ".join(map(str, row)) for row in rows]
+    shown = capsys.readouterr().out.splitlines()
+    assert len(want) == 300 and [line for line in shown if line.startswith("status ")] == want
+    assert 0 < sum(received) < sum(map(len, want)) / 10
+
+
 def test_feedlog_restart_continues_after_last_committed_end(spark, sf001):
     segments = _land(spark, sf001, "irc_log")
     log, out, ckpt = _scratch(spark, "log"), _scratch(spark, "replay"), _scratch(spark, "ckpt")
