@@ -27,13 +27,15 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from feedstream.llm.byte_pairs import VOCABULARY, WIDE_SPACE, WORDS_KNOWN, byte_pairs, default_file
+from feedstream.llm.byte_pairs import VOCABULARY, byte_pairs, default_file
 from feedstream.llm.rows import store
 
 PIECES = "piece_bpe_32k.model"
 BLOCK_BYTES = 4 << 20
 SLICE_TOKENS = 1 << 16
 ROWS_AT_ONCE = 500
+# The first tokenizer merges the new words of so many texts together: each round of merges costs the same for few words.
+TEXTS_AT_ONCE = 2000
 
 # Totals of so many id pairs (17 bytes each) may be sent to every task; beyond that each block gets its own.
 PAIRS_SENT = 1 << 22
@@ -92,9 +94,6 @@ class Pieces:
         self.model = sentencepiece.SentencePieceProcessor(model_proto=model)
         self.bytes_of = [bytes([int(self.model.id_to_piece(i)[3:-1], 16)]) if self.model.is_byte(i)
                          else self.model.id_to_piece(i).replace("▁", " ").encode() for i in range(len(self.model))]
-        # Where no piece reaches over a space inside a text, words can be encoded one by one, and known ones looked up.
-        self.by_word = not any(" " in piece.lstrip(b" ").decode("utf-8", "replace") for piece in self.bytes_of)
-        self.known: dict[str, bytes] = {}
         self.sizes_a = np.array([len(token) for token in self.pairs.bytes_of])
         self.sizes_b = np.array([len(token) for token in self.bytes_of])
         # Ids travel between tasks as bytes, two each where the vocabularies allow it.
@@ -104,21 +103,9 @@ class Pieces:
         """Ids by either tokenizer; none for a text that is null, empty, or not given back by the second one."""
         spaced = [" " + text if text else "" for text in texts]
         for text, a in zip(spaced, self.pairs.encode(spaced, marks=False)):
-            b = np.frombuffer(self._second(text), np.int32)
-            same = b"".join([self.bytes_of[i] for i in b.tolist()]) == text.encode("utf-8", "replace")
-            yield np.frombuffer(a if same else b"", "<i4"), b if same else b[:0]
-
-    def _second(self, text: str) -> bytes:
-        """The model's ids of a text that starts with the space which the model adds itself."""
-        if not self.by_word or WIDE_SPACE.search(text):
-            return np.array(self.model.encode(text[1:]), np.int32).tobytes()
-        words = text.split(" ")[1:]
-        if new := [word for word in set(words) if word not in self.known]:
-            if len(self.known) > WORDS_KNOWN:
-                self.known.clear()
-                new = list(set(words))
-            self.known.update(zip(new, (np.array(ids, np.int32).tobytes() for ids in self.model.encode(new, num_threads=1))))
-        return b"".join(map(self.known.__getitem__, words))
+            b = self.model.encode(text[1:])  # the model adds the space itself
+            same = b"".join([self.bytes_of[i] for i in b]) == text.encode("utf-8", "replace")
+            yield np.frombuffer(a if same else b"", "<i4"), np.array(b if same else [], np.int32)
 
 
 @cache
@@ -126,10 +113,10 @@ def _pieces(vocabulary: str, model: bytes) -> Pieces:
     return Pieces(vocabulary, model)
 
 
-def _some_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _some_rows(batches: Iterator[pa.RecordBatch], rows: int = ROWS_AT_ONCE) -> Iterator[pa.RecordBatch]:
     """The batches in parts, so that little is held at once."""
     for batch in batches:
-        yield from (batch.slice(start, ROWS_AT_ONCE) for start in range(0, batch.num_rows, ROWS_AT_ONCE))
+        yield from (batch.slice(start, rows) for start in range(0, batch.num_rows, rows))
 
 
 def _slices(a: pa.Array, b: pa.Array, id_type: np.dtype) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
@@ -208,7 +195,7 @@ def aligned(docs: DataFrame, vocabulary: str, model: str, id_col: str = "doc_id"
 
     def tokenise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces, block, size = _pieces(*files.value), TaskContext.get().partitionId() << 32, 0
-        for batch in _some_rows(batches):
+        for batch in _some_rows(batches, TEXTS_AT_ONCE):
             a, b = zip(*pieces.both(batch.column("text").to_pylist()))
             blocks = []
             for ids in a:
@@ -221,7 +208,6 @@ def aligned(docs: DataFrame, vocabulary: str, model: str, id_col: str = "doc_id"
                  *[pa.array([ids.astype(pieces.id_type).tobytes() for ids in side], pa.binary()) for side in (a, b)]],
                 ["id", "block", "a", "b"])
         # Later stages look up no words, and the worker lives on.
-        pieces.known.clear()
         pieces.pairs.known.clear()
 
     def pairs_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
