@@ -40,6 +40,7 @@ from feedstream.schemas import (
 from feedstream.sources.logs import read_log
 from feedstream.streaming.tables import (
     append_new_keys,
+    as_dealt,
     numbered_folders,
     overwrite_batch,
     read_table,
@@ -59,7 +60,7 @@ class BatchReport:
 
 def _start(stream: DataFrame, handler, checkpoint: str, name: str | None,
            available_now: bool, processing_time: str | None) -> StreamingQuery:
-    writer = stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
+    writer = stream.writeStream.foreachBatch(as_dealt(handler)).option("checkpointLocation", checkpoint)
     if name:
         writer = writer.queryName(name)
     if available_now:

@@ -21,6 +21,7 @@ segments land in key order, a batch usually overlaps only its predecessor.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -30,6 +31,19 @@ from pyspark.sql.types import LongType, StructField, StructType
 BATCH_COLUMN = "batch"
 
 
+def as_dealt(handle: Callable[[DataFrame, int], None]) -> Callable[[DataFrame, int], None]:
+    """Let the shuffles of a micro-batch have as many partitions as it was dealt into, if those are more than usual.
+
+    The setting is made on the stream's own session.
+    """
+    def sized(batch: DataFrame, batch_id: int) -> None:
+        conf, parts = batch.sparkSession.conf, batch.rdd.getNumPartitions()
+        if parts > int(conf.get("spark.sql.shuffle.partitions")):
+            conf.set("spark.sql.shuffle.partitions", str(parts))
+        handle(batch, batch_id)
+    return sized
+
+
 def _has_data(spark: SparkSession, path: str) -> bool:
     """Whether a table folder holds at least one visible Parquet file, on any Hadoop file system."""
     jvm = spark.sparkContext._jvm

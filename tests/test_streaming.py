@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from compare import duck, duck_rows, first_difference, spark_rows
 from feedstream.plans.reference_sql import ALL_CHANNEL_EDIT_INGEST_SQL, NUMBERED_EDIT_STREAM_SQL
 from feedstream.schemas import TWEET_COLUMNS
+from feedstream.sources import logs
 from feedstream.sources.logs import read_log, table_path
 from feedstream.streaming import jobs
 from feedstream.streaming.tables import append_new_keys, read_table
@@ -313,3 +314,18 @@ def test_one_landed_file_is_decoded_by_many_tasks(spark, tmp_path):
     finally:
         spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
     assert tasks and min(tasks) > 1
+
+
+def test_a_large_backlog_is_shuffled_in_more_parts(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(logs, "BYTES_PER_TASK", 10_000)
+    log, usual = str(tmp_path / "log"), spark.conf.get("spark.sql.shuffle.partitions")
+    spark.range(4000).selectExpr("id div 2 seq", "id div 2 received_ms", "uuid() line").coalesce(1).write.parquet(log)
+    parts, written = [], []
+
+    def handle(batch, batch_id):
+        parts.append((batch.rdd.getNumPartitions(), int(batch.sparkSession.conf.get("spark.sql.shuffle.partitions"))))
+        written.append(append_new_keys(batch, batch_id, str(tmp_path / "out")).count())
+
+    jobs.run_to_end(jobs._start(read_log(spark, log, streaming=True), handle, str(tmp_path / "checkpoint"), None, True, None))
+    assert written == [2000] and parts[0][0] == parts[0][1] > 8
+    assert spark.conf.get("spark.sql.shuffle.partitions") == usual
