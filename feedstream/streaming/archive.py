@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 from feedstream.operators.edits import distinct_seq, valid_edits
 from feedstream.schemas import INGEST_COLUMNS
 from feedstream.sources.logs import read_log
-from feedstream.streaming.tables import _has_data
+from feedstream.streaming.tables import _has_data, as_dealt
 
 PARTS = ["day", "channel_key"]
 
@@ -72,7 +72,7 @@ def archive_edits(spark: SparkSession, log_path: str, out: str, checkpoint: str,
         if made_here:
             _remove(session, aside)
 
-    writer = stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint).trigger(availableNow=True)
+    writer = stream.writeStream.foreachBatch(as_dealt(handle)).option("checkpointLocation", checkpoint).trigger(availableNow=True)
     return (writer.queryName(name) if name else writer).start()
 
 
