@@ -136,9 +136,12 @@ def _record_bounds(spark: SparkSession, path: str, batch_id: int, bounds: DataFr
 
 
 def _touched(batch: DataFrame, key: str) -> DataFrame:
-    """Smallest and largest key (lo, hi) in every stretch of keys that a batch touches."""
+    """Smallest and largest key (lo, hi) in every stretch of keys that a batch touches, as one partition.
+
+    Only these few rows are brought together. To coalesce would put all partitions of the grouping into one task.
+    """
     return (batch.where(F.col(key).isNotNull()).groupBy(F.shiftright(F.col(key), STRETCH_BITS).alias("stretch"))
-            .agg(F.min(key).alias("lo"), F.max(key).alias("hi")).select("lo", "hi").coalesce(1))
+            .agg(F.min(key).alias("lo"), F.max(key).alias("hi")).select("lo", "hi").repartition(1))
 
 
 def _keys_seen(spark: SparkSession, path: str, batch_id: int, key: str) -> DataFrame | None:

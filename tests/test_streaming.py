@@ -16,7 +16,7 @@ from feedstream.plans.reference_sql import ALL_CHANNEL_EDIT_INGEST_SQL, NUMBERED
 from feedstream.schemas import TWEET_COLUMNS
 from feedstream.sources import logs
 from feedstream.sources.logs import read_log, table_path
-from feedstream.streaming import jobs
+from feedstream.streaming import jobs, tables
 from feedstream.streaming.tables import append_new_keys, read_table
 
 
@@ -329,3 +329,11 @@ def test_a_large_backlog_is_shuffled_in_more_parts(spark, tmp_path, monkeypatch)
     jobs.run_to_end(jobs._start(read_log(spark, log, streaming=True), handle, str(tmp_path / "checkpoint"), None, True, None))
     assert written == [2000] and parts[0][0] == parts[0][1] > 8
     assert spark.conf.get("spark.sql.shuffle.partitions") == usual
+
+
+def test_key_stretches_are_grouped_in_many_tasks(spark):
+    keys = spark.range(5 << tables.STRETCH_BITS).selectExpr("id seq").repartition(40, "seq")
+    stretches = tables._touched(keys, "seq")
+    assert stretches.rdd.getNumPartitions() == 1
+    assert "Coalesce" not in stretches._jdf.queryExecution().executedPlan().toString()
+    assert sorted(map(tuple, stretches.collect())) == [(i << tables.STRETCH_BITS, (i + 1 << tables.STRETCH_BITS) - 1) for i in range(5)]
